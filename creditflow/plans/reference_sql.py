@@ -1,0 +1,286 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns.
+
+Written by hand from the cleaning and scoring rules, independently of the
+DataFrame code, over views named after the feeds (``members``, ``loans``,
+``repayments``, ``credit_history``, ``scorecards``).  Tests compare every job
+with its statement.  Shared pieces are common table expressions; each
+``*_SQL`` constant is a complete query.
+"""
+
+from __future__ import annotations
+
+_NUM = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+_MON = r"'(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}'"
+
+
+def _money(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), {_NUM}) THEN TRY_CAST(trim({c}) AS DECIMAL(18,2)) END AS {c}"
+
+
+def _counter(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), {_NUM}) THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}"
+
+
+def _trunc(expr: str) -> str:
+    return f"TRY_CAST(trunc({expr}) AS INTEGER)"
+
+
+def _month(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_MON}) THEN CAST(try_strptime({c}, '%b-%Y') AS DATE) END"
+
+
+SCAN_MEMBERS_SQL = f"""SELECT member_id, emp_title, emp_length, home_ownership, {_money('annual_inc')},
+  addr_state, zip_code, country, grade, sub_grade, verification_status, {_money('tot_hi_cred_lim')},
+  application_type, {_money('annual_inc_joint')}, verification_status_joint, received_at
+FROM members"""
+
+SCAN_LOANS_SQL = f"""SELECT loan_id, member_id, {_money('loan_amount')}, {_money('funded_amnt')}, loan_term_months,
+  {_money('interest_rate')}, {_money('monthly_installment')}, issue_date, loan_status, loan_purpose,
+  loan_title, received_at
+FROM loans"""
+
+SCAN_REPAYMENTS_SQL = f"""SELECT loan_id, {_money('total_principle_received')}, {_money('total_interest_received')},
+  {_money('total_late_fee_received')}, {_money('total_payment_received')}, {_money('last_payment_amount')},
+  last_payment_date, next_payment_date, received_at
+FROM repayments"""
+
+SCAN_CREDIT_HISTORY_SQL = f"""SELECT member_id, {_counter('delinq_2yrs')}, {_money('delinq_amnt')}, {_counter('pub_rec')},
+  {_counter('pub_rec_bankruptcies')}, {_counter('inq_last_6mths')}, {_money('total_rec_late_fee')},
+  {_counter('mths_since_last_delinq')}, {_counter('mths_since_last_record')}, received_at
+FROM credit_history"""
+
+_PURPOSES = (
+    "'car', 'credit_card', 'debt_consolidation', 'educational', 'home_improvement', 'house', "
+    "'major_purchase', 'medical', 'moving', 'other', 'renewable_energy', 'small_business', 'vacation', 'wedding'"
+)
+
+# Cleaned tables without the run stamp, as common table expressions.
+CLEAN_CTES = f"""
+ms AS ({SCAN_MEMBERS_SQL}),
+mi AS (
+  SELECT member_id, emp_title,
+    TRY_CAST(regexp_replace(emp_length, '[^0-9]', '', 'g') AS INTEGER) AS emp_length,
+    home_ownership, annual_inc AS annual_income, addr_state AS address_state, zip_code AS address_zip_code,
+    country AS address_country, grade, sub_grade, verification_status,
+    tot_hi_cred_lim AS total_high_credit_limit, application_type, annual_inc_joint AS joint_annual_income,
+    verification_status_joint, received_at
+  FROM ms WHERE annual_inc IS NOT NULL),
+avg_len AS (SELECT CAST(floor(avg(emp_length)) AS BIGINT) AS avg_emp_length FROM mi),
+clean_members AS (
+  SELECT member_id, emp_title, coalesce(emp_length, CAST((SELECT avg_emp_length FROM avg_len) AS INTEGER)) AS emp_length,
+    home_ownership, annual_income,
+    CASE WHEN length(address_state) > 2 THEN 'NA' ELSE address_state END AS address_state,
+    address_zip_code, address_country, grade, sub_grade, verification_status, total_high_credit_limit,
+    application_type, joint_annual_income, verification_status_joint, received_at
+  FROM mi),
+ls AS ({SCAN_LOANS_SQL}),
+clean_loans AS (
+  SELECT loan_id, member_id, loan_amount, funded_amnt,
+    {_trunc("CASE WHEN regexp_full_match(trim(replace(loan_term_months, ' months', '')), " + _NUM + ") THEN TRY_CAST(trim(replace(loan_term_months, ' months', '')) AS DOUBLE) END / 12")} AS loan_term_years,
+    interest_rate, monthly_installment, issue_date, loan_status,
+    CASE WHEN loan_purpose IN ({_PURPOSES}) THEN loan_purpose ELSE 'other' END AS loan_purpose,
+    loan_title, received_at
+  FROM ls
+  WHERE loan_amount IS NOT NULL AND funded_amnt IS NOT NULL AND loan_term_months IS NOT NULL
+    AND interest_rate IS NOT NULL AND monthly_installment IS NOT NULL AND issue_date IS NOT NULL
+    AND loan_status IS NOT NULL AND loan_purpose IS NOT NULL),
+rs AS ({SCAN_REPAYMENTS_SQL}),
+rr AS (
+  SELECT loan_id, total_principle_received, total_interest_received, total_late_fee_received,
+    CASE WHEN total_payment_received = 0 AND total_principle_received <> 0
+      THEN total_principle_received + total_interest_received + total_late_fee_received
+      ELSE total_payment_received END AS total_payment_received,
+    total_payment_received AS original_total,
+    last_payment_amount, last_payment_date, next_payment_date, received_at
+  FROM rs
+  WHERE total_principle_received IS NOT NULL AND total_interest_received IS NOT NULL
+    AND total_late_fee_received IS NOT NULL AND total_payment_received IS NOT NULL
+    AND last_payment_amount IS NOT NULL),
+clean_repayments AS (
+  SELECT loan_id, total_principle_received, total_interest_received, total_late_fee_received,
+    total_payment_received, last_payment_amount,
+    CASE WHEN TRY_CAST(trim(last_payment_date) AS DOUBLE) = 0 THEN NULL ELSE last_payment_date END AS last_payment_date,
+    CASE WHEN TRY_CAST(trim(next_payment_date) AS DOUBLE) = 0 THEN NULL ELSE next_payment_date END AS next_payment_date,
+    received_at, original_total
+  FROM rr WHERE total_payment_received <> 0),
+cs AS ({SCAN_CREDIT_HISTORY_SQL}),
+delinquencies AS (
+  SELECT member_id, {_trunc('delinq_2yrs')} AS delinq_2yrs, delinq_amnt,
+    {_trunc('mths_since_last_delinq')} AS mths_since_last_delinq
+  FROM cs WHERE {_trunc('delinq_2yrs')} > 0 OR mths_since_last_delinq > 0),
+public_records AS (
+  SELECT member_id, {_trunc('delinq_2yrs')} AS delinq_2yrs, {_trunc('pub_rec')} AS pub_rec,
+    {_trunc('pub_rec_bankruptcies')} AS pub_rec_bankruptcies, {_trunc('inq_last_6mths')} AS inq_last_6mths
+  FROM cs),
+reports AS (
+  SELECT 'members' AS dataset, member_id, count(*) AS rows FROM clean_members GROUP BY member_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'delinquencies', member_id, count(*) FROM delinquencies GROUP BY member_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'public_records', member_id, count(*) FROM public_records GROUP BY member_id HAVING count(*) > 1),
+quarantine AS (SELECT DISTINCT member_id FROM reports),
+trusted_members AS (
+  SELECT * FROM clean_members c WHERE NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.member_id IS NOT DISTINCT FROM c.member_id)),
+trusted_delinquencies AS (
+  SELECT * FROM delinquencies c WHERE NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.member_id IS NOT DISTINCT FROM c.member_id)),
+trusted_public_records AS (
+  SELECT * FROM public_records c WHERE NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.member_id IS NOT DISTINCT FROM c.member_id))
+"""
+
+# Factor rules over a row set providing the scoring inputs.
+_PAYMENT_POINTS = """
+  CASE WHEN last_payment_amount IS NULL THEN 0
+       WHEN last_payment_amount <= 0.5 * monthly_installment THEN 100
+       WHEN last_payment_amount < monthly_installment THEN 250
+       WHEN last_payment_amount > monthly_installment AND last_payment_amount <= 1.5 * monthly_installment THEN 650
+       WHEN last_payment_amount > 1.5 * monthly_installment THEN 800
+       ELSE 0 END AS last_payment_pts,
+  CASE WHEN total_payment_received IS NULL THEN 0
+       WHEN total_payment_received > 0.5 * funded_amnt THEN 650
+       WHEN total_payment_received < 0.5 * funded_amnt THEN 500
+       WHEN total_payment_received = 0 THEN 0
+       ELSE NULL END AS total_payments_pts"""
+
+
+def _count_points(c: str, alias: str, high_or_null: int, over5: int | None) -> str:
+    if over5 is None:
+        return (
+            f"CASE WHEN {c} IS NULL THEN {high_or_null} WHEN {c} = 0 THEN 800 WHEN {c} BETWEEN 1 AND 2 THEN 250 "
+            f"WHEN {c} >= 3 THEN 100 ELSE NULL END AS {alias}"
+        )
+    return (
+        f"CASE WHEN {c} IS NULL THEN 0 WHEN {c} = 0 THEN 800 WHEN {c} BETWEEN 1 AND 2 THEN 250 "
+        f"WHEN {c} BETWEEN 3 AND 5 THEN 100 WHEN {c} > 5 THEN 0 ELSE NULL END AS {alias}"
+    )
+
+
+_DEFAULT_POINTS = ",\n  ".join(
+    [
+        _count_points("delinq_2yrs", "delinq_pts", 0, 0),
+        _count_points("pub_rec", "public_rec_pts", 100, None),
+        _count_points("pub_rec_bankruptcies", "public_record_bankruptcies_pts", 100, None),
+        _count_points("inq_last_6mths", "public_inq_last6_mths_pts", 100, None),
+    ]
+)
+
+_HEALTH_POINTS = """
+  CASE WHEN lower(loan_status) LIKE '%fully paid%' THEN 800
+       WHEN lower(loan_status) LIKE '%current%' THEN 500
+       WHEN lower(loan_status) LIKE '%in grace period%' THEN 250
+       WHEN lower(loan_status) LIKE '%late (16-30 days)%' OR lower(loan_status) LIKE '%late (31-120 days)%' THEN 100
+       ELSE 0 END AS loan_rated_pts,
+  CASE WHEN home_ownership IS NULL THEN 100
+       WHEN lower(home_ownership) LIKE '%own%' THEN 800
+       WHEN lower(home_ownership) LIKE '%rent%' THEN 500
+       WHEN lower(home_ownership) LIKE '%mortgage%' THEN 250
+       WHEN lower(home_ownership) LIKE '%any%' THEN 100
+       ELSE NULL END AS home_pts,
+  CASE WHEN funded_amnt <= 0.1 * total_high_credit_limit THEN 800
+       WHEN funded_amnt <= 0.2 * total_high_credit_limit THEN 650
+       WHEN funded_amnt <= 0.3 * total_high_credit_limit THEN 500
+       WHEN funded_amnt <= 0.5 * total_high_credit_limit THEN 250
+       WHEN funded_amnt <= 0.7 * total_high_credit_limit THEN 100
+       ELSE 0 END AS credit_rated_pts,
+  CASE WHEN grade IN ('A', 'B', 'C', 'D', 'E') AND sub_grade IN (
+         grade || '1', grade || '2', grade || '3', grade || '4', grade || '5')
+       THEN (CASE grade WHEN 'A' THEN 800 WHEN 'B' THEN 650 WHEN 'C' THEN 500 WHEN 'D' THEN 250 ELSE 100 END)
+          * (CASE right(sub_grade, 1) WHEN '1' THEN 1.00 WHEN '2' THEN 0.95 WHEN '3' THEN 0.90 WHEN '4' THEN 0.85
+             ELSE 0.80 END)
+       ELSE 0 END AS grade_pts"""
+
+_GRADE = """CASE WHEN t > 2500 THEN 'A' WHEN t > 2000 THEN 'B' WHEN t > 1500 THEN 'C' WHEN t > 1000 THEN 'D'
+       WHEN t > 750 THEN 'E' WHEN t IS NOT NULL THEN 'F' END"""
+
+SCORE_CTES = CLEAN_CTES + f""",
+pairs AS (
+  SELECT l.loan_id, l.member_id, l.funded_amnt, l.monthly_installment, l.loan_status,
+    r.total_payment_received, r.last_payment_amount
+  FROM clean_loans l JOIN clean_repayments r ON l.loan_id = r.loan_id),
+rows_ AS (
+  SELECT p.*, d.delinq_2yrs, pr.pub_rec, pr.pub_rec_bankruptcies, pr.inq_last_6mths,
+    m.home_ownership, m.total_high_credit_limit, m.grade, m.sub_grade
+  FROM pairs p
+  JOIN trusted_delinquencies d ON p.member_id = d.member_id
+  JOIN trusted_public_records pr ON p.member_id = pr.member_id
+  JOIN trusted_members m ON p.member_id = m.member_id),
+factors AS (
+  SELECT *, {_PAYMENT_POINTS},
+  {_DEFAULT_POINTS},
+  {_HEALTH_POINTS}
+  FROM rows_),
+comps AS (
+  SELECT *, 0.20 * (last_payment_pts + total_payments_pts) AS ph,
+    0.45 * (delinq_pts + public_rec_pts + public_record_bankruptcies_pts + public_inq_last6_mths_pts) AS dh,
+    0.35 * (loan_rated_pts + home_pts + credit_rated_pts + grade_pts) AS fh
+  FROM factors),
+scored AS (SELECT *, ph + dh + fh AS t FROM comps),
+loan_scores AS (
+  SELECT loan_id, member_id, CAST(ph AS DOUBLE) AS payment_history_pts, CAST(dh AS DOUBLE) AS defaulter_history_pts,
+    CAST(fh AS DOUBLE) AS financial_health_pts, CAST(t AS DOUBLE) AS total_loan_score,
+    {_GRADE} AS loan_final_grade, loan_status
+  FROM scored)
+"""
+
+
+def _with(ctes: str, body: str) -> str:
+    return f"WITH {ctes}\n{body}"
+
+
+SCAN_CREDIT_HISTORY_TYPED_SQL = SCAN_CREDIT_HISTORY_SQL
+
+FLOOR_MEAN_EMP_LENGTH_SQL = _with(CLEAN_CTES, "SELECT avg_emp_length FROM avg_len")
+
+DELINQUENCIES_SQL = _with(CLEAN_CTES, "SELECT * FROM delinquencies")
+
+PUBLIC_RECORDS_SQL = _with(CLEAN_CTES, "SELECT * FROM public_records")
+
+PUBLIC_RECORDS_ZERO_FILLED_SQL = _with(
+    CLEAN_CTES,
+    "SELECT member_id, coalesce(delinq_2yrs, 0) AS delinq_2yrs, coalesce(pub_rec, 0) AS pub_rec, "
+    "coalesce(pub_rec_bankruptcies, 0) AS pub_rec_bankruptcies, coalesce(inq_last_6mths, 0) AS inq_last_6mths "
+    "FROM public_records",
+)
+
+DUPLICATE_MEMBER_REPORTS_SQL = _with(CLEAN_CTES, "SELECT * FROM reports")
+
+QUARANTINE_MEMBERS_SQL = _with(CLEAN_CTES, "SELECT * FROM quarantine")
+
+TRUSTED_DELINQUENCIES_SQL = _with(CLEAN_CTES, "SELECT * FROM trusted_delinquencies")
+
+TRUSTED_PUBLIC_RECORDS_SQL = _with(CLEAN_CTES, "SELECT * FROM trusted_public_records")
+
+# Cleaned tables carry a run stamp; these state every other column.
+CLEAN_MEMBERS_SQL = _with(CLEAN_CTES, "SELECT * FROM clean_members")
+CLEAN_LOANS_SQL = _with(CLEAN_CTES, "SELECT * FROM clean_loans")
+CLEAN_REPAYMENTS_SQL = _with(CLEAN_CTES, "SELECT * EXCLUDE (original_total) FROM clean_repayments")
+TRUSTED_MEMBERS_SQL = _with(CLEAN_CTES, "SELECT * FROM trusted_members")
+
+LOAN_SCORES_SQL = _with(SCORE_CTES, "SELECT * EXCLUDE (loan_status) FROM loan_scores")
+
+PAYMENT_HISTORY_POINTS_SQL = _with(
+    CLEAN_CTES,
+    f"""SELECT loan_id, member_id, last_payment_pts, total_payments_pts,
+  CAST(0.20 * (last_payment_pts + total_payments_pts) AS DOUBLE) AS payment_history_pts
+FROM (SELECT l.loan_id, l.member_id, {_PAYMENT_POINTS}
+      FROM clean_loans l JOIN clean_repayments r ON l.loan_id = r.loan_id)""",
+)
+
+DEFAULT_HISTORY_POINTS_SQL = _with(
+    CLEAN_CTES,
+    f"""SELECT member_id, delinq_pts, public_rec_pts, public_record_bankruptcies_pts, public_inq_last6_mths_pts,
+  CAST(0.45 * (delinq_pts + public_rec_pts + public_record_bankruptcies_pts + public_inq_last6_mths_pts) AS DOUBLE)
+    AS defaulter_history_pts
+FROM (SELECT member_id, {_DEFAULT_POINTS}
+      FROM (SELECT d.member_id, d.delinq_2yrs, p.pub_rec, p.pub_rec_bankruptcies, p.inq_last_6mths
+            FROM trusted_delinquencies d JOIN trusted_public_records p ON d.member_id = p.member_id))""",
+)
+
+FINANCIAL_HEALTH_POINTS_SQL = _with(
+    CLEAN_CTES,
+    f"""SELECT loan_id, member_id, loan_rated_pts, home_pts, credit_rated_pts, CAST(grade_pts AS DOUBLE) AS grade_pts,
+  CAST(0.35 * (loan_rated_pts + home_pts + credit_rated_pts + grade_pts) AS DOUBLE) AS financial_health_pts
+FROM (SELECT loan_id, member_id, {_HEALTH_POINTS}
+      FROM (SELECT l.loan_id, l.member_id, l.loan_status, l.funded_amnt, m.home_ownership,
+              m.total_high_credit_limit, m.grade, m.sub_grade
+            FROM clean_loans l JOIN trusted_members m ON l.member_id = m.member_id))""",
+)

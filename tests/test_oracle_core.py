@@ -1,0 +1,36 @@
+"""Cleaning, quarantine and scoring jobs against hand-written reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from creditflow.plans import jobs
+from creditflow.plans import reference_sql as R
+from tests.compare import assert_same
+
+CASES = [
+    ("scan_members", R.SCAN_MEMBERS_SQL, ()),
+    ("scan_loans", R.SCAN_LOANS_SQL, ()),
+    ("scan_repayments", R.SCAN_REPAYMENTS_SQL, ()),
+    ("scan_credit_history", R.SCAN_CREDIT_HISTORY_SQL, ()),
+    ("clean_members", R.CLEAN_MEMBERS_SQL, ("ingest_date",)),
+    ("clean_loans", R.CLEAN_LOANS_SQL, ("ingest_date",)),
+    ("clean_repayments", R.CLEAN_REPAYMENTS_SQL, ("ingest_date",)),
+    ("delinquencies", R.DELINQUENCIES_SQL, ()),
+    ("public_records", R.PUBLIC_RECORDS_SQL, ()),
+    ("public_records_zero_filled", R.PUBLIC_RECORDS_ZERO_FILLED_SQL, ()),
+    ("floor_mean_emp_length", R.FLOOR_MEAN_EMP_LENGTH_SQL, ()),
+    ("duplicate_member_reports", R.DUPLICATE_MEMBER_REPORTS_SQL, ()),
+    ("quarantine_members", R.QUARANTINE_MEMBERS_SQL, ()),
+    ("trusted_members", R.TRUSTED_MEMBERS_SQL, ("ingest_date",)),
+    ("trusted_delinquencies", R.TRUSTED_DELINQUENCIES_SQL, ()),
+    ("trusted_public_records", R.TRUSTED_PUBLIC_RECORDS_SQL, ()),
+    ("payment_history_points", R.PAYMENT_HISTORY_POINTS_SQL, ()),
+    ("loan_scores", R.LOAN_SCORES_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("name,sql,drop", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tables_dir, duck, name, sql, drop):
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, duck, sql, drop)
