@@ -52,7 +52,7 @@ def digits_to_int(c: str | Column) -> Column:
 def month_start(c: str | Column) -> Column:
     """'Aug-2015' to the date 2015-08-01; other text (any other case included) gives NULL."""
     col = _col(c)
-    return F.when(col.rlike(MONTH_YEAR), F.try_to_date(col, F.lit("MMM-yyyy")))
+    return F.when(col.rlike(MONTH_YEAR), F.try_to_date(col, "MMM-yyyy"))
 
 
 def is_numeric_zero(c: str | Column) -> Column:

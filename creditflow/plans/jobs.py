@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.functions.parsing import month_start, parse_money
+from creditflow.operators import dedup as D
+from creditflow.operators.scorecard import STANDARD_RULES, add_component
+from creditflow.plans import analytics as A
+from creditflow.plans import audits as Q
+from creditflow.plans import evaluation as E
 from creditflow.plans import lending as L
-from creditflow.sources.feeds import scan_feed
+from creditflow.sources.feeds import read_raw, scan, scan_feed, typed_column
+from creditflow.sources.schemas import FEEDS
 
 
 def _scans(spark: SparkSession, tables_dir: str):
@@ -125,10 +132,251 @@ def loan_scores_with_clean_history(spark: SparkSession, tables_dir: str) -> Data
 def payment_history_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = cleaned(spark, tables_dir)
     pairs = L.score_payment_only(L.loans_with_repayments(t.loans, t.repayments))
-    from creditflow.operators.scorecard import STANDARD_RULES, add_component
-
     comp = STANDARD_RULES.components[0]
     return add_component(pairs, comp).select(
         "loan_id", "member_id", "last_payment_pts", "total_payments_pts",
         F.col("payment_history_pts").cast("double").alias("payment_history_pts"),
     )
+
+
+# --- point breakdowns and scoring variants ---------------------------------------------------
+
+
+def default_history_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.default_history_points(cleaned(spark, tables_dir))
+
+
+def financial_health_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.financial_health_points(cleaned(spark, tables_dir))
+
+
+def scorecards_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/scorecards.parquet"
+
+
+def score_custom_card(spark: SparkSession, tables_dir: str, card_id: int = 2) -> DataFrame:
+    """Loan scores priced with one scorecard's levels and cut-offs (card 2 unless told otherwise)."""
+    card = E.read_scorecard(spark, scorecards_path(tables_dir), card_id)
+    return E.score_custom_card(cleaned(spark, tables_dir), card)
+
+
+def score_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards = E.read_scorecards(spark, scorecards_path(tables_dir))
+    return E.score_all_cards(cleaned(spark, tables_dir), cards)
+
+
+def score_with_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan scores under a caller-supplied rule set; here the standard one with exact payments priced."""
+    return E.score_with_rule_set(cleaned(spark, tables_dir), E.exact_payment_rules())
+
+
+def null_score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.null_score_reasons(cleaned(spark, tables_dir))
+
+
+def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.grade_distribution(loan_scores(spark, tables_dir))
+
+
+def member_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.member_score_summary(loan_scores(spark, tables_dir))
+
+
+def grade_vs_assigned_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.grade_vs_assigned_grade(cleaned(spark, tables_dir))
+
+
+def bad_rate_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.bad_rate_by_grade(cleaned(spark, tables_dir))
+
+
+def score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.score_auc(cleaned(spark, tables_dir))
+
+
+def score_quantiles_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.score_quantiles_by_grade(loan_scores(spark, tables_dir))
+
+
+def grade_migration_between_cutoffs(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    run_ts = L.run_timestamp()
+    before = L.loan_scores(L.Cleaned(*E.landed_before(scans, cutoff), run_ts=run_ts))
+    after = L.loan_scores(L.Cleaned(*scans, run_ts=run_ts))
+    return E.grade_migration(before, after)
+
+
+# --- current tables and history --------------------------------------------------------------
+
+
+def members_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_raw(spark, tables_dir, "members")
+    return scan(D.latest_by_key(raw, "member_id", ["received_at"]), "members")
+
+
+def loans_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_raw(spark, tables_dir, "loans")
+    return scan(D.latest_by_key(raw, "loan_id", ["received_at"]), "loans")
+
+
+def latest_repayments(raw: DataFrame) -> DataFrame:
+    """Newest cumulative snapshot per loan: greatest payment month, then landing, then total."""
+    with_month = raw.withColumn("snapshot_month", month_start("last_payment_date"))
+    latest = D.latest_by_key(
+        with_month, "loan_id", ["snapshot_month", "received_at", parse_money("total_payment_received")]
+    )
+    return latest.select(*[typed_column(n, k) for n, k in FEEDS["repayments"]], "snapshot_month")
+
+
+def repayments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_repayments(read_raw(spark, tables_dir, "repayments"))
+
+
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned member history; versions change when a typed value changes."""
+    raw = read_raw(spark, tables_dir, "members")
+    names = [n for n, _ in FEEDS["members"]]
+    value_cols = [n for n in names if n not in ("member_id", "received_at")]
+    typed = raw.select(*names, *[typed_column(n, k).alias(f"_t_{n}") for n, k in FEEDS["members"] if n in value_cols])
+    hist = D.versions(
+        typed, "member_id", "received_at",
+        compare=[f"_t_{n}" for n in value_cols],
+        tiebreak=[n for n in names if n != "received_at"],
+    )
+    return hist.select(
+        "member_id", "valid_from", "valid_to", "is_current", *[F.col(f"_t_{n}").alias(n) for n in value_cols]
+    )
+
+
+def late_repayment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_raw(spark, tables_dir, "repayments").withColumn("snapshot_month", month_start("last_payment_date"))
+    late = D.late_arrivals(raw, "loan_id", "snapshot_month", "received_at")
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("newer_landed_at")) / F.lit(1_000_000)).cast("long")
+    return late.select(
+        "loan_id", "last_payment_date", "received_at", "newer_landed_at", delay.alias("delay_seconds")
+    ).distinct()
+
+
+# --- portfolio analytics ---------------------------------------------------------------------
+
+
+def portfolio_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.portfolio_by_state(cleaned(spark, tables_dir))
+
+
+def portfolio_by_purpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.portfolio_by_purpose(cleaned(spark, tables_dir))
+
+
+def loans_by_issue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.loans_by_issue_month(clean_loans(spark, tables_dir))
+
+
+def running_funded_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.running_funded_by_month(clean_loans(spark, tables_dir))
+
+
+def vintage_repayment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.vintage_repayment(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+
+
+def interest_rate_by_sub_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.interest_rate_by_sub_grade(cleaned(spark, tables_dir))
+
+
+def funded_gap_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.funded_gap_loans(clean_loans(spark, tables_dir))
+
+
+def exposure_by_grade_and_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.exposure_by_grade_and_term(cleaned(spark, tables_dir))
+
+
+def funded_rollup_state_purpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.funded_rollup_state_purpose(cleaned(spark, tables_dir))
+
+
+def approx_distinct_members_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_members_by_state(scan_members(spark, tables_dir))
+
+
+def top_states_by_bad_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_states_by_bad_rate(cleaned(spark, tables_dir))
+
+
+def top_members_by_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_members_by_exposure(clean_loans(spark, tables_dir))
+
+
+def rank_loans_within_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rank_loans_within_member(clean_loans(spark, tables_dir))
+
+
+def debt_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.debt_burden(cleaned(spark, tables_dir))
+
+
+def members_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.members_without_history(cleaned(spark, tables_dir), read_raw(spark, tables_dir, "credit_history"))
+
+
+def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = cleaned(spark, tables_dir)
+    return A.member_profile(
+        t, loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir), L.loan_scores(t)
+    )
+
+
+# --- audits ------------------------------------------------------------------------------------
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = None
+    for feed in FEEDS:
+        rep = Q.feed_quality(read_raw(spark, tables_dir, feed), feed)
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = None
+    for feed in FEEDS:
+        rep = Q.exact_duplicates(read_raw(spark, tables_dir, feed), feed)
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def orphan_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orphan_loans(read_raw(spark, tables_dir, "loans"), read_raw(spark, tables_dir, "members"))
+
+
+def orphan_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orphan_repayments(read_raw(spark, tables_dir, "repayments"), read_raw(spark, tables_dir, "loans"))
+
+
+def credit_history_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.credit_history_conflicts(scan_credit_history(spark, tables_dir))
+
+
+def duplicate_loan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_loan_ids(read_raw(spark, tables_dir, "loans"))
+
+
+def quarantine_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.quarantine_impact(cleaned(spark, tables_dir))
+
+
+def purpose_remap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.purpose_remap_report(scan_loans(spark, tables_dir))
+
+
+def repayment_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.repayment_repairs(scan_repayments(spark, tables_dir))
+
+
+def grade_mismatch_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.grade_mismatch_members(trusted_members(spark, tables_dir))
+
+
+def home_ownership_points_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.home_ownership_points_audit(trusted_members(spark, tables_dir))
