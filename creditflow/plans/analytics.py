@@ -34,7 +34,7 @@ def portfolio_by_state(t: Cleaned) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.count_distinct("member_id").alias("members"),
         F.sum("funded_amnt").cast(AMOUNT).alias("funded_amount"),
-        F.avg("interest_rate").cast("double").alias("avg_interest_rate"),
+        F.avg(F.col("interest_rate").cast("double")).alias("avg_interest_rate"),
     )
 
 
@@ -45,7 +45,7 @@ def portfolio_by_purpose(t: Cleaned) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("loans"),
             F.sum("funded_amnt").cast(AMOUNT).alias("funded_amount"),
-            F.avg("interest_rate").cast("double").alias("avg_interest_rate"),
+            F.avg(F.col("interest_rate").cast("double")).alias("avg_interest_rate"),
         )
         .withColumn("share", F.col("loans") / total)
     )
@@ -95,7 +95,7 @@ def interest_rate_by_sub_grade(t: Cleaned) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.min("interest_rate").alias("min_rate"),
         F.max("interest_rate").alias("max_rate"),
-        F.avg("interest_rate").cast("double").alias("avg_rate"),
+        F.avg(F.col("interest_rate").cast("double")).alias("avg_rate"),
     )
 
 

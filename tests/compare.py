@@ -1,49 +1,61 @@
-"""Bag comparison of a Spark result with a DuckDB result."""
+"""Bag comparison of a Spark result with a DuckDB result, floats compared with a tolerance."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from decimal import Decimal
 
 
 def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
+    if v is None or isinstance(v, bool):
         return v
     if isinstance(v, (Decimal, float, int)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        return "nan" if math.isnan(f) else f
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
+def _key(row):
+    # Sort key: floats coarsened so that near-equal values sort together; None first.
+    return tuple(
+        (0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (2, str(v)) for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def rows_of_spark(df, drop=()):
     cols = [c for c in df.columns if c not in drop]
-    return cols, Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+    return cols, [tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
 
 
 def rows_of_duck(con, sql, drop=()):
     rel = con.sql(sql)
     cols = [c for c in rel.columns if c not in drop]
     idx = [rel.columns.index(c) for c in cols]
-    return cols, Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
+    return cols, [tuple(norm(r[i]) for i in idx) for r in rel.fetchall()]
+
+
+def same_bags(left, right) -> tuple[bool, str]:
+    if len(left) != len(right):
+        return False, f"row counts differ: {len(left)} vs {len(right)}"
+    a, b = sorted(left, key=_key), sorted(right, key=_key)
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
+            return False, f"first difference: {x} vs {y}"
+    return True, ""
 
 
 def assert_same(df, con, sql, drop=()):
     scols, srows = rows_of_spark(df, drop)
     dcols, drows = rows_of_duck(con, sql, drop)
     assert scols == dcols, f"columns differ: {scols} vs {dcols}"
-    only_s = srows - drows
-    only_d = drows - srows
-    assert not only_s and not only_d, (
-        f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
-        f"{sum(only_d.values())} rows only in DuckDB, e.g. {list(only_d)[:3]}"
-    )
+    ok, why = same_bags(srows, drows)
+    assert ok, why

@@ -1,0 +1,25 @@
+"""Every job with a reference SQL statement returns the same bag of rows as DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from creditflow.plans import jobs
+from creditflow.plans import reference_sql as R
+from tests.compare import assert_same
+
+# job name -> columns left out of the comparison (run stamps)
+STAMPED = {"clean_members", "clean_loans", "clean_repayments", "trusted_members"}
+
+NAMES = sorted(
+    n[: -len("_SQL")].lower()
+    for n in dir(R)
+    if n.endswith("_SQL") and hasattr(jobs, n[: -len("_SQL")].lower())
+)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, tables_dir, duck, name):
+    df = getattr(jobs, name)(spark, tables_dir)
+    drop = ("ingest_date",) if name in STAMPED else ()
+    assert_same(df, duck, getattr(R, f"{name.upper()}_SQL"), drop)
