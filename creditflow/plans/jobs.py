@@ -18,7 +18,11 @@ from creditflow.plans import analytics as A
 from creditflow.plans import audits as Q
 from creditflow.plans import evaluation as E
 from creditflow.plans import lending as L
-from creditflow.sources.feeds import read_raw, scan, scan_feed, typed_column
+from creditflow.plans import publish as P
+from creditflow.session import new_run_dir
+from creditflow.sources import roundtrip as RT
+from creditflow.sources import sinks
+from creditflow.sources.feeds import read_raw, read_text_csv, scan, scan_feed, typed_column
 from creditflow.sources.schemas import FEEDS
 
 
@@ -28,7 +32,7 @@ def _scans(spark: SparkSession, tables_dir: str):
 
 def cleaned(spark: SparkSession, tables_dir: str, preset: str = L.DEFAULT, run_ts=None) -> L.Cleaned:
     """The cleaned and trusted tables of the feeds in ``tables_dir``."""
-    return L.Cleaned(*_scans(spark, tables_dir), run_ts=run_ts, preset=preset)
+    return L.Cleaned.from_scans(*_scans(spark, tables_dir), run_ts=run_ts, preset=preset)
 
 
 # --- scans ----------------------------------------------------------------------------------
@@ -201,8 +205,8 @@ def score_quantiles_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_migration_between_cutoffs(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
     scans = _scans(spark, tables_dir)
     run_ts = L.run_timestamp()
-    before = L.loan_scores(L.Cleaned(*E.landed_before(scans, cutoff), run_ts=run_ts))
-    after = L.loan_scores(L.Cleaned(*scans, run_ts=run_ts))
+    before = L.loan_scores(L.Cleaned.from_scans(*E.landed_before(scans, cutoff), run_ts=run_ts))
+    after = L.loan_scores(L.Cleaned.from_scans(*scans, run_ts=run_ts))
     return E.grade_migration(before, after)
 
 
@@ -380,3 +384,86 @@ def grade_mismatch_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def home_ownership_points_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.home_ownership_points_audit(trusted_members(spark, tables_dir))
+
+
+# --- publication, exports and catalog ----------------------------------------------------------
+
+
+def _namespace(run_dir: str) -> str:
+    return "creditflow_" + run_dir.rsplit("-", 1)[-1]
+
+
+def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole run into a fresh folder of the shared checkpoint area; (dataset, rows) per output."""
+    root = new_run_dir(spark, "publish")
+    return P.publish_all(spark, tables_dir, root, L.run_timestamp(), _namespace(root))
+
+
+def publish_resume(spark: SparkSession, tables_dir: str, stop_after: int = 9) -> DataFrame:
+    """A run stopped after ``stop_after`` steps and started again with the same run timestamp."""
+    root = new_run_dir(spark, "publish-resume")
+    return P.publish_with_restart(spark, tables_dir, root, L.run_timestamp(), stop_after, _namespace(root))
+
+
+def register_catalog_tables(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish, register the tables in ``namespace`` and count their rows through the catalog."""
+    root = new_run_dir(spark, "catalog")
+    ns = namespace or _namespace(root)
+    P.publish_all(spark, tables_dir, root, L.run_timestamp(), ns)
+    return P.catalog_counts(spark, ns)
+
+
+def export_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trusted table written as exactly one Parquet file and one CSV file, then counted back."""
+    root = new_run_dir(spark, "single-file")
+    t = cleaned(spark, tables_dir)
+    out = []
+    for name in P.TRUSTED:
+        for fmt in ("parquet", "csv"):
+            path = f"{root}/{name}/{fmt}"
+            sinks.write(getattr(t, name), path, fmt, single_file=True)
+            schema = spark.read.parquet(f"{root}/{name}/parquet").schema
+            rows = sinks.read_back(spark, path, fmt, schema).count()
+            out.append((name, fmt, sinks.data_files(spark, path, fmt), rows))
+    return spark.createDataFrame(out, "dataset string, format string, files int, rows long")
+
+
+def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cleaned datasets written as Parquet and CSV and compared after reading both back."""
+    root = new_run_dir(spark, "csv-roundtrip")
+    t = cleaned(spark, tables_dir)
+    parts = []
+    for name in P.CLEANED:
+        pq, csv = f"{root}/{name}/parquet", f"{root}/{name}/csv"
+        sinks.write_parquet(getattr(t, name), pq)
+        parquet_back = spark.read.parquet(pq)
+        sinks.write_csv(parquet_back, csv)
+        csv_back = sinks.read_back(spark, csv, "csv", parquet_back.schema)
+        diff = RT.differing_rows(parquet_back, csv_back)
+        parts.append(
+            diff.select(
+                F.lit(name).alias("dataset"),
+                parquet_back.agg(F.count(F.lit(1))).scalar().alias("parquet_rows"),
+                csv_back.agg(F.count(F.lit(1))).scalar().alias("csv_rows"),
+                F.col("differing_rows"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine list written as one CSV file with header, read back with every value as text."""
+    path = f"{new_run_dir(spark, 'quarantine')}/quarantine/csv"
+    sinks.write_csv(cleaned(spark, tables_dir).quarantine, path, single_file=True)
+    return read_text_csv(spark, path)
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by cleaning, written to one folder per feed, counted by feed and reason."""
+    root = new_run_dir(spark, "rejected")
+    rejected = Q.rejected(scan_members(spark, tables_dir), scan_loans(spark, tables_dir), scan_repayments(spark, tables_dir))
+    rejected.write.mode("overwrite").partitionBy("feed").parquet(root)
+    return Q.rejected_counts(spark.read.parquet(root))

@@ -206,24 +206,43 @@ def trusted(df: DataFrame, quarantine: DataFrame, preset: str = DEFAULT) -> Data
 
 
 class Cleaned:
-    """The cleaned and trusted tables of one run, built lazily from the four scans."""
+    """The cleaned and trusted tables of one run.
 
-    def __init__(self, members_scan: DataFrame, loans_scan: DataFrame, repayments_scan: DataFrame,
-                 credit_scan: DataFrame, run_ts: datetime | None = None, preset: str = DEFAULT):
-        self.run_ts = run_ts or run_timestamp()
+    Build it from the four scans with ``from_scans``, or from already
+    published cleaned tables with the constructor, which derives the
+    duplicate reports, the quarantine list and the trusted tables lazily.
+    """
+
+    def __init__(self, members: DataFrame, loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
+                 public_records: DataFrame, preset: str = DEFAULT, run_ts: datetime | None = None):
+        self.run_ts = run_ts
         self.preset = preset
-        self.members = clean_members(members_scan, self.run_ts)
-        self.loans = clean_loans(loans_scan, self.run_ts)
-        self.repayments = clean_repayments(repayments_scan, self.run_ts)
-        self.delinquencies = delinquencies(credit_scan)
-        self.public_records = (
-            public_records_as_written(self.delinquencies) if preset == AS_WRITTEN else public_records(credit_scan)
-        )
-        self.reports = duplicate_member_reports(self.members, self.delinquencies, self.public_records)
+        self.members = members
+        self.loans = loans
+        self.repayments = repayments
+        self.delinquencies = delinquencies
+        self.public_records = public_records
+        self.reports = duplicate_member_reports(members, delinquencies, public_records)
         self.quarantine = quarantine_list(self.reports)
-        self.trusted_members = trusted(self.members, self.quarantine, preset)
-        self.trusted_delinquencies = trusted(self.delinquencies, self.quarantine, preset)
-        self.trusted_public_records = trusted(self.public_records, self.quarantine, preset)
+        self.trusted_members = trusted(members, self.quarantine, preset)
+        self.trusted_delinquencies = trusted(delinquencies, self.quarantine, preset)
+        self.trusted_public_records = trusted(public_records, self.quarantine, preset)
+
+    @classmethod
+    def from_scans(cls, members_scan: DataFrame, loans_scan: DataFrame, repayments_scan: DataFrame,
+                   credit_scan: DataFrame, run_ts: datetime | None = None, preset: str = DEFAULT) -> Cleaned:
+        ts = run_ts or run_timestamp()
+        delinq = delinquencies(credit_scan)
+        pub = public_records_as_written(delinq) if preset == AS_WRITTEN else public_records(credit_scan)
+        return cls(
+            clean_members(members_scan, ts),
+            clean_loans(loans_scan, ts),
+            clean_repayments(repayments_scan, ts),
+            delinq,
+            pub,
+            preset,
+            ts,
+        )
 
 
 # --- wide table -----------------------------------------------------------------------------

@@ -816,3 +816,66 @@ HOME_OWNERSHIP_POINTS_AUDIT_SQL = _with(
        WHEN lower(home_ownership) LIKE '%any%' THEN 100 END AS home_pts
 FROM trusted_members GROUP BY home_ownership""",
 )
+
+
+# --- publication counts ---------------------------------------------------------------------
+
+_PUBLISHED_COUNTS = """
+SELECT 'members' AS dataset, (SELECT count(*) FROM clean_members) AS rows
+UNION ALL SELECT 'loans', (SELECT count(*) FROM clean_loans)
+UNION ALL SELECT 'repayments', (SELECT count(*) FROM clean_repayments)
+UNION ALL SELECT 'delinquencies', (SELECT count(*) FROM delinquencies)
+UNION ALL SELECT 'public_records', (SELECT count(*) FROM public_records)
+UNION ALL SELECT 'member_loans', (SELECT count(*) FROM clean_members m LEFT JOIN clean_loans l ON m.member_id = l.member_id
+  LEFT JOIN clean_repayments r ON l.loan_id = r.loan_id LEFT JOIN delinquencies d ON m.member_id = d.member_id
+  LEFT JOIN public_records p ON m.member_id = p.member_id)
+UNION ALL SELECT 'members_duplicates', (SELECT count(*) FROM reports WHERE dataset = 'members')
+UNION ALL SELECT 'delinquencies_duplicates', (SELECT count(*) FROM reports WHERE dataset = 'delinquencies')
+UNION ALL SELECT 'public_records_duplicates', (SELECT count(*) FROM reports WHERE dataset = 'public_records')
+UNION ALL SELECT 'quarantine', (SELECT count(*) FROM quarantine)
+UNION ALL SELECT 'trusted_members', (SELECT count(*) FROM trusted_members)
+UNION ALL SELECT 'trusted_delinquencies', (SELECT count(*) FROM trusted_delinquencies)
+UNION ALL SELECT 'trusted_public_records', (SELECT count(*) FROM trusted_public_records)
+UNION ALL SELECT 'loan_scores', (SELECT count(*) FROM loan_scores)"""
+
+PUBLISH_ALL_SQL = _with(SCORE_CTES, _PUBLISHED_COUNTS)
+PUBLISH_RESUME_SQL = PUBLISH_ALL_SQL
+
+REGISTER_CATALOG_TABLES_SQL = _with(
+    SCORE_CTES,
+    f"""SELECT CASE dataset WHEN 'member_loans' THEN 'member_loans' ELSE dataset END AS table_name, rows
+FROM ({_PUBLISHED_COUNTS})
+WHERE dataset IN ('members', 'loans', 'repayments', 'delinquencies', 'public_records', 'trusted_members',
+  'trusted_delinquencies', 'trusted_public_records', 'member_loans')""",
+)
+
+EXPORT_SINGLE_FILE_SQL = _with(
+    CLEAN_CTES,
+    """SELECT d.dataset, f.format, 1 AS files, d.rows
+FROM (SELECT 'trusted_members' AS dataset, (SELECT count(*) FROM trusted_members) AS rows
+      UNION ALL SELECT 'trusted_delinquencies', (SELECT count(*) FROM trusted_delinquencies)
+      UNION ALL SELECT 'trusted_public_records', (SELECT count(*) FROM trusted_public_records)) d,
+     (SELECT 'parquet' AS format UNION ALL SELECT 'csv') f""",
+)
+
+EXPORT_CSV_ROUNDTRIP_SQL = _with(
+    CLEAN_CTES,
+    """SELECT dataset, rows AS parquet_rows, rows AS csv_rows, 0 AS differing_rows FROM (
+  SELECT 'members' AS dataset, (SELECT count(*) FROM clean_members) AS rows
+  UNION ALL SELECT 'loans', (SELECT count(*) FROM clean_loans)
+  UNION ALL SELECT 'repayments', (SELECT count(*) FROM clean_repayments)
+  UNION ALL SELECT 'delinquencies', (SELECT count(*) FROM delinquencies)
+  UNION ALL SELECT 'public_records', (SELECT count(*) FROM public_records))""",
+)
+
+SCAN_QUARANTINE_SQL = QUARANTINE_MEMBERS_SQL
+
+REJECTED_ROWS_SQL = _with(
+    CLEAN_CTES,
+    """SELECT feed, reason, rows FROM (
+  SELECT 'members' AS feed, 'no_income' AS reason, (SELECT count(*) FROM ms WHERE annual_inc IS NULL) AS rows
+  UNION ALL SELECT 'loans', 'missing_required', (SELECT count(*) FROM ls) - (SELECT count(*) FROM clean_loans)
+  UNION ALL SELECT 'repayments', 'missing_required', (SELECT count(*) FROM rs) - (SELECT count(*) FROM rr)
+  UNION ALL SELECT 'repayments', 'zero_total', (SELECT count(*) FROM rr WHERE total_payment_received = 0))
+WHERE rows > 0""",
+)

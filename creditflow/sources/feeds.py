@@ -16,11 +16,14 @@ from creditflow.functions.parsing import parse_counter, parse_money
 from creditflow.sources.schemas import COUNTER, FEEDS, MONEY, raw_schema
 
 # Options shared by every CSV this library writes or reads: standard double-quote
-# escaping, quoted fields may span lines, timestamps keep their microseconds.
+# escaping, quoted fields may span lines, surrounding spaces are kept, and
+# timestamps keep their microseconds.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "PERMISSIVE",
 }
