@@ -24,6 +24,8 @@ from creditflow.sources import roundtrip as RT
 from creditflow.sources import sinks
 from creditflow.sources.feeds import read_raw, read_text_csv, scan, scan_feed, typed_column
 from creditflow.sources.schemas import FEEDS
+from creditflow.streaming import jobs as SJ
+from creditflow.streaming import sources as S
 
 
 def _scans(spark: SparkSession, tables_dir: str):
@@ -467,3 +469,41 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = Q.rejected(scan_members(spark, tables_dir), scan_loans(spark, tables_dir), scan_repayments(spark, tables_dir))
     rejected.write.mode("overwrite").partitionBy("feed").parquet(root)
     return Q.rejected_counts(spark.read.parquet(root))
+
+
+# --- streams -----------------------------------------------------------------------------------
+
+
+def _feed_source(tables_dir: str, feed: str) -> str:
+    return S.exact_file(f"{tables_dir.rstrip('/')}/{feed}.parquet")
+
+
+def stream_clean_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repayments cleaned by a stream into a Parquet folder; returns the folder's rows."""
+    root = new_run_dir(spark, "stream-repayments")
+    q = SJ.clean_repayments_stream(spark, _feed_source(tables_dir, "repayments"), f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def landing_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-landing")
+    sources = {f: _feed_source(tables_dir, f) for f in SJ.FEED_ORDER}
+    SJ.landing_counts_stream(spark, sources, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return SJ.landing_counts(spark, f"{root}/out")
+
+
+def stream_quarantine_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-quarantine")
+    SJ.quarantine_stream(
+        spark, _feed_source(tables_dir, "members"), _feed_source(tables_dir, "credit_history"),
+        f"{root}/state", f"{root}/flagged", f"{root}/checkpoint",
+    ).awaitTermination()
+    return SJ.quarantine_current(spark, f"{root}/state")
+
+
+def stream_loan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-scores")
+    sources = {f: _feed_source(tables_dir, f) for f in SJ.FEED_ORDER}
+    SJ.scores_stream(spark, sources, f"{root}/landed", f"{root}/scores", f"{root}/checkpoint").awaitTermination()
+    return SJ.scores_current(spark, f"{root}/scores")

@@ -879,3 +879,26 @@ REJECTED_ROWS_SQL = _with(
   UNION ALL SELECT 'repayments', 'zero_total', (SELECT count(*) FROM rr WHERE total_payment_received = 0))
 WHERE rows > 0""",
 )
+
+
+# --- streams (final results over everything landed) ------------------------------------------
+
+STREAM_LOAN_SCORES_SQL = LOAN_SCORES_SQL
+
+STREAM_QUARANTINE_MEMBERS_SQL = _with(
+    CLEAN_CTES,
+    """, keyed AS (
+  SELECT 'members' AS dataset, member_id, received_at FROM clean_members
+  UNION ALL SELECT 'delinquencies', member_id, received_at FROM cs
+    WHERE TRY_CAST(trunc(delinq_2yrs) AS INTEGER) > 0 OR mths_since_last_delinq > 0
+  UNION ALL SELECT 'public_records', member_id, received_at FROM cs),
+per AS (
+  SELECT dataset, member_id, list_sort(list(received_at))[2] AS second_landing
+  FROM keyed GROUP BY dataset, member_id HAVING count(*) >= 2)
+SELECT member_id, min(second_landing) AS first_flagged_at FROM per GROUP BY member_id""",
+)
+
+LANDING_COUNTS_DAILY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS rows FROM {feed} GROUP BY day"
+    for feed in ("members", "loans", "repayments", "credit_history")
+)

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import pytest
 
+import os
+
 from creditflow.plans import jobs
 from creditflow.plans import reference_sql as R
 from tests.compare import assert_same
+from tests.conftest import data_root, duck_over
+
+# Jobs whose run stamp column is left out of the comparison.
+STAMPED = {"clean_members", "clean_loans", "clean_repayments", "trusted_members", "stream_clean_repayments"}
+# sf0.01 holds the regular feeds; "odd" holds nulls, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+_DUCKS = {}
+
 
-# job name -> columns left out of the comparison (run stamps)
-STAMPED = {"clean_members", "clean_loans", "clean_repayments", "trusted_members"}
+def _duck(folder):
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_over(os.path.join(data_root(), folder))
+    return _DUCKS[folder]
 
 NAMES = sorted(
     n[: -len("_SQL")].lower()
@@ -18,8 +30,9 @@ NAMES = sorted(
 )
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, tables_dir, duck, name):
-    df = getattr(jobs, name)(spark, tables_dir)
+def test_job_matches_reference_sql(spark, name, folder):
+    df = getattr(jobs, name)(spark, os.path.join(data_root(), folder))
     drop = ("ingest_date",) if name in STAMPED else ()
-    assert_same(df, duck, getattr(R, f"{name.upper()}_SQL"), drop)
+    assert_same(df, _duck(folder), getattr(R, f"{name.upper()}_SQL"), drop)
