@@ -23,6 +23,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_number_sql(column: str, cast: str) -> str:
+    """SQL: the trimmed text of ``column`` cast to ``cast`` when it is a plain decimal, else NULL."""
+    t = f"trim({_ident(column)})"
+    return f"CASE WHEN {t} RLIKE '{PLAIN_DECIMAL}' THEN try_cast({t} AS {cast}) END"
+
+
 def plain_number_text(c: str | Column) -> Column:
     """The value with surrounding spaces removed, or NULL unless it is a plain decimal."""
     t = F.trim(_col(c))
@@ -31,11 +41,15 @@ def plain_number_text(c: str | Column) -> Column:
 
 def parse_money(c: str | Column) -> Column:
     """Money text to cents, rounded half up; anything else ('n/a', '13.56%', '') gives NULL."""
+    if isinstance(c, str):
+        return F.expr(plain_number_sql(c, MONEY_TYPE))
     return plain_number_text(c).try_cast(MONEY_TYPE)
 
 
 def parse_counter(c: str | Column) -> Column:
     """Counter text such as '2.0', '2.7' or '-1.0' to double; anything else gives NULL."""
+    if isinstance(c, str):
+        return F.expr(plain_number_sql(c, "double"))
     return plain_number_text(c).try_cast("double")
 
 

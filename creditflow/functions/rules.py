@@ -29,8 +29,21 @@ UNACCEPTED, VERY_BAD, BAD, GOOD, VERY_GOOD, EXCELLENT = range(6)
 LEVEL_NAMES = ("unaccepted", "very_bad", "bad", "good", "very_good", "excellent")
 
 
-def _dec(x) -> Column:
-    return F.lit(Decimal(str(x)))
+def _num(x) -> str:
+    """A number as an exact SQL literal (a decimal when it has a fraction)."""
+    return str(Decimal(str(x)))
+
+
+def _level(x: int | None) -> str:
+    return "CAST(NULL AS INT)" if x is None else str(int(x))
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
@@ -44,18 +57,16 @@ class Band:
     upper_closed: bool = True
     scaled: bool = True
 
-    def condition(self, value: Column, base: Column | None) -> Column:
+    def condition_sql(self, value: str, base: str | None) -> str:
+        """The band as a SQL predicate over ``value`` (and ``base`` for scaled edges)."""
         parts = []
         if self.lower is not None:
-            edge = _dec(self.lower) * base if (self.scaled and base is not None) else _dec(self.lower)
-            parts.append(value >= edge if self.lower_closed else value > edge)
+            edge = f"{_num(self.lower)} * {base}" if (self.scaled and base) else _num(self.lower)
+            parts.append(f"{value} {'>=' if self.lower_closed else '>'} {edge}")
         if self.upper is not None:
-            edge = _dec(self.upper) * base if (self.scaled and base is not None) else _dec(self.upper)
-            parts.append(value <= edge if self.upper_closed else value < edge)
-        cond = parts[0]
-        for p in parts[1:]:
-            cond = cond & p
-        return cond
+            edge = f"{_num(self.upper)} * {base}" if (self.scaled and base) else _num(self.upper)
+            parts.append(f"{value} {'<=' if self.upper_closed else '<'} {edge}")
+        return "(" + " AND ".join(parts) + ")"
 
 
 def equal_to(level: int | None, x: float) -> Band:
@@ -87,13 +98,15 @@ class BandRule:
     def inputs(self) -> tuple[str, ...]:
         return (self.value,) + ((self.base,) if self.base else ())
 
+    def level_sql(self) -> str:
+        v = _ident(self.value)
+        b = _ident(self.base) if self.base else None
+        cases = [f"WHEN {v} IS NULL THEN {_level(self.null_level)}"]
+        cases += [f"WHEN {band.condition_sql(v, b)} THEN {_level(band.level)}" for band in self.bands]
+        return f"CASE {' '.join(cases)} ELSE {_level(self.fallback)} END"
+
     def level(self) -> Column:
-        v = F.col(self.value)
-        b = F.col(self.base) if self.base else None
-        chain = F.when(v.isNull(), F.lit(self.null_level).cast("int"))
-        for band in self.bands:
-            chain = chain.when(band.condition(v, b), F.lit(band.level).cast("int"))
-        return chain.otherwise(F.lit(self.fallback).cast("int"))
+        return F.expr(self.level_sql())
 
 
 @dataclass(frozen=True)
@@ -108,16 +121,16 @@ class KeywordRule:
     def inputs(self) -> tuple[str, ...]:
         return (self.value,)
 
-    def level(self) -> Column:
-        v = F.lower(F.col(self.value))
-        chain = F.when(v.isNull(), F.lit(self.null_level).cast("int"))
+    def level_sql(self) -> str:
+        v = f"lower({_ident(self.value)})"
+        cases = [f"WHEN {v} IS NULL THEN {_level(self.null_level)}"]
         for words, lvl in self.cases:
-            cond = None
-            for w in words:
-                c = v.contains(w)
-                cond = c if cond is None else (cond | c)
-            chain = chain.when(cond, F.lit(lvl).cast("int"))
-        return chain.otherwise(F.lit(self.fallback).cast("int"))
+            cond = " OR ".join(f"contains({v}, {_text(w)})" for w in words)
+            cases.append(f"WHEN {cond} THEN {_level(lvl)}")
+        return f"CASE {' '.join(cases)} ELSE {_level(self.fallback)} END"
+
+    def level(self) -> Column:
+        return F.expr(self.level_sql())
 
 
 @dataclass(frozen=True)
@@ -138,30 +151,37 @@ class SubGradeRule:
     def inputs(self) -> tuple[str, ...]:
         return (self.grade, self.sub_grade)
 
-    def _match(self) -> Column:
-        g, s = F.col(self.grade), F.col(self.sub_grade)
-        letters = [letter for letter, _ in self.bases]
-        digits = [str(i + 1) for i in range(len(self.factors))]
-        return F.coalesce(
-            g.isin(letters) & (F.length(s) == 2) & (F.substring(s, 1, 1) == g) & F.substring(s, 2, 1).isin(digits),
-            F.lit(False),
+    def _match_sql(self) -> str:
+        g, sg = _ident(self.grade), _ident(self.sub_grade)
+        letters = ", ".join(_text(letter) for letter, _ in self.bases)
+        digits = ", ".join(_text(str(i + 1)) for i in range(len(self.factors)))
+        return (
+            f"coalesce({g} IN ({letters}) AND length({sg}) = 2 AND substring({sg}, 1, 1) = {g}"
+            f" AND substring({sg}, 2, 1) IN ({digits}), false)"
+        )
+
+    def level_sql(self) -> str:
+        """Base level of the grade letter (a map lookup), or ``fallback`` when the pair does not match."""
+        bases = ", ".join(f"{_text(letter)}, {int(lvl)}" for letter, lvl in self.bases)
+        return (
+            f"CAST(CASE WHEN {self._match_sql()} THEN try_element_at(map({bases}), {_ident(self.grade)})"
+            f" ELSE {_level(self.fallback)} END AS INT)"
+        )
+
+    def factor_sql(self) -> str:
+        """Factor of the sub-grade digit (an array lookup), or 1 when the pair does not match."""
+        factors = ", ".join(f"CAST({_num(f)} AS DECIMAL(5,4))" for f in self.factors)
+        digit = f"try_cast(substring({_ident(self.sub_grade)}, 2, 1) AS INT)"
+        return (
+            f"CASE WHEN {self._match_sql()} THEN try_element_at(array({factors}), {digit})"
+            f" ELSE CAST(1 AS DECIMAL(5,4)) END"
         )
 
     def level(self) -> Column:
-        g = F.col(self.grade)
-        chain = None
-        for letter, lvl in self.bases:
-            cond = self._match() & (g == F.lit(letter))
-            chain = F.when(cond, F.lit(lvl)) if chain is None else chain.when(cond, F.lit(lvl))
-        return chain.otherwise(F.lit(self.fallback)).cast("int")
+        return F.expr(self.level_sql())
 
     def factor(self) -> Column:
-        d = F.substring(F.col(self.sub_grade), 2, 1)
-        chain = None
-        for i, f in enumerate(self.factors):
-            cond = self._match() & (d == F.lit(str(i + 1)))
-            chain = F.when(cond, _dec(f)) if chain is None else chain.when(cond, _dec(f))
-        return chain.otherwise(_dec("1.00"))
+        return F.expr(self.factor_sql())
 
 
 Rule = BandRule | KeywordRule | SubGradeRule
@@ -178,11 +198,11 @@ class Component:
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Factor rules, the components that weight them, and grade cut-offs given as data.
+    """Factor rules, the components that weight them, and the grade letters, given as data.
 
-    ``cutoffs`` lists ``(letter, level_index)`` from best to worst: a total above
-    the card's cut-off for that letter earns it; a total at or below the last
-    one earns ``lowest_grade``.  Cut-off values themselves live on the card.
+    ``grades`` lists the letters from best to worst, one per cut-off of the
+    card: a total above a cut-off earns its letter, a total at or below the
+    last one earns ``lowest_grade``.  Cut-off values themselves live on the card.
     """
 
     factors: dict[str, Rule] = field(default_factory=dict)

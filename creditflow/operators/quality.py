@@ -20,12 +20,17 @@ def duplicate_keys(df: DataFrame, key: str, count_col: str = "rows") -> DataFram
 
 
 def tagged_duplicates(datasets: Iterable[tuple[str, DataFrame]], key: str) -> DataFrame:
-    """Duplicate-key reports of several datasets stacked with a ``dataset`` column."""
-    out = None
+    """Duplicate-key reports of several datasets stacked with a ``dataset`` column.
+
+    The keys of all datasets are tagged and stacked first, so a single grouped
+    count (one shuffle) serves every report.
+    """
+    stacked = None
     for name, df in datasets:
-        rep = duplicate_keys(df.select(key), key).select(F.lit(name).alias("dataset"), key, "rows")
-        out = rep if out is None else out.unionByName(rep)
-    return out
+        tagged = df.select(F.lit(name).alias("dataset"), key)
+        stacked = tagged if stacked is None else stacked.unionByName(tagged)
+    counts = stacked.groupBy("dataset", key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") > 1)
 
 
 def distinct_keys(reports: DataFrame, key: str) -> DataFrame:

@@ -63,13 +63,15 @@ class Scorecard:
             card_id=r["card_id"],
         )
 
-    def points(self, level: Column) -> Column:
-        """Point value of a level code column; NULL level gives NULL points."""
-        chain = None
-        for code, value in enumerate(self.levels):
-            cond = level == F.lit(code)
-            chain = F.when(cond, F.lit(value)) if chain is None else chain.when(cond, F.lit(value))
-        return chain.cast("int")
+    def points_sql(self, level_sql: str) -> str:
+        """Point value of a level code as SQL (an array lookup); NULL level gives NULL points."""
+        return f"CAST(get(array({', '.join(str(int(v)) for v in self.levels)}), {level_sql}) AS INT)"
+
+    def points(self, level: Column | str) -> Column:
+        """Point value of a level code column or SQL expression."""
+        if isinstance(level, str):
+            return F.expr(self.points_sql(level))
+        return F.get(F.array(*[F.lit(v) for v in self.levels]), level).cast("int")
 
     def grade(self, total: Column, letters: Iterable[str] = ("A", "B", "C", "D", "E"), lowest: str = "F") -> Column:
         """Letter for an exact total: above a cut-off earns its letter; NULL stays NULL, never the lowest."""
@@ -188,11 +190,11 @@ COMPONENTS = tuple(c.name for c in STANDARD_RULES.components)
 
 
 def factor_points(rule, card: Scorecard) -> Column:
-    """Points of one factor under ``card``: int, or decimal for a sub-grade rule."""
-    pts = card.points(rule.level())
+    """Points of one factor under ``card``: int, or decimal for a sub-grade rule (one SQL expression)."""
+    pts = card.points_sql(rule.level_sql())
     if isinstance(rule, SubGradeRule):
-        return pts * rule.factor()
-    return pts
+        return F.expr(f"{pts} * {rule.factor_sql()}")
+    return F.expr(pts)
 
 
 def weighted(component: Component, points: dict[str, Column]) -> Column:
@@ -216,17 +218,19 @@ def add_component(df: DataFrame, component: Component) -> DataFrame:
 def score(df: DataFrame, rules: RuleSet = STANDARD_RULES, card: Scorecard = STANDARD_CARD) -> DataFrame:
     """Add factor points, weighted components, ``total_loan_score`` and ``loan_final_grade``.
 
-    Totals are exact decimals when graded; NULL in any factor makes its
-    component, the total and the grade NULL.
+    Built as two projections (points, then weighted sums), so the plan is
+    analysed once.  Totals are exact decimals when graded; NULL in any factor
+    makes its component, the total and the grade NULL.
     """
-    with_points = add_factor_points(df, rules, card)
-    comps = {c.name: weighted(c, {f: F.col(f) for f in c.factors}) for c in rules.components}
-    with_comps = with_points.withColumns(comps)
+    with_points = df.select("*", *[factor_points(r, card).alias(n) for n, r in rules.factors.items()])
+    comps = [weighted(c, {f: F.col(f) for f in c.factors}).alias(c.name) for c in rules.components]
     total = None
     for c in rules.components:
-        total = F.col(c.name) if total is None else total + F.col(c.name)
-    return with_comps.withColumn("total_loan_score", total).withColumn(
-        "loan_final_grade", card.grade(F.col("total_loan_score"), rules.grades, rules.lowest_grade)
+        w = weighted(c, {f: F.col(f) for f in c.factors})
+        total = w if total is None else total + w
+    return with_points.select(
+        "*", *comps, total.alias("total_loan_score"),
+        card.grade(total, rules.grades, rules.lowest_grade).alias("loan_final_grade"),
     )
 
 

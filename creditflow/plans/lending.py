@@ -14,6 +14,7 @@ member can hold a large share of all loans):
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -188,7 +189,10 @@ def public_records_as_written(delinq: DataFrame) -> DataFrame:
 
 
 def duplicate_member_reports(members: DataFrame, delinq: DataFrame, pub: DataFrame) -> DataFrame:
-    """(dataset, member_id, rows) for ids occurring more than once in each member-keyed table."""
+    """(dataset, member_id, rows) for ids occurring more than once in each member-keyed table.
+
+    The three tables' keys are stacked and counted in one grouped aggregation.
+    """
     return tagged_duplicates(
         [("members", members), ("delinquencies", delinq), ("public_records", pub)], "member_id"
     )
@@ -209,8 +213,9 @@ class Cleaned:
     """The cleaned and trusted tables of one run.
 
     Build it from the four scans with ``from_scans``, or from already
-    published cleaned tables with the constructor, which derives the
-    duplicate reports, the quarantine list and the trusted tables lazily.
+    published cleaned tables with the constructor.  The duplicate reports, the
+    quarantine list and the trusted tables are derived on first use, so a job
+    only plans the tables it reads.
     """
 
     def __init__(self, members: DataFrame, loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
@@ -222,11 +227,26 @@ class Cleaned:
         self.repayments = repayments
         self.delinquencies = delinquencies
         self.public_records = public_records
-        self.reports = duplicate_member_reports(members, delinquencies, public_records)
-        self.quarantine = quarantine_list(self.reports)
-        self.trusted_members = trusted(members, self.quarantine, preset)
-        self.trusted_delinquencies = trusted(delinquencies, self.quarantine, preset)
-        self.trusted_public_records = trusted(public_records, self.quarantine, preset)
+
+    @cached_property
+    def reports(self) -> DataFrame:
+        return duplicate_member_reports(self.members, self.delinquencies, self.public_records)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantine_list(self.reports)
+
+    @cached_property
+    def trusted_members(self) -> DataFrame:
+        return trusted(self.members, self.quarantine, self.preset)
+
+    @cached_property
+    def trusted_delinquencies(self) -> DataFrame:
+        return trusted(self.delinquencies, self.quarantine, self.preset)
+
+    @cached_property
+    def trusted_public_records(self) -> DataFrame:
+        return trusted(self.public_records, self.quarantine, self.preset)
 
     @classmethod
     def from_scans(cls, members_scan: DataFrame, loans_scan: DataFrame, repayments_scan: DataFrame,
