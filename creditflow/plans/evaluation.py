@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.rules import GOOD, Band, RuleSet, SubGradeRule
@@ -84,7 +84,8 @@ def level_signatures(t: L.Cleaned, rules: RuleSet = STANDARD_RULES) -> DataFrame
     )
 
 
-def grades_by_card(signatures: DataFrame, card: Scorecard, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+def card_grade(card: Scorecard, rules: RuleSet = STANDARD_RULES) -> Column:
+    """The grade ``card`` gives a row of level signatures (``lvl_*`` and ``mul_*`` columns)."""
     pts = {}
     for n, r in rules.factors.items():
         p = card.points(F.col(f"lvl_{n}"))
@@ -93,22 +94,29 @@ def grades_by_card(signatures: DataFrame, card: Scorecard, rules: RuleSet = STAN
     for c in rules.components:
         w = weighted(c, pts)
         total = w if total is None else total + w
-    return signatures.select(
-        F.lit(card.card_id).cast("long").alias("card_id"),
-        F.lit(card.name).alias("card_name"),
-        card.grade(total, rules.grades, rules.lowest_grade).alias("loan_final_grade"),
-        "n",
-    )
+    return card.grade(total, rules.grades, rules.lowest_grade)
 
 
 def score_all_cards(t: L.Cleaned, cards: list[Scorecard]) -> DataFrame:
-    """Grade mix of the scored loans under every card: rows and share per (card, grade)."""
+    """Grade mix of the scored loans under every card: rows and share per (card, grade).
+
+    Each signature row carries one (card, grade) entry per card and is
+    exploded once, so every card is priced in a single pass over the
+    signatures.
+    """
     sigs = level_signatures(t)
-    out = None
-    for card in cards:
-        g = grades_by_card(sigs, card)
-        out = g if out is None else out.unionByName(g)
-    per_grade = out.groupBy("card_id", "card_name", "loan_final_grade").agg(F.sum("n").cast("long").alias("rows"))
+    per_card = F.array(
+        *[
+            F.struct(
+                F.lit(c.card_id).cast("long").alias("card_id"),
+                F.lit(c.name).alias("card_name"),
+                card_grade(c).alias("loan_final_grade"),
+            )
+            for c in cards
+        ]
+    )
+    graded = sigs.select(F.explode(per_card).alias("c"), "n").select("c.*", "n")
+    per_grade = graded.groupBy("card_id", "card_name", "loan_final_grade").agg(F.sum("n").cast("long").alias("rows"))
     card_total = F.sum("rows").over(Window.partitionBy("card_id"))
     return per_grade.withColumn("share", F.col("rows") / card_total).select(
         "card_id", "card_name", "loan_final_grade", "rows", "share"
