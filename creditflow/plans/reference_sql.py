@@ -9,7 +9,7 @@ with its statement.  Shared pieces are common table expressions; each
 
 from __future__ import annotations
 
-_NUM = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+_NUM = r"'[+-]?[0-9]+([.][0-9]+)?'"
 _MON = r"'(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}'"
 
 
