@@ -82,7 +82,7 @@ class Scorecard:
         return chain.when(total.isNotNull(), F.lit(lowest))
 
 
-# The reference card: point levels 0/100/250/500/650/800, cut-offs 2500/2000/1500/1000/750.
+# The standard card: point levels 0/100/250/500/650/800, cut-offs 2500/2000/1500/1000/750.
 STANDARD_CARD = Scorecard(name="standard", levels=(0, 100, 250, 500, 650, 800), cutoffs=(2500, 2000, 1500, 1000, 750))
 
 

@@ -1,7 +1,7 @@
 """Data-quality audits of the raw feeds and of each cleaning rule.
 
 Every audit is one or two grouped aggregations over the feeds (partially
-aggregated on the map side) plus, where a reference set is needed, an anti
+aggregated on the map side) plus, where a set of known keys is needed, an anti
 join against *distinct* keys, so no audit broadcasts a table that grows with
 the data.
 """

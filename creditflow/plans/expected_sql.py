@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Hand-written DuckDB SQL stating what each job returns.
 
 Written by hand from the cleaning and scoring rules, independently of the
 DataFrame code, over views named after the feeds (``members``, ``loans``,
@@ -310,7 +310,7 @@ SELECT loan_id, member_id, CAST(ph AS DOUBLE) AS payment_history_pts, CAST(dh AS
 FROM scored""",
 )
 
-# The original wiring: public records are the delinquency rows with three NULL counters, exclusion is
+# The legacy wiring: public records are the delinquency rows with three NULL counters, exclusion is
 # NOT IN, and loans are joined again by member after payment points are taken per pair.
 LOAN_SCORES_AS_WRITTEN_SQL = _with(
     CLEAN_CTES,

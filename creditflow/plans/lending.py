@@ -177,7 +177,7 @@ def public_records(credit_scan: DataFrame, fill: int | None = None) -> DataFrame
 
 
 def public_records_as_written(delinq: DataFrame) -> DataFrame:
-    """The original wiring: delinquency rows standing in for public records, three counters NULL."""
+    """The legacy wiring: delinquency rows standing in for public records, three counters NULL."""
     return delinq.select(
         "member_id",
         "delinq_2yrs",
@@ -203,7 +203,7 @@ def quarantine_list(reports: DataFrame) -> DataFrame:
 
 
 def trusted(df: DataFrame, quarantine: DataFrame, preset: str = DEFAULT) -> DataFrame:
-    """Remove quarantined members: null-safe by default, SQL ``NOT IN`` in the original wiring."""
+    """Remove quarantined members: null-safe by default, SQL ``NOT IN`` in the legacy wiring."""
     if preset == AS_WRITTEN:
         return exclude_keys_not_in(df, quarantine, "member_id")
     return exclude_keys(df, quarantine, "member_id")
@@ -254,8 +254,12 @@ class Cleaned:
         ts = run_ts or run_timestamp()
         delinq = delinquencies(credit_scan)
         pub = public_records_as_written(delinq) if preset == AS_WRITTEN else public_records(credit_scan)
+        members = clean_members(members_scan, ts)
+        if preset == AS_WRITTEN:
+            # The legacy table declared a column name the rename never produced, so the value was lost.
+            members = members.withColumn("joint_annual_income", F.lit(None).cast("decimal(18,2)"))
         return cls(
-            clean_members(members_scan, ts),
+            members,
             clean_loans(loans_scan, ts),
             clean_repayments(repayments_scan, ts),
             delinq,
@@ -370,7 +374,7 @@ def loan_scores(t: Cleaned, rules: RuleSet = STANDARD_RULES, card: Scorecard = S
 
 
 def loan_scores_as_written(t: Cleaned, card: Scorecard = STANDARD_CARD) -> DataFrame:
-    """Scores with the original wiring: payment points per pair, loans re-joined by member.
+    """Scores with the legacy wiring: payment points per pair, loans re-joined by member.
 
     ``t`` must be built with ``preset=AS_WRITTEN`` so that public records are
     the delinquency rows and exclusion has ``NOT IN`` semantics.  A member

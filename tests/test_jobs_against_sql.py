@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same bag of rows as DuckDB."""
+"""Every job with an expected SQL statement returns the same bag of rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 import os
 
 from creditflow.plans import jobs
-from creditflow.plans import reference_sql as R
+from creditflow.plans import expected_sql as R
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_over
 
@@ -32,7 +32,7 @@ NAMES = sorted(
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     df = getattr(jobs, name)(spark, os.path.join(data_root(), folder))
     drop = ("ingest_date",) if name in STAMPED else ()
     assert_same(df, _duck(folder), getattr(R, f"{name.upper()}_SQL"), drop)
