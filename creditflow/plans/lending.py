@@ -19,9 +19,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.parsing import truncate_to_int
 from creditflow.operators import cleaning as C
 from creditflow.operators.quality import exclude_keys, exclude_keys_not_in, tagged_duplicates
+from creditflow.sources.catalog import query
 from creditflow.operators.scorecard import (
     SCORE_COLUMNS,
     STANDARD_CARD,
@@ -117,8 +117,10 @@ def clean_members(members_scan: DataFrame, run_ts: datetime) -> DataFrame:
 
 def floor_mean_emp_length(members_scan: DataFrame) -> DataFrame:
     """One row: the employment length used to impute missing values (NULL when there is none)."""
-    return members_with_income(members_scan).agg(
-        F.floor(F.avg("emp_length")).cast("long").alias("avg_emp_length")
+    return query(
+        members_scan.sparkSession,
+        "SELECT CAST(floor(avg(emp_length)) AS BIGINT) AS avg_emp_length FROM {members}",
+        members=members_with_income(members_scan),
     )
 
 
@@ -161,13 +163,14 @@ def clean_repayments(repayments_scan: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def delinquencies(credit_scan: DataFrame) -> DataFrame:
-    """Credit-history rows showing a delinquency, counters truncated to int."""
-    d = truncate_to_int("delinq_2yrs")
-    return credit_scan.where((d > 0) | (F.col("mths_since_last_delinq") > 0)).select(
-        "member_id",
-        d.alias("delinq_2yrs"),
-        "delinq_amnt",
-        truncate_to_int("mths_since_last_delinq").alias("mths_since_last_delinq"),
+    """Credit-history rows showing a delinquency, counters truncated to int (expressed in Spark SQL)."""
+    return query(
+        credit_scan.sparkSession,
+        """SELECT member_id, try_cast(delinq_2yrs AS INT) AS delinq_2yrs, delinq_amnt,
+                  try_cast(mths_since_last_delinq AS INT) AS mths_since_last_delinq
+           FROM {history}
+           WHERE try_cast(delinq_2yrs AS INT) > 0 OR mths_since_last_delinq > 0""",
+        history=credit_scan,
     )
 
 

@@ -39,3 +39,17 @@ def save_managed_table(df: DataFrame, namespace: str, table: str) -> None:
 
 def table_rows(spark: SparkSession, namespace: str, table: str) -> int:
     return spark.table(qualified(namespace, table)).count()
+
+
+def register_view(df: DataFrame, name: str) -> None:
+    """Name an intermediate result so SQL users can query it (session-scoped temporary view)."""
+    df.createOrReplaceTempView(name)
+
+
+def query(spark: SparkSession, text: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames passed by name (``{name}`` in the text) with bound parameters.
+
+    Frames are referenced in place, without registering global names, and
+    values go through named parameters (``:name``) rather than string pasting.
+    """
+    return spark.sql(text, args=args, **frames)
