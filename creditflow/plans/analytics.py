@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.parsing import month_start, term_years
-from creditflow.plans.lending import Cleaned, is_bad_status
+from creditflow.plans.lending import Cleaned, is_bad_status, join_members
 from creditflow.operators.ranking import rank_within, top_n
 
 AMOUNT = "decimal(38,2)"
@@ -24,8 +24,8 @@ def _sum_amount(col: str):
 
 
 def loans_of_trusted_members(t: Cleaned, member_cols: tuple[str, ...]) -> DataFrame:
-    """Cleaned loans inner-joined to trusted members on ``member_id``."""
-    return t.loans.join(t.trusted_members.select("member_id", *member_cols), "member_id")
+    """Cleaned loans inner-joined to trusted members on ``member_id`` (hot members salted)."""
+    return join_members(t, t.loans, t.trusted_members.select("member_id", *member_cols))
 
 
 def portfolio_by_state(t: Cleaned) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from creditflow.operators import cleaning as C
 from creditflow.operators.quality import exclude_keys, exclude_keys_not_in, tagged_duplicates
+from creditflow.operators.skew import hot_keys, salted_join
 from creditflow.sources.catalog import query
 from creditflow.operators.scorecard import (
     SCORE_COLUMNS,
@@ -361,11 +362,21 @@ def member_dimension(t: Cleaned, include_clean_history: bool = False) -> DataFra
     return hist.join(members, "member_id")
 
 
+def join_members(t: Cleaned, loan_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Loan-grain rows inner-joined to a member-grain table, hot members spread by salting.
+
+    ``members`` holds at most one row per member (the trusted tables do), so
+    the rows of members holding a large share of all loans are spread over
+    many tasks by repeating those few members' rows once per salt.
+    """
+    return salted_join(loan_rows, members, "member_id", hot_keys(t.loans, "member_id"))
+
+
 def scored_rows(t: Cleaned, rules: RuleSet = STANDARD_RULES, card: Scorecard = STANDARD_CARD,
                 include_clean_history: bool = False) -> DataFrame:
     """Every scorable loan-repayment pair of a trusted member with all factors, components and grade."""
     pairs = loans_with_repayments(t.loans, t.repayments)
-    rows = pairs.join(member_dimension(t, include_clean_history), "member_id")
+    rows = join_members(t, pairs, member_dimension(t, include_clean_history))
     return score(rows, rules, card)
 
 

@@ -48,3 +48,18 @@ def test_latest_tables_are_order_independent_and_idempotent(spark, tables_dir):
     twice = upsert_latest(forward, late, "loan_id", ["received_at"])
     a, b, c = (rows_of_spark(x)[1] for x in (forward, backward, twice))
     assert same_bags(a, b)[0] and same_bags(a, c)[0]
+
+
+def test_salted_join_equals_plain_join(spark, tables_dir):
+    from creditflow.operators.skew import hot_keys, salted_join
+
+    t = jobs.cleaned(spark, tables_dir)
+    members = t.trusted_members.select("member_id", "grade")
+    hot = hot_keys(t.loans, "member_id", share=0.0001, min_rows=5)
+    assert hot.count() > 0
+    salted = salted_join(t.loans.select("loan_id", "member_id"), members, "member_id", hot, salts=7)
+    plain = t.loans.select("loan_id", "member_id").join(members, "member_id")
+    ok, why = same_bags(rows_of_spark(salted.select(plain.columns))[1], rows_of_spark(plain)[1])
+    assert ok, why
+    left = salted_join(t.loans.select("loan_id", "member_id"), members, "member_id", hot, how="left", salts=7)
+    assert left.count() == t.loans.count()
