@@ -300,9 +300,9 @@ def member_loans_wide(members: DataFrame, loans: DataFrame, repayments: DataFram
 
     Left joins keyed on ``member_id`` commute, so the member-grain side
     (members x delinquencies x public records) is built first and the loan
-    side (loans left-joined to repayments) is attached with an inner join,
-    which adaptive execution can split on a hot member.  Members without any
-    loan are added back through an anti join against the distinct loan keys.
+    side (loans left-joined to repayments) is attached with one inner join
+    that salts hot members.  Members without any loan are added back through
+    an anti join against the distinct loan keys.
     """
     member_side = (
         members.select(*MEMBER_WIDE_COLUMNS)
@@ -318,7 +318,8 @@ def member_loans_wide(members: DataFrame, loans: DataFrame, repayments: DataFram
         "loan_id",
         "left",
     )
-    matched = member_side.join(loan_side, "member_id", "inner")
+    # Hot members are spread by salting; their few member-side rows are repeated once per salt.
+    matched = salted_join(loan_side, member_side, "member_id", hot_keys(loans, "member_id"))
     loan_keys = loans.where(F.col("member_id").isNotNull()).select("member_id").distinct()
     unmatched = member_side.join(loan_keys, "member_id", "left_anti")
     for c in ("loan_id",) + LOAN_WIDE_COLUMNS + REPAYMENT_WIDE_COLUMNS:
