@@ -902,3 +902,39 @@ LANDING_COUNTS_DAILY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{feed}' AS feed, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS rows FROM {feed} GROUP BY day"
     for feed in ("members", "loans", "repayments", "credit_history")
 )
+
+
+# --- grade migration and a caller-supplied rule set -------------------------------------------
+
+
+def _landed_before(sql: str, cutoff: str) -> str:
+    """The same statement over only the feed rows that landed before ``cutoff`` (UTC)."""
+    for feed in ("members", "loans", "repayments", "credit_history"):
+        sql = sql.replace(
+            f"FROM {feed}\n", f"FROM (SELECT * FROM {feed} WHERE received_at < TIMESTAMPTZ '{cutoff}+00') {feed}\n"
+        )
+        sql = sql.replace(
+            f"FROM {feed})", f"FROM (SELECT * FROM {feed} WHERE received_at < TIMESTAMPTZ '{cutoff}+00') {feed})"
+        )
+    return sql
+
+
+_WORST = """CASE max(CASE loan_final_grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4
+  WHEN 'E' THEN 5 WHEN 'F' THEN 6 ELSE 7 END)
+  WHEN 1 THEN 'A' WHEN 2 THEN 'B' WHEN 3 THEN 'C' WHEN 4 THEN 'D' WHEN 5 THEN 'E' WHEN 6 THEN 'F' END"""
+
+GRADE_MIGRATION_BETWEEN_CUTOFFS_SQL = f"""WITH
+before AS (SELECT loan_id, member_id, {_WORST} AS g FROM ({_landed_before(LOAN_SCORES_SQL, '2019-04-01 00:00:00')})
+  GROUP BY loan_id, member_id),
+after AS (SELECT loan_id, member_id, {_WORST} AS g FROM ({LOAN_SCORES_SQL}) GROUP BY loan_id, member_id)
+SELECT CASE WHEN b.loan_id IS NULL THEN 'none' ELSE b.g END AS grade_before,
+  CASE WHEN a.loan_id IS NULL THEN 'none' ELSE a.g END AS grade_after, count(*) AS loans
+FROM before b FULL OUTER JOIN after a ON b.loan_id = a.loan_id AND b.member_id = a.member_id
+GROUP BY ALL"""
+
+# The standard rules with a payment of exactly the installment priced 'good' (500 points).
+SCORE_WITH_RULE_SET_SQL = LOAN_SCORES_SQL.replace(
+    "       WHEN last_payment_amount < monthly_installment THEN 250\n",
+    "       WHEN last_payment_amount < monthly_installment THEN 250\n"
+    "       WHEN last_payment_amount = monthly_installment THEN 500\n",
+)
