@@ -36,33 +36,53 @@ def upsert_latest(current: DataFrame | None, delivery: DataFrame, key: str, orde
 
 
 def versions(df: DataFrame, key: str, time_col: str, compare: Sequence[str],
-             tiebreak: Sequence[str] | None = None) -> DataFrame:
+             tiebreak: Sequence[str] | None = None, bucket_seconds: int = 86400) -> DataFrame:
     """Slowly changing history: one row per run of identical ``compare`` values per key.
 
-    Exact repeats collapse first (a partially aggregated ``distinct``), so a
-    window only ever sees a key's distinct deliveries.  Rows are ordered by
-    ``time_col`` then by ``tiebreak`` columns (the compared ones by default,
-    NULL lowest); a row opens a new
-    version when any compared value differs from the previous row.  Output
-    adds ``valid_from``, ``valid_to`` (next version's start, NULL for the
-    last) and ``is_current``.
+    Exact repeats collapse first (a partially aggregated ``distinct``).  Rows
+    are ordered by ``time_col`` then by ``tiebreak`` columns (the compared ones
+    by default, NULL lowest); a row opens a new version when any compared value
+    differs from the previous row.  Output adds ``valid_from``, ``valid_to``
+    (next version's start, NULL for the last) and ``is_current``.
+
+    No key is ordered in a single task: windows run per (key, time bucket),
+    and the row before each bucket's first row comes from a window over one
+    summary row per (key, bucket), whose size is bounded by the time span, not
+    by the number of rows.
     """
-    distinct_rows = df.distinct()
+    order_cols = [time_col] + list(tiebreak or compare)
     order = [F.col(time_col).asc()] + [F.col(c).asc_nulls_first() for c in (tiebreak or compare)]
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = {c: F.lag(c).over(w) for c in compare}
-    first = F.lag(time_col).over(w).isNull()
+    bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    rows = df.distinct().withColumn("__b", bucket)
+    packed_order = F.struct(*[F.col(c) for c in order_cols])
+    packed_values = F.struct(*[F.col(c).alias(f"__v{i}") for i, c in enumerate(compare)])
+
+    # Last row (by order) of each (key, bucket), and the last row of the key's previous bucket.
+    last = rows.groupBy(key, "__b").agg(F.max_by(packed_values, packed_order).alias("__last"))
+    wb = Window.partitionBy(key).orderBy("__b")
+    before_bucket = last.select(key, "__b", F.lag("__last").over(wb).alias("__prev_bucket"))
+
+    w = Window.partitionBy(key, "__b").orderBy(*order)
+    prev_in_bucket = F.lag(packed_values).over(w)
+    with_prev = rows.join(before_bucket, [key, "__b"]).withColumn(
+        "__prev", F.coalesce(prev_in_bucket, F.col("__prev_bucket"))
+    )
     changed = None
-    for c in compare:
-        diff = ~F.coalesce(F.col(c).eqNullSafe(prev[c]), F.lit(False))
+    for i, c in enumerate(compare):
+        diff = ~F.coalesce(F.col(c).eqNullSafe(F.col(f"__prev.__v{i}")), F.lit(False))
         changed = diff if changed is None else (changed | diff)
-    starts = distinct_rows.withColumn("__new", first | changed).where("__new")
-    wv = Window.partitionBy(key).orderBy(*order)
+    starts = with_prev.where(F.col("__prev").isNull() | changed).drop("__prev", "__prev_bucket")
+
+    # Next start: within the bucket, else the first start of the key's next bucket holding one.
+    first_start = starts.groupBy(key, "__b").agg(F.min_by(F.col(time_col), packed_order).alias("__first"))
+    next_bucket = first_start.select(key, "__b", F.lead("__first").over(wb).alias("__next_bucket"))
+    ws = Window.partitionBy(key, "__b").orderBy(*order)
     return (
-        starts.withColumn("valid_from", F.col(time_col))
-        .withColumn("valid_to", F.lead(time_col).over(wv))
+        starts.join(next_bucket, [key, "__b"])
+        .withColumn("valid_from", F.col(time_col))
+        .withColumn("valid_to", F.coalesce(F.lead(time_col).over(ws), F.col("__next_bucket")))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .drop("__new")
+        .drop("__b", "__next_bucket")
     )
 
 

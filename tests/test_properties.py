@@ -63,3 +63,23 @@ def test_salted_join_equals_plain_join(spark, tables_dir):
     assert ok, why
     left = salted_join(t.loans.select("loan_id", "member_id"), members, "member_id", hot, how="left", salts=7)
     assert left.count() == t.loans.count()
+
+
+def test_history_versions_do_not_depend_on_bucket_size(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from creditflow.operators.dedup import versions
+
+    # Made-up deliveries: values change within an hour, across hours, back and forth, and at equal times.
+    t0 = datetime(2019, 1, 1, tzinfo=timezone.utc)
+    rows = []
+    for i, v in enumerate(["a", "a", "b", "b", "a", None, None, "c", "c", "c"]):
+        rows.append(("m1", t0 + timedelta(minutes=37 * i), v))
+    rows += [("m1", t0 + timedelta(minutes=37 * 9), "d"), ("m2", t0, "x"), ("m2", t0, "x"), ("m2", t0, "y")]
+    df = spark.createDataFrame(rows, "member_id string, received_at timestamp, v string")
+    fine = versions(df, "member_id", "received_at", ["v"], bucket_seconds=600)
+    coarse = versions(df, "member_id", "received_at", ["v"], bucket_seconds=10**9)
+    cols = ["member_id", "valid_from", "valid_to", "is_current", "v"]
+    ok, why = same_bags(rows_of_spark(fine.select(cols))[1], rows_of_spark(coarse.select(cols))[1])
+    assert ok, why
+    assert fine.where("member_id = 'm1'").count() == 6  # a, b, a, NULL, c, d
