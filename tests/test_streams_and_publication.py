@@ -119,7 +119,7 @@ def test_landing_counts_stream_counts_late_rows_in_their_day(spark, small_dir, l
     assert ok, why
 
 
-@pytest.mark.parametrize("stop_after", [1, 7, 20])
+@pytest.mark.parametrize("stop_after", [1, 7, 15])
 def test_publication_resumes_to_the_same_outputs(spark, small_dir, stop_after):
     ts = run_timestamp()
     full_root = tempfile.mkdtemp(prefix="pub-full-")
