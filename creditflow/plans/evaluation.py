@@ -123,6 +123,16 @@ def score_all_cards(t: L.Cleaned, cards: list[Scorecard]) -> DataFrame:
     )
 
 
+def loan_score_factors(t: L.Cleaned) -> DataFrame:
+    """The ten factor points behind every loan score, with its components, total and grade."""
+    s = L.scored_rows(t)
+    comps = [c.name for c in STANDARD_RULES.components]
+    return as_double(
+        s.select("loan_id", "member_id", *FACTORS, *comps, "total_loan_score", "loan_final_grade"),
+        ["grade_pts", *comps, "total_loan_score"],
+    )
+
+
 def null_score_reasons(t: L.Cleaned) -> DataFrame:
     """How many scored rows have each factor NULL, plus rows with a NULL total."""
     s = L.scored_rows(t)

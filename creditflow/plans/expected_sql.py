@@ -938,3 +938,29 @@ SCORE_WITH_RULE_SET_SQL = LOAN_SCORES_SQL.replace(
     "       WHEN last_payment_amount < monthly_installment THEN 250\n"
     "       WHEN last_payment_amount = monthly_installment THEN 500\n",
 )
+
+
+# --- explaining scores and quarantine ----------------------------------------------------------
+
+LOAN_SCORE_FACTORS_SQL = _with(
+    SCORE_CTES,
+    f"""SELECT loan_id, member_id, last_payment_pts, total_payments_pts, delinq_pts, public_rec_pts,
+  public_record_bankruptcies_pts, public_inq_last6_mths_pts, loan_rated_pts, home_pts, credit_rated_pts,
+  CAST(grade_pts AS DOUBLE) AS grade_pts, CAST(ph AS DOUBLE) AS payment_history_pts,
+  CAST(dh AS DOUBLE) AS defaulter_history_pts, CAST(fh AS DOUBLE) AS financial_health_pts,
+  CAST(t AS DOUBLE) AS total_loan_score, {_GRADE} AS loan_final_grade
+FROM scored""",
+)
+
+QUARANTINE_REASONS_SQL = _with(
+    CLEAN_CTES,
+    """SELECT member_id,
+  coalesce(sum(rows) FILTER (WHERE dataset = 'members'), 0) AS members_rows,
+  coalesce(sum(rows) FILTER (WHERE dataset = 'delinquencies'), 0) AS delinquencies_rows,
+  coalesce(sum(rows) FILTER (WHERE dataset = 'public_records'), 0) AS public_records_rows,
+  CAST(count(*) AS INTEGER) AS datasets,
+  concat_ws(',', CASE WHEN members_rows > 0 THEN 'members' END,
+    CASE WHEN delinquencies_rows > 0 THEN 'delinquencies' END,
+    CASE WHEN public_records_rows > 0 THEN 'public_records' END) AS flagged_in
+FROM reports GROUP BY member_id""",
+)

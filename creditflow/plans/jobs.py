@@ -102,6 +102,11 @@ def quarantine_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _member_keyed(spark, tables_dir).quarantine
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarantined member, how many rows of each member-keyed dataset flagged it."""
+    return L.quarantine_reasons(_member_keyed(spark, tables_dir).reports)
+
+
 def trusted_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _member_keyed(spark, tables_dir).trusted_members
 
@@ -176,6 +181,11 @@ def score_with_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.score_with_rule_set(cleaned(spark, tables_dir), E.exact_payment_rules())
 
 
+def loan_score_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten factor points behind each loan score, to explain a grade."""
+    return E.loan_score_factors(cleaned(spark, tables_dir))
+
+
 def null_score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.null_score_reasons(cleaned(spark, tables_dir))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators import cleaning as C
-from creditflow.operators.quality import exclude_keys, exclude_keys_not_in, tagged_duplicates
+from creditflow.operators.quality import distinct_keys, exclude_keys, exclude_keys_not_in, tagged_duplicates
 from creditflow.operators.skew import hot_keys, salted_join
 from creditflow.sources.catalog import query
 from creditflow.operators.scorecard import (
@@ -203,7 +203,22 @@ def duplicate_member_reports(members: DataFrame, delinq: DataFrame, pub: DataFra
 
 
 def quarantine_list(reports: DataFrame) -> DataFrame:
-    return reports.select("member_id").distinct()
+    """One row per member id reported in any dataset."""
+    return distinct_keys(reports, "member_id")
+
+
+def quarantine_reasons(reports: DataFrame) -> DataFrame:
+    """Per quarantined member: rows in each member-keyed dataset that flagged it (0 where it did not)."""
+    rows = {
+        name: F.coalesce(F.sum(F.when(F.col("dataset") == name, F.col("rows"))), F.lit(0)).cast("long")
+        for name in ("members", "delinquencies", "public_records")
+    }
+    flagged = [F.when(rows[n] > 0, F.lit(n)) for n in rows]
+    return reports.groupBy("member_id").agg(
+        *[v.alias(f"{n}_rows") for n, v in rows.items()],
+        F.count(F.lit(1)).cast("int").alias("datasets"),
+        F.concat_ws(",", *flagged).alias("flagged_in"),
+    )
 
 
 def trusted(df: DataFrame, quarantine: DataFrame, preset: str = DEFAULT) -> DataFrame:
