@@ -43,3 +43,14 @@ def test_scoring_reads_only_the_member_columns_it_needs(spark, small_dir):
 def test_filters_on_delivered_columns_reach_the_scan(spark, small_dir):
     text = plan_text(jobs.top_members_by_exposure(spark, small_dir))
     assert "PushedFilters: [IsNotNull(member_id)" in text
+
+
+def test_building_a_job_runs_no_spark_job(spark, small_dir):
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-only", "building plans must not run jobs")
+    try:
+        for name in ("loan_scores", "member_loans_wide", "quarantine_members", "member_history", "score_auc"):
+            getattr(jobs, name)(spark, small_dir)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert list(sc.statusTracker().getJobIdsForGroup("plan-only")) == []
