@@ -8,20 +8,19 @@ the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.rules import KeywordRule
 from creditflow.operators.quality import exact_duplicate_counts
 from creditflow.operators.scorecard import STANDARD_CARD, STANDARD_RULES, factor_points
 from creditflow.plans import lending as L
-from creditflow.sources.feeds import scan, typed_column
+from creditflow.sources.feeds import typed_column
 from creditflow.sources.schemas import FEEDS, TEXT, TIME, key_column
 
 
 def feed_quality(raw: DataFrame, feed: str) -> DataFrame:
     """Per column (``received_at`` excluded): rows, NULL values and values failing their type."""
-    typed = scan(raw, feed)
     cols = [(n, k) for n, k in FEEDS[feed] if k != TIME]
     paired = raw.select(
         *[F.col(n).alias(f"r_{i}") for i, (n, _) in enumerate(cols)],
@@ -156,33 +155,38 @@ def home_ownership_points_audit(trusted_members: DataFrame) -> DataFrame:
     return per_type.withColumn("home_pts", factor_points(rule, STANDARD_CARD))
 
 
-def rejected(members_scan: DataFrame, loans_scan: DataFrame, repayments_scan: DataFrame) -> DataFrame:
-    """Every raw row cleaning removes, with its feed and first reason, as one text-keyed table.
+def with_delivered_row(raw: DataFrame, feed: str) -> DataFrame:
+    """The typed scan of a raw feed plus ``row``: the row's delivered text values as JSON."""
+    return raw.select(F.to_json(F.struct(*raw.columns)).alias("row"), *[typed_column(n, k) for n, k in FEEDS[feed]])
 
-    Columns: ``feed``, ``reason`` and ``row`` (the row's delivered values as JSON).
+
+def _any_null(columns) -> Column:
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
+    return cond
+
+
+def rejected(members_raw: DataFrame, loans_raw: DataFrame, repayments_raw: DataFrame) -> DataFrame:
+    """Every raw row cleaning removes, with its feed and first reason, kept as delivered.
+
+    Columns: ``feed``, ``reason`` and ``row`` (the delivered text values as JSON),
+    so a rejected value such as ``n/a`` stays visible.
     """
-    members = members_scan.where(F.col("annual_inc").isNull()).select(
-        F.lit("members").alias("feed"), F.lit("no_income").alias("reason"), F.to_json(F.struct("*")).alias("row")
-    )
-    missing_loan = None
-    for c in L.LOAN_REQUIRED:
-        cond = F.col(c).isNull()
-        missing_loan = cond if missing_loan is None else (missing_loan | cond)
-    loans = loans_scan.where(missing_loan).select(
-        F.lit("loans").alias("feed"), F.lit("missing_required").alias("reason"), F.to_json(F.struct("*")).alias("row")
-    )
-    missing_money = None
-    for c in L.REPAYMENT_MONEY:
-        cond = F.col(c).isNull()
-        missing_money = cond if missing_money is None else (missing_money | cond)
-    rep_missing = repayments_scan.where(missing_money).select(
-        F.lit("repayments").alias("feed"), F.lit("missing_required").alias("reason"),
-        F.to_json(F.struct("*")).alias("row"),
-    )
-    rep_zero = L.repaired_repayments(repayments_scan).where(F.col("total_payment_received") == 0).select(
-        F.lit("repayments").alias("feed"), F.lit("zero_total").alias("reason"), F.to_json(F.struct("*")).alias("row")
+    def tag(df: DataFrame, feed: str, reason: str) -> DataFrame:
+        return df.select(F.lit(feed).alias("feed"), F.lit(reason).alias("reason"), "row")
+
+    members = with_delivered_row(members_raw, "members").where(F.col("annual_inc").isNull())
+    loans = with_delivered_row(loans_raw, "loans").where(_any_null(L.LOAN_REQUIRED))
+    reps = with_delivered_row(repayments_raw, "repayments")
+    rep_missing = reps.where(_any_null(L.REPAYMENT_MONEY))
+    rep_zero = L.repaired_repayments(reps).where(F.col("total_payment_received") == 0)
+    return (
+        tag(members, "members", "no_income")
+        .unionByName(tag(loans, "loans", "missing_required"))
+        .unionByName(tag(rep_missing, "repayments", "missing_required"))
+        .unionByName(tag(rep_zero, "repayments", "zero_total"))
     )
-    return members.unionByName(loans).unionByName(rep_missing).unionByName(rep_zero)
 
 
 def rejected_counts(rejected_rows: DataFrame) -> DataFrame:

@@ -476,7 +476,7 @@ def scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by cleaning, written to one folder per feed, counted by feed and reason."""
     root = new_run_dir(spark, "rejected")
-    rejected = Q.rejected(scan_members(spark, tables_dir), scan_loans(spark, tables_dir), scan_repayments(spark, tables_dir))
+    rejected = Q.rejected(*[read_raw(spark, tables_dir, f) for f in ("members", "loans", "repayments")])
     rejected.write.mode("overwrite").partitionBy("feed").parquet(root)
     return Q.rejected_counts(spark.read.parquet(root))
 
