@@ -36,3 +36,19 @@ def test_job_matches_expected_sql(spark, name, folder):
     df = getattr(jobs, name)(spark, os.path.join(data_root(), folder))
     drop = ("ingest_date",) if name in STAMPED else ()
     assert_same(df, _duck(folder), getattr(R, f"{name.upper()}_SQL"), drop)
+
+
+@pytest.mark.parametrize(
+    "name", ["landing_counts_daily", "late_repayment_snapshots", "grade_migration_between_cutoffs", "loan_scores"]
+)
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, name):
+    folder = "odd"
+    old = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        df = getattr(jobs, name)(spark, os.path.join(data_root(), folder))
+        assert_same(df, _duck(folder), getattr(R, f"{name.upper()}_SQL"))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
