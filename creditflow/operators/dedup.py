@@ -43,7 +43,9 @@ def versions(df: DataFrame, key: str, time_col: str, compare: Sequence[str],
     are ordered by ``time_col`` then by ``tiebreak`` columns (the compared ones
     by default, NULL lowest); a row opens a new version when any compared value
     differs from the previous row.  Output adds ``valid_from``, ``valid_to``
-    (next version's start, NULL for the last) and ``is_current``.
+    (next version's start, NULL for the last), ``is_current``, and for each
+    compared column ``previous_<column>``: its value in the version before
+    (``has_previous`` tells a first version from a change out of NULL).
 
     No key is ordered in a single task: windows run per (key, time bucket),
     and the row before each bucket's first row comes from a window over one
@@ -71,7 +73,9 @@ def versions(df: DataFrame, key: str, time_col: str, compare: Sequence[str],
     for i, c in enumerate(compare):
         diff = ~F.coalesce(F.col(c).eqNullSafe(F.col(f"__prev.__v{i}")), F.lit(False))
         changed = diff if changed is None else (changed | diff)
-    starts = with_prev.where(F.col("__prev").isNull() | changed).drop("__prev", "__prev_bucket")
+    starts = with_prev.where(F.col("__prev").isNull() | changed).withColumns(
+        {f"previous_{c}": F.col(f"__prev.__v{i}") for i, c in enumerate(compare)}
+    ).withColumn("__has_previous", F.col("__prev").isNotNull()).drop("__prev", "__prev_bucket")
 
     # Next start: within the bucket, else the first start of the key's next bucket holding one.
     first_start = starts.groupBy(key, "__b").agg(F.min_by(F.col(time_col), packed_order).alias("__first"))
@@ -82,6 +86,7 @@ def versions(df: DataFrame, key: str, time_col: str, compare: Sequence[str],
         .withColumn("valid_from", F.col(time_col))
         .withColumn("valid_to", F.coalesce(F.lead(time_col).over(ws), F.col("__next_bucket")))
         .withColumn("is_current", F.col("valid_to").isNull())
+        .withColumnRenamed("__has_previous", "has_previous")
         .drop("__b", "__next_bucket")
     )
 

@@ -964,3 +964,14 @@ QUARANTINE_REASONS_SQL = _with(
     CASE WHEN public_records_rows > 0 THEN 'public_records' END) AS flagged_in
 FROM reports GROUP BY member_id""",
 )
+
+_LOAN_ORDER = "received_at, " + ", ".join(
+    f"{c} NULLS FIRST" for c in [c.strip() for c in _LOAN_COLS.split(",")] if c != "loan_id"
+)
+
+LOAN_STATUS_CHANGES_SQL = f"""WITH d AS (SELECT DISTINCT * FROM loans),
+o AS (SELECT loan_status, lag(loan_status) OVER w AS prev_status, row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY loan_id ORDER BY {_LOAN_ORDER}))
+SELECT prev_status AS from_status, loan_status AS to_status, count(*) AS changes
+FROM o WHERE rn > 1 AND prev_status IS DISTINCT FROM loan_status
+GROUP BY ALL"""

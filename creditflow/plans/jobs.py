@@ -264,6 +264,20 @@ def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def loan_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How loan statuses move between consecutive deliveries of the same loan (from, to, changes)."""
+    raw = read_raw(spark, tables_dir, "loans")
+    names = [n for n, _ in FEEDS["loans"]]
+    hist = D.versions(
+        raw, "loan_id", "received_at", compare=["loan_status"], tiebreak=[n for n in names if n != "received_at"]
+    )
+    return (
+        hist.where("has_previous")
+        .groupBy(F.col("previous_loan_status").alias("from_status"), F.col("loan_status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )
+
+
 def late_repayment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_raw(spark, tables_dir, "repayments").withColumn("snapshot_month", month_start("last_payment_date"))
     late = D.late_arrivals(raw, "loan_id", "snapshot_month", "received_at")
