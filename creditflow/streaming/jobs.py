@@ -189,7 +189,7 @@ def _landed(spark: SparkSession, root: str, feed: str, upto: int) -> DataFrame:
     try:
         df = spark.read.schema(raw_schema(feed).add(state.VERSION, "long")).parquet(f"{root}/{feed}")
     except AnalysisException:
-        return spark.createDataFrame([], raw_schema(feed))
+        return state.empty(spark, raw_schema(feed))
     return df.where(F.col(state.VERSION) <= upto).drop(state.VERSION)
 
 

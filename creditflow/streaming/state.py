@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 VERSION = "batch_id"
 
 
+def empty(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame with ``schema`` (DDL string or ``StructType``), built without driver-side rows."""
+    ddl = schema if isinstance(schema, str) else schema.simpleString()
+    return spark.range(0).select(F.from_json(F.lit("{}"), ddl).alias("_s")).select("_s.*")
+
+
 def previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
     """The newest state version written by a batch before ``batch_id`` (empty if none)."""
     try:
         versions = spark.read.parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
     before = versions.where(F.col(VERSION) < batch_id)
     latest = before.agg(F.max(VERSION).alias("v")).scalar()
     return before.where(F.col(VERSION) == latest).drop(VERSION)
