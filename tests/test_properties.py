@@ -83,3 +83,13 @@ def test_history_versions_do_not_depend_on_bucket_size(spark):
     ok, why = same_bags(rows_of_spark(fine.select(cols))[1], rows_of_spark(coarse.select(cols))[1])
     assert ok, why
     assert fine.where("member_id = 'm1'").count() == 6  # a, b, a, NULL, c, d
+
+
+def test_hot_key_list_is_bounded_by_share(spark):
+    from creditflow.operators.skew import hot_keys
+
+    # Made-up keys: one key with a third of the rows, 2000 keys with one row each.
+    rows = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 'hot' ELSE cast(id AS string) END AS k")
+    assert [r[0] for r in hot_keys(rows, "k", share=0.01, min_rows=1).collect()] == ["hot"]
+    uniform = spark.range(5000).selectExpr("cast(id % 500 AS string) AS k")
+    assert hot_keys(uniform, "k", share=0.01, min_rows=1).count() <= 100
