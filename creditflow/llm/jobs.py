@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.llm import near_dups
+from creditflow.llm import langid, near_dups
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group and whether it is the one to keep."""
     return near_dups.near_duplicates(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each document; profiles are learned from the documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    profiles = langid.learn_profiles(docs.where(~langid.held_out()))
+    return langid.predict_language(docs, profiles).select(
+        "row.doc_id", langid.held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
