@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditflow.llm import langid, near_dups
+from creditflow.llm import decontaminate, langid, near_dups, pii
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +23,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = langid.learn_profiles(docs.where(~langid.held_out()))
     return langid.predict_language(docs, profiles).select(
         "row.doc_id", langid.held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = decontaminate.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the plain spans, and the list of all spans."""
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("row.doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
