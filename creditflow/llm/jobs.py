@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import decontaminate, langid, near_dups, pii
+from creditflow.llm import decontaminate, langid, near_dups, pii, token_counts
+from creditflow.llm.pieces import PieceModel, decode, encode
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +41,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
     counts = [F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("row.doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names; only the process that plans the job reads it."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def word_piece_counts(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of each document, for planning how much text a training run gets."""
+    pieces = token_counts.vocabulary(model or _tokenizer("piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), pieces).select("row.doc_id", "n_words", "n_tokens")
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Each document as piece ids, and whether decoding them gives its text again."""
+    pieces = PieceModel.load(model or _tokenizer("piece_bpe_32k.model"))
+    rows = decode(encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), pieces), pieces)
+    return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
