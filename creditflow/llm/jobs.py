@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import decontaminate, langid, near_dups, pii, token_counts
+from creditflow.llm import decontaminate, langid, near_dups, pii, repeated_words, repeats, token_counts
 from creditflow.llm.pieces import PieceModel, decode, encode
 
 
@@ -59,3 +59,15 @@ def piece_encoding(spark: SparkSession, tables_dir: str, model: str | None = Non
     pieces = PieceModel.load(model or _tokenizer("piece_bpe_32k.model"))
     rows = decode(encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), pieces), pieces)
     return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document once strings that an earlier document holds are cut."""
+    found = repeats.without_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document once word passages that occur more than once are cut."""
+    found = repeated_words.without_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

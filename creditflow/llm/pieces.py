@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 150_000
+_ROWS = 250
 _NEVER = np.int64(1) << 40
 
 
@@ -243,20 +244,25 @@ class Encoder:
         return [None if t is None else b"".join([seen[w] for w in words]) for t, words in zip(texts, split)]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices that keep the memory of a task small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(first, _ROWS)
+
+
 def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """``docs`` plus the piece ids of each text, as an array in column ``ids`` (replaced if it exists); null for a null text."""
     kept = [c for c in docs.columns if c.lower() != ids.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                found = encoder.encode(part.column("text").to_pylist())
-                ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(ends, mask=np.array([*(x is None for x in found), False])), values)
-                yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
+        for part in _parts(batches):
+            found = encoder.encode(part.column("text").to_pylist())
+            ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(ends, mask=np.array([*(x is None for x in found), False])), values)
+            yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(text).alias("text"))
     found = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
@@ -274,11 +280,12 @@ def decode(docs: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str
     pieces[model.bytes_at : model.bytes_at + 256] = [bytes([b]) for b in range(256)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            values, ends = lists.values.to_numpy(zero_copy_only=False).tolist(), lists.offsets.to_pylist()
+        for part in _parts(batches):
+            lists = part.column("ids")
+            values = lists.flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
             texts = [b"".join([pieces[i] for i in values[a:b]])[1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string(), mask=np.array(lists.is_null()))], ["row", "decoded"])
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string(), mask=np.array(lists.is_null()))], ["row", "decoded"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(ids).alias("ids"))
     found = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, decoded string")
