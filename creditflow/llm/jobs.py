@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import decontaminate, langid, near_dups, pii, repeated_words, repeats, token_counts
+from creditflow.llm import decontaminate, html_text, langid, near_dups, pii, quality, repeated_words, repeats, token_counts
 from creditflow.llm.pieces import PieceModel, decode, encode
 
 
@@ -71,3 +71,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document once word passages that occur more than once are cut."""
     found = repeated_words.without_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    found = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality figures of each document and whether it is good enough to keep."""
+    columns = ["row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality.judge(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(*columns)
