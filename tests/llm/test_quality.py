@@ -33,7 +33,7 @@ def test_figures_match_plain_python(spark, small_dir):
 
 def test_no_python_on_executors_and_limits(spark):
     good = "the plan of the day is to walk in the park with a friend and talk"
-    docs = spark.createDataFrame([(1, good), (2, good.replace(" ", " ### ")), (3, "xq zzk " + " ".join(f"w{k}x" for k in range(20)))], "n_words int, text string")
+    docs = spark.createDataFrame([(1, good), (2, good.replace(" ", " ### ")), (3, "xq zzk " + " ".join(f"w{k}x" for k in range(150)))], "n_words int, text string")
     found = judge(docs)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
