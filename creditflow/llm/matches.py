@@ -25,17 +25,40 @@ Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 """Keys that decide the bucket, hashes of strings, and ids of documents."""
 
 
-def _rows(entries: Entries, buckets: int, answered: bool) -> pa.RecordBatch:
-    """Entries packed into a row for each bucket."""
-    keys, hashes, ids = entries
-    bucket = (mixed(ids.view(np.uint64) if answered else keys) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    full, at = np.unique(bucket[order], return_index=True)
-    cuts = np.append(at, len(order)).tolist()
-    columns = [[x[order][a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (keys, hashes, ids)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full), pa.array([answered] * len(full), pa.bool_()), *[pa.array(c, pa.binary()) for c in columns]],
-        ["bucket", "answered", "keys", "hashes", "ids"])
+def _packed(ids: np.ndarray) -> bytes:
+    """Ascending ids as the first one and the steps to the others, in as few bytes as these need."""
+    steps = np.diff(ids.view(np.uint64), prepend=ids[:1].view(np.uint64))
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if steps.max() <= np.iinfo(t).max)
+    return ids[:1].tobytes() + steps.astype(kind).tobytes()
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    """The ids again; without any, the entries stand for strings found twice already."""
+    if not packed:
+        return np.full(count, _SHARED)
+    steps = np.frombuffer(packed[8:], f"u{(len(packed) - 8) // count}").astype(np.uint64)
+    steps[0] = np.frombuffer(packed[:8], np.uint64)[0]
+    return np.cumsum(steps, dtype=np.uint64).view(np.int64)
+
+
+def _rows(entries: Entries, buckets: int, answered: bool, keyed: bool) -> Iterator[pa.RecordBatch]:
+    """Entries packed into a row for each bucket; of keys, half the bits are enough there."""
+    shared = entries[2] == _SHARED
+    for wanted in (shared, ~shared):
+        keys, hashes, ids = (x[wanted] for x in entries)
+        bucket = (mixed(ids.view(np.uint64) if answered else keys) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((ids, bucket))
+        full, at = np.unique(bucket[order], return_index=True)
+        cuts = np.append(at, len(order)).tolist()
+        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        columns = [
+            [keys[p].astype(np.uint32).tobytes() if keyed and not answered else b"" for p in parts],
+            [hashes[p].tobytes() for p in parts],
+            [b"" if wanted is shared else _packed(ids[p]) for p in parts],
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(full), pa.array([answered] * len(full), pa.bool_()), *[pa.array(c, pa.binary()) for c in columns]],
+            ["bucket", "answered", "keys", "hashes", "ids"])
 
 
 def starts_of(*columns: np.ndarray) -> np.ndarray:
@@ -71,12 +94,12 @@ def in_smaller(entries: Entries) -> tuple[Entries, Entries]:
     return (hashes[hit], hashes[hit], ids[hit]), (hashes[new], hashes[new], ids[new])
 
 
-def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple[Entries, Entries]], block: int) -> DataFrame:
+def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple[Entries, Entries]], block: int, keyed: bool = False) -> DataFrame:
     """``(id, found)``: for each document the hashes that the rule answers, as a list of packed arrays.
 
     ``docs`` has ``id``, ``text`` and maybe ``found`` from a step before.
     ``strings(data, offsets, ids, found)`` gives the entries of some texts, and
-    answers that are known already.
+    answers that are known already.  ``keyed`` says that keys differ from the hashes.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -86,8 +109,8 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
         def settled() -> Iterator[pa.RecordBatch]:
             answers, rest = rule(tuple(np.concatenate(x) for x in zip(*waiting)))
             waiting.clear()
-            yield _rows(answers, buckets, True)
-            yield _rows(rest, buckets, False)
+            yield from _rows(answers, buckets, True, keyed)
+            yield from _rows(rest, buckets, False, keyed)
 
         for batch in batches:
             for part, data, offsets in blocks(batch, "text", block):
@@ -95,19 +118,21 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
                 entries, known = strings(data, offsets, part.column("id").to_numpy(), found)
                 waiting.append(entries)
                 if len(known[0]):
-                    yield _rows(known, buckets, True)
+                    yield from _rows(known, buckets, True, keyed)
                 if sum(len(x[0]) for x in waiting) >= ENTRIES:
                     yield from settled()
         if waiting:
             yield from settled()
 
     def answer(table: pa.Table) -> pa.Table:
-        done = np.array(table.column("answered").to_pylist(), bool)
-        packed = {n: table.column(n).to_pylist() for n in ("keys", "hashes", "ids")}
-
-        def entries(wanted: bool) -> Entries:
-            joined = [b"".join([x for x, d in zip(packed[n], done) if d == wanted]) for n in packed]
-            return np.frombuffer(joined[0], np.uint64), np.frombuffer(joined[1], np.uint64), np.frombuffer(joined[2], np.int64)
+        parts: dict[bool, list[Entries]] = {True: [], False: []}
+        for answered, keys, hashes, ids in zip(*[table.column(n).to_pylist() for n in ("answered", "keys", "hashes", "ids")]):
+            values = np.frombuffer(hashes, np.uint64)
+            parts[answered].append((np.frombuffer(keys, np.uint32).astype(np.uint64) if keys else values, values, _unpacked(ids, len(values))))
+
+        def entries(answered: bool) -> Entries:
+            none = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            return tuple(np.concatenate(x) for x in zip(none, *parts[answered]))
 
         known, asked = entries(True), rule(entries(False))[0]
         hashes, ids = np.concatenate([known[1], asked[1]]), np.concatenate([known[2], asked[2]])

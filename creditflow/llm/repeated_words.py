@@ -67,9 +67,9 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     null id is one like any other, rows may share ids, and a null text has no words.
     """
     plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest"))
-    texts = plain.select("id", "text")
-    anchors = compared(texts, _anchor_entries, elsewhere, BLOCK_BYTES)
-    windows = compared(texts.join(anchors, "id", "left"), _window_entries, elsewhere, BLOCK_BYTES)
+    anchors = compared(plain.select("id", "text"), _anchor_entries, elsewhere, BLOCK_BYTES)
+    # Both joins read the same columns, so that Spark shuffles the texts once.
+    windows = compared(plain.join(anchors, "id", "left"), _window_entries, elsewhere, BLOCK_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

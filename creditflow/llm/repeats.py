@@ -132,9 +132,9 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     rows that share an id don't count as earlier than each other.  A null text is empty.
     """
     plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest"))
-    texts = plain.select("id", "text")
-    dictionary = compared(texts, _phrase_entries, _dictionary, _BLOCK)
-    windows = compared(texts.join(dictionary, "id", "left"), _window_entries, in_smaller, _BLOCK)
+    dictionary = compared(plain.select("id", "text"), _phrase_entries, _dictionary, _BLOCK, keyed=True)
+    # Both joins read the same columns, so that Spark shuffles the texts once.
+    windows = compared(plain.join(dictionary, "id", "left"), _window_entries, in_smaller, _BLOCK)
     found = plain.join(windows, "id", "left").mapInArrow(
         _cut, f"rest {plain.schema['rest'].dataType.simpleString()}, text string, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     row = F.struct(*[F.col("text").alias(c) if c == text else F.col("rest").getField(c).alias(c) for c in docs.columns])
