@@ -4,7 +4,7 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z
 lower-cased.  The phrases looked for are all windows of ten consecutive words of
 a benchmark item; a shorter item is one phrase.
 
-A shard is about 4 MB of text.  Only stretches in which every word occurs in
+A shard is about 2 MB of text.  Only stretches in which every word occurs in
 some phrase, and which are long enough to hold one, can match; the shard's index
 covers all of them.  Every phrase is searched backwards through the wavelet
 ranks, its occurrences are located from sampled suffix positions, and
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.suffixes import FMIndex
-from creditflow.llm.textblocks import BYTE_CODES, Hashes, blocks, byte_set, lower_ascii, utf8, words
+from creditflow.llm.textblocks import BYTE_CODES, Hashes, apart, blocks, byte_set, kind_of, lower_ascii, row_of, utf8, words
 
 WINDOW = 10
 PHRASE_BYTES = 16_000_000
@@ -107,7 +107,7 @@ def _search(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     found = {item for k in np.unique(phrase[document == doc]).tolist() for item in phrases.items[k]}
                     items[doc] = sorted(found.union(items[doc] or ()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("text"), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))], ["row", "text", "hits", "items"])
+                    [part.column("rest"), part.column("text"), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))], ["rest", "text", "hits", "items"])
 
     return search
 
@@ -117,7 +117,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, offsets in blocks(batch, "text"):
             starts, ends, first = words(data, offsets, _LETTERS)
-            count, cleaned = [], part.column("text").to_pylist()
+            count, cleaned = [], [None] * part.num_rows
             for doc, hits in enumerate(part.column("hits").to_pylist()):
                 mine = np.frombuffer(hits or b"", np.int64)
                 count.append(len(mine))
@@ -128,8 +128,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     edges = [offsets[doc], *np.stack([a, b], axis=1).ravel().tolist(), offsets[doc + 1]]
                     cleaned[doc] = b"".join(data[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(np.diff(first)), pa.array(count, pa.int64()), part.column("items"), pa.array(cleaned, pa.string())],
-                ["row", "n_words", "n_hit", "items", "cleaned"])
+                [part.column("rest"), part.column("text"), pa.array(np.diff(first)), pa.array(count, pa.int64()), part.column("items"), pa.array(cleaned, pa.string())],
+                ["rest", "text", "n_words", "n_hit", "items", "cleaned"])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -141,11 +141,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     and stays null; null or wordless items match nothing; a null item id counts
     as an empty string.
     """
-    found = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.lit(None).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"))
-    row = f"row {found.schema['row'].dataType.simpleString()}"
+    found = apart(docs, text).select("rest", "text", F.lit(None).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"))
+    columns = kind_of(found, "rest", "text")
     for phrases in _phrase_blocks(benchmark, item_id, item_text):
-        found = found.mapInArrow(_search(phrases), f"{row}, text string, hits binary, items array<string>")
-    return found.mapInArrow(_spans, f"{row}, n_words long, n_hit long, items array<string>, cleaned string")
+        found = found.mapInArrow(_search(phrases), f"{columns}, hits binary, items array<string>")
+    found = found.mapInArrow(_spans, f"{columns}, n_words long, n_hit long, items array<string>, cleaned string")
+    return found.select(row_of(docs, text), "n_words", "n_hit", "items", F.coalesce("cleaned", "text").alias("cleaned"))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.textblocks import blocks
+from creditflow.llm.textblocks import apart, blocks, kind_of, row_of
 
 PROFILE = 300
 TRAINING_ROWS = 2_000
@@ -33,8 +33,7 @@ def _letter_codes() -> np.ndarray:
     """For each code point its lower-case letter, or 0 where it is no letter."""
     global _letters
     if _letters is None:
-        points = [chr(i) for i in range(0x110000)]
-        _letters = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in points], np.uint32)
+        _letters = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(0x110000))), np.uint32)
     return _letters
 
 
@@ -128,10 +127,11 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str
                     best = int(away.argmin())
                     found.append(names[best])
                     scores.append(1 - float(away[best]) / (PROFILE * len(top)))
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["rest", "text", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    rows = apart(docs, text)
+    found = rows.mapInArrow(predict, f"{kind_of(rows, 'rest', 'text')}, lang_pred string, score double")
+    return found.select(row_of(docs, text), "lang_pred", "score")
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm.components import components, smallest_reachable
-from creditflow.llm.textblocks import BYTE_CODES, Hashes, binaries, blocks, grams, lower_ascii, mixed, stored, words
+from creditflow.llm.textblocks import BYTE_CODES, Hashes, apart, binaries, blocks, grams, lower_ascii, mixed, row_of, stored, words
 
 SHINGLE = 5
 PERCENT = 75
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group, in the same columns; texts without words all stay."""
     kept = near_duplicates(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("set_key").alias("kept_set")).distinct()
-    keyed = with_sets(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct("*").alias("row")), "text")
+    keyed = with_sets(apart(docs, text).select(row_of(docs, text).getField(doc_id).alias("doc_id"), "text", "rest"), "text")
     once = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("set_key").eqNullSafe(F.col("kept_set")), "left_semi")
     filled = once.where("set_key is not null").dropDuplicates(["doc_id", "set_key"])
-    return filled.union(once.where("set_key is null")).select("row.*")
+    return filled.union(once.where("set_key is null")).select(row_of(docs, text)).select("row.*")

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.textblocks import apart, kind_of, row_of
+
 BLANK = "▁"
 _KNOWN_WORDS = 150_000
 _ROWS = 250
@@ -253,7 +255,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """``docs`` plus the piece ids of each text, as an array in column ``ids`` (replaced if it exists); null for a null text."""
-    kept = [c for c in docs.columns if c.lower() != ids.lower()]
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != ids.lower()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
@@ -262,11 +264,11 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "p
             ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
             lists = pa.ListArray.from_arrays(pa.array(ends, mask=np.array([*(x is None for x in found), False])), values)
-            yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], ["rest", "text", "ids"])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(text).alias("text"))
-    found = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
-    return found.select("row.*", F.col("ids").alias(ids))
+    rows = apart(kept, text)
+    found = rows.mapInArrow(run, f"{kind_of(rows, 'rest', 'text')}, ids array<int>")
+    return found.select(row_of(kept, text), "ids").select("row.*", F.col("ids").alias(ids))
 
 
 def decode(docs: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.textblocks import apart, kind_of, row_of
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -192,12 +194,13 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             out: list[list] = [[], [], []]
             for value in batch.column("text").to_pylist():
                 plain, spans = all_spans(value) if value else ([], [])
-                for column, x in zip(out, (_joined(plain), _joined(spans), redacted(value, spans) if spans else value)):
+                for column, x in zip(out, (_joined(plain), _joined(spans), redacted(value, spans) if spans else None)):
                     column.append(x)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(x, pa.string()) for x in out]], ["row", "plain", "spans", "redacted"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(x, pa.string()) for x in out]], ["rest", "text", "plain", "spans", "redacted"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(find, f"row {rows.schema['row'].dataType.simpleString()}, plain string, spans string, redacted string")
+    rows = apart(docs, text)
+    found = rows.mapInArrow(find, f"{kind_of(rows, 'rest', 'text')}, plain string, spans string, redacted string")
+    return found.select(row_of(docs, text), "plain", "spans", F.coalesce("redacted", "text").alias("redacted"))
 
 
 def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.matches import among, compared, covered, elsewhere, hashes_found
-from creditflow.llm.textblocks import BLOCK_BYTES, Hashes, blocks, grams, words
+from creditflow.llm.textblocks import BLOCK_BYTES, Hashes, apart, blocks, grams, kind_of, row_of, words
 
 WINDOW = 35
 PERIOD = 21
@@ -66,7 +66,8 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     ``kept_text`` holds the other words, joined by one space.  Ids are integers; a
     null id is one like any other, rows may share ids, and a null text has no words.
     """
-    plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest"))
+    number = F.coalesce(F.col("rest").getField(doc_id).cast("long"), F.lit(-(2**63)))
+    plain = apart(docs, text).select(number.alias("id"), "text", "rest")
     anchors = compared(plain.select("id", "text"), _anchor_entries, elsewhere, BLOCK_BYTES)
     # Both joins read the same columns, so that Spark shuffles the texts once.
     windows = compared(plain.join(anchors, "id", "left"), _window_entries, elsewhere, BLOCK_BYTES)
@@ -88,6 +89,5 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                     ["rest", "text", "n_words", "n_removed", "kept_text"])
 
     joined = plain.join(windows, "id", "left")
-    found = joined.mapInArrow(cut, f"rest {plain.schema['rest'].dataType.simpleString()}, text string, n_words long, n_removed long, kept_text string")
-    row = F.struct(*[F.col("text").alias(c) if c == text else F.col("rest").getField(c).alias(c) for c in docs.columns])
-    return found.select(row.alias("row"), "n_words", "n_removed", "kept_text")
+    found = joined.mapInArrow(cut, f"{kind_of(plain, 'rest', 'text')}, n_words long, n_removed long, kept_text string")
+    return found.select(row_of(docs, text), "n_words", "n_removed", "kept_text")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.matches import Entries, among, compared, covered, hashes_found, in_smaller, starts_of
-from creditflow.llm.textblocks import Hashes, blocks
+from creditflow.llm.textblocks import Hashes, apart, blocks, kind_of, row_of
 
 WINDOW = 50
 TRIGGER = 16
@@ -131,11 +131,11 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     which is why the rest is binary.  Ids are integers, null before all others;
     rows that share an id don't count as earlier than each other.  A null text is empty.
     """
-    plain = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest"))
+    number = F.coalesce(F.col("rest").getField(doc_id).cast("long"), F.lit(-(2**63)))
+    plain = apart(docs, text).select(number.alias("id"), "text", "rest")
     dictionary = compared(plain.select("id", "text"), _phrase_entries, _dictionary, _BLOCK, keyed=True)
     # Both joins read the same columns, so that Spark shuffles the texts once.
     windows = compared(plain.join(dictionary, "id", "left"), _window_entries, in_smaller, _BLOCK)
     found = plain.join(windows, "id", "left").mapInArrow(
-        _cut, f"rest {plain.schema['rest'].dataType.simpleString()}, text string, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
-    row = F.struct(*[F.col("text").alias(c) if c == text else F.col("rest").getField(c).alias(c) for c in docs.columns])
-    return found.select(row.alias("row"), "n_bytes", "n_removed", "n_spans", "kept_bytes")
+        _cut, f"{kind_of(plain, 'rest', 'text')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+    return found.select(row_of(docs, text), "n_bytes", "n_removed", "n_spans", "kept_bytes")

@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.session import new_run_dir
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -130,6 +131,22 @@ def binaries(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([p.tobytes() for p in parts], pa.binary())
 
 
+def apart(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` as ``text`` and a struct ``rest`` of its other columns, whatever they are called."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(0)]
+    return docs.select(F.struct(*others).alias("rest"), F.col(f"`{text}`").alias("text"))
+
+
+def row_of(docs: DataFrame, text: str) -> Column:
+    """The struct ``row`` of the columns that ``apart`` took apart."""
+    return F.struct(*[F.col("text").alias(c) if c == text else F.col("rest").getField(c).alias(c) for c in docs.columns]).alias("row")
+
+
+def kind_of(df: DataFrame, *columns: str) -> str:
+    """The given columns with their types, as part of a schema."""
+    return ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written once to the shared folder: later steps survive lost executors without recomputing them."""
     spark: SparkSession = df.sparkSession

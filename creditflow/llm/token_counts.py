@@ -15,7 +15,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from creditflow.llm.textblocks import apart, kind_of, row_of
 
 WORD_START = "▁"
 _WORDS = re.compile(r"[^ \t-\r]+")
@@ -101,7 +102,8 @@ def count_tokens(docs: DataFrame, pieces: list[str], text: str = "text") -> Data
                 sizes[:, k] = len(words), sum([seen[word] for word in words])
                 if len(seen) > _KNOWN_WORDS:
                     seen.clear()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes[0]), pa.array(sizes[1])], ["row", "n_words", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes[0]), pa.array(sizes[1])], ["rest", "text", "n_words", "n_tokens"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_tokens long")
+    rows = apart(docs, text)
+    found = rows.mapInArrow(run, f"{kind_of(rows, 'rest', 'text')}, n_words long, n_tokens long")
+    return found.select(row_of(docs, text), "n_words", "n_tokens")
