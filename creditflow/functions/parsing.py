@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional fraction, and nothing after it, not even a line end.
+PLAIN_DECIMAL = r"(?s)^[+-]?[0-9]+([.][0-9]+)?(?!.)"
 
 # English three-letter month and four-digit year, exact case, as in 'Aug-2015'.
-MONTH_YEAR = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
+MONTH_YEAR = r"(?s)^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}(?!.)"
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -71,7 +71,7 @@ def month_start(c: str | Column) -> Column:
 
 def is_numeric_zero(c: str | Column) -> Column:
     """True when the text, without surrounding spaces, reads as a number equal to zero ('0', '0.0')."""
-    return F.coalesce(F.trim(_col(c)).try_cast("double") == F.lit(0.0), F.lit(False))
+    return F.coalesce(plain_number_text(c).try_cast("double") == F.lit(0.0), F.lit(False))
 
 
 def term_years(c: str | Column) -> Column:

@@ -21,21 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARE = 0.001
-DEFAULT_MIN_ROWS = 1000
 DEFAULT_SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``share`` of the rows (and at least ``min_rows``); at most ``1 / share`` keys.
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE, weight: str | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, or of the sum of ``weight``; at most ``1 / share`` keys.
 
     Counting is a partially aggregated group-by over the key column only; the
     total is a scalar subquery over those counts, so nothing passes through the
     driver and the key column is read once.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_rows"))
     total = counts.agg(F.sum("_rows").alias("n")).scalar()
-    threshold = F.greatest(total * F.lit(share), F.lit(min_rows))
-    return counts.where(F.col("_rows") >= threshold).select(key)
+    return counts.where(F.col("_rows") >= total * F.lit(share)).select(key)
 
 
 def salted_join(big: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str = "inner",

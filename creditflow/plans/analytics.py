@@ -39,7 +39,7 @@ def portfolio_by_state(t: Cleaned) -> DataFrame:
 
 
 def portfolio_by_purpose(t: Cleaned) -> DataFrame:
-    total = t.loans.agg(F.count(F.lit(1)).alias("n")).scalar()
+    everything = Window.partitionBy()  # over one row for each purpose
     return (
         t.loans.groupBy("loan_purpose")
         .agg(
@@ -47,7 +47,7 @@ def portfolio_by_purpose(t: Cleaned) -> DataFrame:
             F.sum("funded_amnt").cast(AMOUNT).alias("funded_amount"),
             F.avg(F.col("interest_rate").cast("double")).alias("avg_interest_rate"),
         )
-        .withColumn("share", F.col("loans") / total)
+        .withColumn("share", F.col("loans") / F.sum("loans").over(everything))
     )
 
 
@@ -132,8 +132,13 @@ def funded_rollup_state_purpose(t: Cleaned) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.sum("funded_amnt").cast(AMOUNT).alias("funded_amount"),
     )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("int")
-    return agg.select(level.alias("level"), "address_state", "loan_purpose", "loans", "funded_amount")
+    level = F.when(F.col("_gid") == 0, 2).otherwise(1).cast("int")
+    parts = agg.where(F.col("_gid") < 3).select(level.alias("level"), "address_state", "loan_purpose", "loans", "funded_amount")
+    # A rollup over no rows has no grand total, so it is summed from the finest level.
+    finest = parts.where(F.col("level") == 2)
+    total = finest.agg(F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"), F.sum("funded_amount").cast(AMOUNT).alias("funded_amount"))
+    none = [F.lit(None).cast("string").alias(c) for c in ("address_state", "loan_purpose")]
+    return parts.unionByName(total.select(F.lit(0).alias("level"), *none, "loans", "funded_amount"))
 
 
 def approx_distinct_members_by_state(members_scan: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.rules import KeywordRule
 from creditflow.operators.quality import exact_duplicate_counts
 from creditflow.operators.scorecard import STANDARD_CARD, STANDARD_RULES, factor_points
+from creditflow.operators.skew import hot_keys, salted_join
 from creditflow.plans import lending as L
 from creditflow.sources.feeds import typed_column
 from creditflow.sources.schemas import FEEDS, TEXT, TIME, key_column
@@ -46,53 +47,11 @@ def exact_duplicates(raw: DataFrame, feed: str) -> DataFrame:
 
 def orphan_loans(loans_raw: DataFrame, members_raw: DataFrame) -> DataFrame:
     """(loan_id, member_id) pairs whose member is missing or unknown to the member feed."""
-    known = members_raw.select("member_id").distinct()
-    no_id = loans_raw.where(F.col("member_id").isNull()).withColumn("reason", F.lit("no_member_id"))
-    unknown = (
-        loans_raw.where(F.col("member_id").isNotNull())
-        .join(known, "member_id", "left_anti")
-        .withColumn("reason", F.lit("unknown_member"))
-    )
-    return (
-        no_id.select("loan_id", "member_id", "reason")
-        .unionByName(unknown.select("loan_id", "member_id", "reason"))
-        .groupBy("loan_id", "member_id", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("loan_id", "member_id", "reason", "rows")
-    )
-
-
-def orphan_repayments(repayments_raw: DataFrame, loans_raw: DataFrame) -> DataFrame:
-    known = loans_raw.select("loan_id").distinct()
-    return (
-        repayments_raw.groupBy("loan_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .join(known, "loan_id", "left_anti")
-    )
-
-
-def credit_history_conflicts(credit_scan: DataFrame) -> DataFrame:
-    """Members with at least two distinct credit-history rows (``received_at`` ignored)."""
-    distinct_rows = credit_scan.drop("received_at").distinct()
-    return (
-        distinct_rows.groupBy("member_id")
-        .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.min("delinq_2yrs").alias("min_delinq_2yrs"),
-            F.max("delinq_2yrs").alias("max_delinq_2yrs"),
-        )
-        .where(F.col("versions") >= 2)
-    )
-
-
-def duplicate_loan_ids(loans_raw: DataFrame) -> DataFrame:
-    """Loan ids in more than one row, with the number of differing versions among them."""
-    per_version = loans_raw.groupBy(*loans_raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_version.groupBy("loan_id")
-        .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("rows") > 1)
-    )
+    known = members_raw.select("member_id").distinct().withColumn("_known", F.lit(True))
+    loans = loans_raw.groupBy("loan_id", "member_id").agg(F.count(F.lit(1)).alias("rows"))
+    checked = salted_join(loans, known, "member_id", hot_keys(loans_raw, "member_id"), "left")
+    reason = F.when(F.col("member_id").isNull(), "no_member_id").otherwise("unknown_member")
+    return checked.where(F.col("_known").isNull()).select("loan_id", "member_id", reason.alias("reason"), "rows")
 
 
 def quarantine_impact(t: L.Cleaned) -> DataFrame:
@@ -108,7 +67,7 @@ def quarantine_impact(t: L.Cleaned) -> DataFrame:
             F.count_if(removed).alias("removed_rows"),
             (
                 F.count_distinct(F.when(removed, F.col("member_id")))
-                + F.max(F.when(removed & F.col("member_id").isNull(), 1).otherwise(0))
+                + F.coalesce(F.max(F.when(removed & F.col("member_id").isNull(), 1).otherwise(0)), F.lit(0))
             ).cast("long").alias("removed_members"),
         )
         rep = agg.select(F.lit(name).alias("dataset"), "*")

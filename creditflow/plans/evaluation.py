@@ -145,10 +145,10 @@ def null_score_reasons(t: L.Cleaned) -> DataFrame:
 
 
 def grade_distribution(scores: DataFrame) -> DataFrame:
-    total = scores.agg(F.count(F.lit(1)).alias("n")).scalar()
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy())  # over one row for each grade
     return scores.groupBy("loan_final_grade").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("total_loan_score").alias("avg_score")
-    ).select("loan_final_grade", "rows", (F.col("rows") / total).alias("share"), "avg_score")
+    ).select("loan_final_grade", "rows", share.alias("share"), "avg_score")
 
 
 def member_score_summary(scores: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from creditflow.plans import audits as Q
 from creditflow.plans import evaluation as E
 from creditflow.plans import lending as L
 from creditflow.plans import publish as P
+from creditflow.plans import risk as K
 from creditflow.session import new_run_dir
 from creditflow.sources import roundtrip as RT
 from creditflow.sources import sinks
@@ -531,3 +532,14 @@ def stream_loan_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = {f: _feed_source(tables_dir, f) for f in SJ.FEED_ORDER}
     SJ.scores_stream(spark, sources, f"{root}/landed", f"{root}/scores", f"{root}/checkpoint").awaitTermination()
     return SJ.scores_current(spark, f"{root}/scores")
+
+
+# --- risk -----------------------------------------------------------------------------------
+
+
+def unscored_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.unscored_loans(scan_loans(spark, tables_dir), cleaned(spark, tables_dir))
+
+
+def factor_information_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.factor_information_value(cleaned(spark, tables_dir))

@@ -334,7 +334,7 @@ def member_loans_wide(members: DataFrame, loans: DataFrame, repayments: DataFram
         "left",
     )
     # Hot members are spread by salting; their few member-side rows are repeated once per salt.
-    matched = salted_join(loan_side, member_side, "member_id", hot_keys(loans, "member_id"))
+    matched = salted_join(loan_side, member_side, "member_id", hot_members(loans, repayments))
     loan_keys = loans.where(F.col("member_id").isNotNull()).select("member_id").distinct()
     unmatched = member_side.join(loan_keys, "member_id", "left_anti")
     for c in ("loan_id",) + LOAN_WIDE_COLUMNS + REPAYMENT_WIDE_COLUMNS:
@@ -342,6 +342,13 @@ def member_loans_wide(members: DataFrame, loans: DataFrame, repayments: DataFram
     return matched.select(*WIDE_COLUMNS).unionByName(unmatched.select(*WIDE_COLUMNS))
 
 
+def hot_members(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Members with a large share of the rows of loans left-joined to repayments, without running that join."""
+    rows = repayments.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    weighed = loans.select("loan_id", "member_id").join(rows, "loan_id", "left")
+    return hot_keys(weighed.select("member_id", F.coalesce("_pairs", F.lit(1)).alias("_pairs")), "member_id", weight="_pairs")
+
+
 # --- scoring --------------------------------------------------------------------------------
 
 PAYMENT_INPUTS = ("loan_id", "member_id", "funded_amnt", "monthly_installment", "loan_status")
@@ -349,33 +356,39 @@ REPAYMENT_INPUTS = ("loan_id", "total_payment_received", "last_payment_amount")
 MEMBER_INPUTS = ("member_id", "home_ownership", "total_high_credit_limit", "grade", "sub_grade")
 
 
-def loans_with_repayments(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+def _with_inputs(base: tuple[str, ...], df: DataFrame, rules: RuleSet, taken: tuple[str, ...] = ()) -> list[str]:
+    """The columns of ``df`` that scoring needs: the usual ones and those that only ``rules`` read."""
+    return [*base, *sorted(c for c in rules.inputs() if c in df.columns and c not in base and c not in taken)]
+
+
+def loans_with_repayments(loans: DataFrame, repayments: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Inner join of cleaned loans and repayments on ``loan_id``; repeats on either side multiply."""
-    return loans.select(*PAYMENT_INPUTS).join(repayments.select(*REPAYMENT_INPUTS), "loan_id")
+    of_loans = _with_inputs(PAYMENT_INPUTS, loans, rules)
+    return loans.select(*of_loans).join(repayments.select(*_with_inputs(REPAYMENT_INPUTS, repayments, rules, tuple(of_loans))), "loan_id")
+
+
+def only_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of members that occur exactly once in ``df``."""
+    others = [c for c in columns if c != "member_id"]
+    once = df.groupBy("member_id").agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in others])
+    return once.where(F.col("_rows") == 1).select("member_id", *others)
 
 
-def member_dimension(t: Cleaned, include_clean_history: bool = False) -> DataFrame:
+def member_dimension(t: Cleaned, include_clean_history: bool = False, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Member-grain inputs of scoring: trusted members joined to their credit history.
 
-    All three trusted tables are unique per member, so this stays member-grain.
-    With ``include_clean_history`` the delinquency count comes from public
-    records and members never delinquent are kept.
+    A member is scorable if each of the tables joined here holds exactly one row
+    of theirs; anyone with more is quarantined.  So one grouping of each table
+    replaces the duplicate report and its anti joins.  With
+    ``include_clean_history`` the delinquency count comes from public records and
+    members never delinquent are kept.
     """
-    pub = t.trusted_public_records.select(
-        "member_id",
-        F.col("delinq_2yrs").alias("_pr_delinq_2yrs"),
-        "pub_rec",
-        "pub_rec_bankruptcies",
-        "inq_last_6mths",
-    )
-    members = t.trusted_members.select(*MEMBER_INPUTS)
+    members = only_rows(t.members, _with_inputs(MEMBER_INPUTS, t.members, rules, PAYMENT_INPUTS[:1] + PAYMENT_INPUTS[2:]))
+    records = ["pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"]
     if include_clean_history:
-        hist = pub.withColumnRenamed("_pr_delinq_2yrs", "delinq_2yrs")
-    else:
-        hist = t.trusted_delinquencies.select("member_id", "delinq_2yrs").join(
-            pub.drop("_pr_delinq_2yrs"), "member_id"
-        )
-    return hist.join(members, "member_id")
+        return only_rows(t.public_records, ["delinq_2yrs", *records]).join(members, "member_id")
+    history = only_rows(t.delinquencies, ["delinq_2yrs"]).join(only_rows(t.public_records, records), "member_id")
+    return history.join(members, "member_id")
 
 
 def join_members(t: Cleaned, loan_rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -385,14 +398,14 @@ def join_members(t: Cleaned, loan_rows: DataFrame, members: DataFrame) -> DataFr
     the rows of members holding a large share of all loans are spread over
     many tasks by repeating those few members' rows once per salt.
     """
-    return salted_join(loan_rows, members, "member_id", hot_keys(t.loans, "member_id"))
+    return salted_join(loan_rows, members, "member_id", hot_members(t.loans, t.repayments))
 
 
 def scored_rows(t: Cleaned, rules: RuleSet = STANDARD_RULES, card: Scorecard = STANDARD_CARD,
                 include_clean_history: bool = False) -> DataFrame:
     """Every scorable loan-repayment pair of a trusted member with all factors, components and grade."""
-    pairs = loans_with_repayments(t.loans, t.repayments)
-    rows = join_members(t, pairs, member_dimension(t, include_clean_history))
+    pairs = loans_with_repayments(t.loans, t.repayments, rules)
+    rows = join_members(t, pairs, member_dimension(t, include_clean_history, rules))
     return score(rows, rules, card)
 
 

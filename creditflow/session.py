@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     spark.sparkContext.setCheckpointDir(f"{warehouse}/{_FALLBACK_SUBDIR}")
     return spark.sparkContext.getCheckpointDir().rstrip("/")

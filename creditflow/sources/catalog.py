@@ -8,6 +8,8 @@ keeps its files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,8 +22,11 @@ def qualified(namespace: str, table: str) -> str:
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Create the namespace if absent; ``location`` only applies when it is created."""
-    where = f" LOCATION '{location}'" if location else ""
+    """Create the namespace if absent, in a new folder below ``location``.
+
+    A catalog that forgot the namespace may have left tables' files behind.
+    """
+    where = f" LOCATION '{location}/{uuid.uuid4().hex[:12]}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}{where}")
 
 
@@ -33,8 +38,15 @@ def register_parquet_table(spark: SparkSession, namespace: str, table: str, path
 
 
 def save_managed_table(df: DataFrame, namespace: str, table: str) -> None:
-    """Build ``namespace.table`` as a managed table from ``df``, replacing an earlier one."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(namespace, table))
+    """Fill the managed table ``namespace.table`` with ``df``, replacing earlier rows.
+
+    The table is created empty first, so a write that was killed can be repeated.
+    """
+    name = qualified(namespace, table)
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.limit(0).write.format("parquet").saveAsTable(name)
+    df.write.insertInto(name, overwrite=True)
 
 
 def table_rows(spark: SparkSession, namespace: str, table: str) -> int:

@@ -188,8 +188,10 @@ def _landed(spark: SparkSession, root: str, feed: str, upto: int) -> DataFrame:
     """Raw rows of ``feed`` appended by batches up to ``upto``."""
     try:
         df = spark.read.schema(raw_schema(feed).add(state.VERSION, "long")).parquet(f"{root}/{feed}")
-    except AnalysisException:
-        return state.empty(spark, raw_schema(feed))
+    except AnalysisException as error:
+        if state.nothing_written(error):
+            return state.empty(spark, raw_schema(feed))
+        raise
     return df.where(F.col(state.VERSION) <= upto).drop(state.VERSION)
 
 

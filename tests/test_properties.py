@@ -55,7 +55,7 @@ def test_salted_join_equals_plain_join(spark, tables_dir):
 
     t = jobs.cleaned(spark, tables_dir)
     members = t.trusted_members.select("member_id", "grade")
-    hot = hot_keys(t.loans, "member_id", share=0.0001, min_rows=5)
+    hot = hot_keys(t.loans, "member_id", share=0.0001)
     assert hot.count() > 0
     salted = salted_join(t.loans.select("loan_id", "member_id"), members, "member_id", hot, salts=7)
     plain = t.loans.select("loan_id", "member_id").join(members, "member_id")
@@ -90,6 +90,6 @@ def test_hot_key_list_is_bounded_by_share(spark):
 
     # Made-up keys: one key with a third of the rows, 2000 keys with one row each.
     rows = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 'hot' ELSE cast(id AS string) END AS k")
-    assert [r[0] for r in hot_keys(rows, "k", share=0.01, min_rows=1).collect()] == ["hot"]
+    assert [r[0] for r in hot_keys(rows, "k", share=0.01).collect()] == ["hot"]
     uniform = spark.range(5000).selectExpr("cast(id % 500 AS string) AS k")
-    assert hot_keys(uniform, "k", share=0.01, min_rows=1).count() <= 100
+    assert hot_keys(uniform, "k", share=0.01).count() <= 100
