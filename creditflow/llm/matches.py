@@ -98,8 +98,8 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
     """``(id, found)``: for each document the hashes that the rule answers, as a list of packed arrays.
 
     ``docs`` has ``id``, ``text`` and maybe ``found`` from a step before.
-    ``strings(data, offsets, ids, found)`` gives the entries of some texts, and
-    answers that are known already.  ``keyed`` says that keys differ from the hashes.
+    ``strings(data, offsets, ids, found)`` gives the entries of some texts.
+    ``keyed`` says that keys differ from the hashes.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -115,10 +115,7 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
         for batch in batches:
             for part, data, offsets in blocks(batch, "text", block):
                 found = part.column("found").to_pylist() if "found" in part.schema.names else None
-                entries, known = strings(data, offsets, part.column("id").to_numpy(), found)
-                waiting.append(entries)
-                if len(known[0]):
-                    yield from _rows(known, buckets, True, keyed)
+                waiting.append(strings(data, offsets, part.column("id").to_numpy(), found))
                 if sum(len(x[0]) for x in waiting) >= ENTRIES:
                     yield from settled()
         if waiting:

@@ -23,7 +23,6 @@ WINDOW = 35
 PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
 ANCHOR = WINDOW - PERIOD + 1
-_NONE = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +41,7 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, text: np.ndarray, left: np.n
 def _anchor_entries(data, offsets, ids, _found):
     _, _, hashes, first, text, left = _split(data, offsets)
     at, anchors = _anchors(hashes, first, text, left)
-    return (anchors, anchors, ids[text[at]]), _NONE
+    return anchors, anchors, ids[text[at]]
 
 
 def _window_entries(data, offsets, ids, found):
@@ -55,7 +54,7 @@ def _window_entries(data, offsets, ids, found):
     near = covered(np.maximum(at[shared] - PERIOD + 1, first[text[at[shared]]]), PERIOD, len(text))
     start = np.flatnonzero(near & (left >= WINDOW))
     windows = grams(hashes, WINDOW)[start]
-    return (windows, windows, ids[text[start]]), _NONE
+    return windows, windows, ids[text[start]]
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,6 +1,6 @@
 """Strings of 50 bytes or more that an earlier document holds too, found by prefix-free parsing.
 
-A rolling hash of 16 bytes picks a trigger in every window of 50 bytes: the smallest
+A rolling hash of 24 bytes picks a trigger in every window of 50 bytes: the smallest
 one.  Neighbouring windows with the same trigger form a phrase, and phrases
 overlap by 49 bytes.  Equal windows have equal triggers, so texts that repeat each
 other are parsed into the same phrases wherever they agree.
@@ -26,7 +26,7 @@ from creditflow.llm.matches import Entries, among, compared, covered, hashes_fou
 from creditflow.llm.textblocks import Hashes, apart, blocks, kind_of, row_of
 
 WINDOW = 50
-TRIGGER = 16
+TRIGGER = 24
 _BLOCK = 2_000_000
 _SEVERAL = np.uint64(0)
 
@@ -54,7 +54,7 @@ def _phrase_entries(data, offsets, ids, _found):
     hashes = Hashes(data)
     first, end, trigger, text = phrases(data, offsets, hashes)
     whole = hashes.of(first, end + WINDOW - 1) | np.uint64(1)
-    return (trigger, whole, ids[text]), (trigger[:0], whole[:0], ids[:0])
+    return trigger, whole, ids[text]
 
 
 def _dictionary(entries: Entries) -> tuple[Entries, Entries]:
@@ -81,20 +81,19 @@ def _dictionary(entries: Entries) -> tuple[Entries, Entries]:
 
 
 def _window_entries(data, offsets, ids, found):
-    """Windows of the phrases to compare; phrases that are gone as a whole are passed on."""
+    """Windows of the phrases to compare, apart from phrases that are gone as a whole."""
     hashes = Hashes(data)
     first, end, _, text = phrases(data, offsets, hashes)
     whole = hashes.of(first, end + WINDOW - 1) | np.uint64(1)
-    compare, gone = np.zeros(len(first), bool), np.zeros(len(first), bool)
+    compare = np.zeros(len(first), bool)
     for doc in [k for k, x in enumerate(found) if x]:
         a, b = np.searchsorted(text, [doc, doc + 1])
         answers = hashes_found(found[doc])
-        gone[a:b] = among(whole[a:b], answers)
-        compare[a:b] = among(~whole[a:b], answers) & ~gone[a:b]
+        compare[a:b] = among(~whole[a:b], answers) & ~among(whole[a:b], answers)
     size = (end - first)[compare]
     start = np.repeat(first[compare] - np.cumsum(size) + size, size) + np.arange(size.sum())
     windows = hashes.of(start, start + WINDOW) & ~np.uint64(1)
-    return (windows, windows, ids[np.repeat(text[compare], size)]), (whole[gone], whole[gone], ids[text[gone]])
+    return windows, windows, ids[np.repeat(text[compare], size)]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +103,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, end, _, text = phrases(data, offsets, hashes)
             whole = hashes.of(first, end + WINDOW - 1) | np.uint64(1)
             removed, spans, kept = [], [], []
-            for doc, found in enumerate(part.column("found").to_pylist()):
+            for doc, (in_phrases, in_windows) in enumerate(zip(part.column("found").to_pylist(), part.column("windows").to_pylist())):
                 a, b = int(offsets[doc]), int(offsets[doc + 1])
                 gone = np.zeros(b - a, bool)
-                if found and b - a >= WINDOW:
+                if (found := [*(in_phrases or ()), *(in_windows or ())]) and b - a >= WINDOW:
                     answers = hashes_found(found)
                     p, q = np.searchsorted(text, [doc, doc + 1])
                     start = np.arange(a, b - WINDOW + 1)
@@ -134,8 +133,9 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     number = F.coalesce(F.col("rest").getField(doc_id).cast("long"), F.lit(-(2**63)))
     plain = apart(docs, text).select(number.alias("id"), "text", "rest")
     dictionary = compared(plain.select("id", "text"), _phrase_entries, _dictionary, _BLOCK, keyed=True)
-    # Both joins read the same columns, so that Spark shuffles the texts once.
-    windows = compared(plain.join(dictionary, "id", "left"), _window_entries, in_smaller, _BLOCK)
-    found = plain.join(windows, "id", "left").mapInArrow(
+    # Both steps below read the same columns, so that Spark shuffles the texts and the phrases found once.
+    parsed = plain.join(dictionary, "id", "left")
+    windows = compared(parsed, _window_entries, in_smaller, _BLOCK).withColumnRenamed("found", "windows")
+    found = parsed.join(windows, "id", "left").mapInArrow(
         _cut, f"{kind_of(plain, 'rest', 'text')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     return found.select(row_of(docs, text), "n_bytes", "n_removed", "n_spans", "kept_bytes")
