@@ -1,7 +1,7 @@
 """Which strings of a document also occur elsewhere, told by comparing hashes across all tasks.
 
 Every task packs its hashes into one row for each bucket, the buckets compare them,
-and the answers return by document id.  What a task can answer alone is settled
+and the answers return by document id, one row for each string found.  What a task can answer alone is settled
 there: of equal strings it sends one entry at most, however many documents
 share them, so no bucket grows with the size of a group of copies.
 """
@@ -95,7 +95,7 @@ def in_smaller(entries: Entries) -> tuple[Entries, Entries]:
 
 
 def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple[Entries, Entries]], block: int, keyed: bool = False) -> DataFrame:
-    """``(id, found)``: for each document the hashes that the rule answers, as a list of packed arrays.
+    """``(id, found)``: for each document the hashes that the rule answers; ``found_in`` reads them.
 
     ``docs`` has ``id``, ``text`` and maybe ``found`` from a step before.
     ``strings(data, offsets, ids, found)`` gives the entries of some texts.
@@ -114,7 +114,7 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
 
         for batch in batches:
             for part, data, offsets in blocks(batch, "text", block):
-                found = part.column("found").to_pylist() if "found" in part.schema.names else None
+                found = found_in(part.column("found")) if "found" in part.schema.names else None
                 waiting.append(strings(data, offsets, part.column("id").to_numpy(), found))
                 if sum(len(x[0]) for x in waiting) >= ENTRIES:
                     yield from settled()
@@ -133,18 +133,17 @@ def compared(docs: DataFrame, strings: Callable, rule: Callable[[Entries], tuple
 
         known, asked = entries(True), rule(entries(False))[0]
         hashes, ids = np.concatenate([known[1], asked[1]]), np.concatenate([known[2], asked[2]])
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        cuts = np.append(np.flatnonzero(starts_of(ids)), len(ids)).tolist() if len(ids) else [0]
-        return pa.table({"id": pa.array(ids[cuts[:-1]], pa.int64()), "found": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        return pa.table({"id": ids, "hash": hashes.view(np.int64)})
 
-    answers = docs.mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(answer, "id long, found binary")
-    return answers.groupBy("id").agg(F.collect_list("found").alias("found"))
+    answers = docs.mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(answer, "id long, hash long")
+    return answers.groupBy("id").agg(F.collect_list("hash").alias("found"))
 
 
-def hashes_found(found: list[bytes] | None) -> np.ndarray:
-    """The answers of one document, sorted."""
-    return np.unique(np.frombuffer(b"".join(found or ()), np.uint64))
+def found_in(column: pa.ListArray) -> list[np.ndarray]:
+    """The answers of each document, sorted; none where the list is null."""
+    hashes = column.flatten().to_numpy().view(np.uint64)
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
+    return [np.unique(hashes[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 def among(values: np.ndarray, found: np.ndarray) -> np.ndarray:

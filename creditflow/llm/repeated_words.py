@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.matches import among, compared, covered, elsewhere, hashes_found
+from creditflow.llm.matches import among, compared, covered, elsewhere, found_in
 from creditflow.llm.textblocks import BLOCK_BYTES, Hashes, apart, blocks, grams, kind_of, row_of, words
 
 WINDOW = 35
@@ -48,9 +48,9 @@ def _window_entries(data, offsets, ids, found):
     _, _, hashes, first, text, left = _split(data, offsets)
     at, anchors = _anchors(hashes, first, text, left)
     shared = np.zeros(len(at), bool)
-    for doc in [k for k, x in enumerate(found) if x]:
+    for doc in [k for k, x in enumerate(found) if len(x)]:
         a, b = np.searchsorted(at, [first[doc], first[doc + 1]])
-        shared[a:b] = among(anchors[a:b], hashes_found(found[doc]))
+        shared[a:b] = among(anchors[a:b], found[doc])
     near = covered(np.maximum(at[shared] - PERIOD + 1, first[text[at[shared]]]), PERIOD, len(text))
     start = np.flatnonzero(near & (left >= WINDOW))
     windows = grams(hashes, WINDOW)[start]
@@ -77,9 +77,9 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 starts, ends, hashes, first, _, _ = _split(data, offsets)
                 runs, raw = grams(hashes, WINDOW), data.tobytes()
                 removed, kept = [], []
-                for doc, found in enumerate(part.column("found").to_pylist()):
+                for doc, found in enumerate(found_in(part.column("found"))):
                     a, b = first[doc], first[doc + 1]
-                    gone = covered(np.flatnonzero(among(runs[a : max(a, b - WINDOW + 1)], hashes_found(found))), WINDOW, b - a)
+                    gone = covered(np.flatnonzero(among(runs[a : max(a, b - WINDOW + 1)], found)), WINDOW, b - a)
                     stay = np.flatnonzero(~gone) + a
                     removed.append(int(gone.sum()))
                     kept.append(b" ".join([raw[x:y] for x, y in zip(starts[stay].tolist(), ends[stay].tolist())]).decode("utf-8", "replace"))

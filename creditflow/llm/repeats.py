@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.matches import Entries, among, compared, covered, hashes_found, in_smaller, starts_of
+from creditflow.llm.matches import Entries, among, compared, covered, found_in, in_smaller, starts_of
 from creditflow.llm.textblocks import Hashes, apart, blocks, kind_of, row_of
 
 WINDOW = 50
@@ -86,10 +86,9 @@ def _window_entries(data, offsets, ids, found):
     first, end, _, text = phrases(data, offsets, hashes)
     whole = hashes.of(first, end + WINDOW - 1) | np.uint64(1)
     compare = np.zeros(len(first), bool)
-    for doc in [k for k, x in enumerate(found) if x]:
+    for doc in [k for k, x in enumerate(found) if len(x)]:
         a, b = np.searchsorted(text, [doc, doc + 1])
-        answers = hashes_found(found[doc])
-        compare[a:b] = among(~whole[a:b], answers) & ~among(whole[a:b], answers)
+        compare[a:b] = among(~whole[a:b], found[doc]) & ~among(whole[a:b], found[doc])
     size = (end - first)[compare]
     start = np.repeat(first[compare] - np.cumsum(size) + size, size) + np.arange(size.sum())
     windows = hashes.of(start, start + WINDOW) & ~np.uint64(1)
@@ -103,15 +102,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, end, _, text = phrases(data, offsets, hashes)
             whole = hashes.of(first, end + WINDOW - 1) | np.uint64(1)
             removed, spans, kept = [], [], []
-            for doc, (in_phrases, in_windows) in enumerate(zip(part.column("found").to_pylist(), part.column("windows").to_pylist())):
+            for doc, (in_phrases, in_windows) in enumerate(zip(found_in(part.column("found")), found_in(part.column("windows")))):
                 a, b = int(offsets[doc]), int(offsets[doc + 1])
                 gone = np.zeros(b - a, bool)
-                if (found := [*(in_phrases or ()), *(in_windows or ())]) and b - a >= WINDOW:
-                    answers = hashes_found(found)
+                if (len(in_phrases) or len(in_windows)) and b - a >= WINDOW:
                     p, q = np.searchsorted(text, [doc, doc + 1])
                     start = np.arange(a, b - WINDOW + 1)
-                    hit = among(hashes.of(start, start + WINDOW) & ~np.uint64(1), answers)
-                    hit |= np.repeat(among(whole[p:q], answers), end[p:q] - first[p:q])
+                    hit = among(hashes.of(start, start + WINDOW) & ~np.uint64(1), in_windows)
+                    hit |= np.repeat(among(whole[p:q], in_phrases), end[p:q] - first[p:q])
                     gone = covered(np.flatnonzero(hit), WINDOW, b - a)
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
