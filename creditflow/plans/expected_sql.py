@@ -975,3 +975,36 @@ o AS (SELECT loan_status, lag(loan_status) OVER w AS prev_status, row_number() O
 SELECT prev_status AS from_status, loan_status AS to_status, count(*) AS changes
 FROM o WHERE rn > 1 AND prev_status IS DISTINCT FROM loan_status
 GROUP BY ALL"""
+
+DEFAULT_SURVIVAL_BY_TERM_SQL = f"""WITH ll AS ({LOANS_LATEST_SQL}),
+rl AS ({REPAYMENTS_LATEST_SQL}),
+aged AS (
+  SELECT {_trunc("CASE WHEN regexp_full_match(trim(replace(ll.loan_term_months, ' months', '')), " + _NUM + ") THEN TRY_CAST(trim(replace(ll.loan_term_months, ' months', '')) AS DOUBLE) END / 12")} AS loan_term_years,
+    CAST(datediff('month', {_month('ll.issue_date')}, rl.snapshot_month) AS INTEGER) AS age,
+    lower(ll.loan_status) LIKE '%charged off%' OR lower(ll.loan_status) LIKE '%default%' AS bad
+  FROM ll JOIN rl ON ll.loan_id = rl.loan_id WHERE ll.loan_status IS NOT NULL),
+steps AS (
+  SELECT a.loan_term_years, a.age, count(*) AS at_risk, count(*) FILTER (b.bad AND b.age = a.age) AS defaults
+  FROM (SELECT DISTINCT loan_term_years, age FROM aged WHERE bad AND age >= 0) a
+  JOIN aged b ON a.loan_term_years IS NOT DISTINCT FROM b.loan_term_years AND b.age >= a.age
+  GROUP BY a.loan_term_years, a.age)
+SELECT loan_term_years, age, at_risk, defaults,
+  product(1 - defaults / at_risk) OVER (PARTITION BY loan_term_years ORDER BY age) AS surviving_share
+FROM steps"""
+
+REPAYMENT_FORECAST_SQL = f"""WITH RECURSIVE ll AS ({LOANS_LATEST_SQL}),
+rl AS ({REPAYMENTS_LATEST_SQL}),
+paying AS (
+  SELECT 0 AS k, CAST(funded_amnt - coalesce(total_principle_received, 0) AS DOUBLE) AS balance,
+    CAST(interest_rate AS DOUBLE) / 1200 AS rate, CAST(monthly_installment AS DOUBLE) AS installment, ll.loan_id
+  FROM ll LEFT JOIN rl ON ll.loan_id = rl.loan_id
+  WHERE regexp_matches(lower(loan_status), 'current|in grace period|late [(]16-30 days[)]|late [(]31-120 days[)]')
+    AND CAST(monthly_installment AS DOUBLE)
+      > CAST(funded_amnt - coalesce(total_principle_received, 0) AS DOUBLE) * (CAST(interest_rate AS DOUBLE) / 1200)
+  UNION ALL
+  SELECT k + 1, balance + balance * rate - least(installment, balance + balance * rate), rate, installment, loan_id
+  FROM paying WHERE balance > 0.005)
+SELECT CAST(DATE '2019-07-01' + to_months(k) AS DATE) AS month, count(*) AS loans, sum(balance * rate) AS interest,
+  sum(least(installment, balance + balance * rate) - balance * rate) AS principal,
+  sum(least(installment, balance + balance * rate)) AS payment
+FROM paying WHERE balance > 0.005 GROUP BY k"""

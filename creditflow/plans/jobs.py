@@ -18,7 +18,9 @@ from creditflow.plans import analytics as A
 from creditflow.plans import audits as Q
 from creditflow.plans import evaluation as E
 from creditflow.plans import lending as L
+from creditflow.plans import outlook as O
 from creditflow.plans import publish as P
+from creditflow.plans import release as RL
 from creditflow.plans import risk as K
 from creditflow.session import new_run_dir
 from creditflow.sources import roundtrip as RT
@@ -358,6 +360,41 @@ def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- outlook ---------------------------------------------------------------------------------
+
+
+def default_survival_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of loans still free of default at each age, per term."""
+    return O.default_survival_by_term(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+
+
+def repayment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all open loans will pay in each coming month."""
+    return O.repayment_forecast(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+
+
+def default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each scored loan is to default, learned from finished loans."""
+    scored = O.with_outcome(cleaned(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'default-probability')}/finished_counts"
+    sinks.write_parquet(O.finished_counts(scored), path)
+    return O.default_probability(scored, spark.read.parquet(path))
+
+
+def release_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan scores of quarantined members whose duplicates only repeat each other.
+
+    Writes their single rows and the list of members that stay quarantined.
+    """
+    t = cleaned(spark, tables_dir)
+    out = new_run_dir(spark, "release-quarantine")
+    sinks.write_parquet(RL.still_quarantined(t), f"{out}/still_quarantined")
+    rows = RL.released_rows(t, spark.read.parquet(f"{out}/still_quarantined"))
+    for name, df in rows.items():
+        sinks.write_parquet(df, f"{out}/released_{name}")
+    return RL.released_scores(t, {name: spark.read.parquet(f"{out}/released_{name}") for name in rows})
+
+
 # --- audits ------------------------------------------------------------------------------------
 
 
