@@ -221,6 +221,34 @@ def grade_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def loan_score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per (loan_id, member_id) scored in either table: both scores and grades, and how the grade moved.
+
+    Of several rows for a pair the lowest score counts, and no score is lower than any.
+    """
+
+    def lowest(scores: DataFrame, side: str) -> DataFrame:
+        row = F.struct(F.col("total_loan_score").alias("score"), F.col("loan_final_grade").alias("grade"))
+        return scores.groupBy("loan_id", "member_id").agg(F.min(row).alias(side))
+
+    def grade(side: str):
+        return F.when(F.col(side).isNull(), F.lit("none")).otherwise(F.col(f"{side}.grade"))
+
+    def rank(side: str):
+        return F.coalesce(F.array_position(F.array(*[F.lit(g) for g in GRADE_ORDER]), F.col(f"{side}.grade")), F.lit(len(GRADE_ORDER) + 1))
+
+    change = (
+        F.when(F.col("before").isNull(), "new")
+        .when(F.col("after").isNull(), "gone")
+        .when(rank("before") == rank("after"), "same")
+        .when(rank("after") < rank("before"), "better")
+        .otherwise("worse")
+    )
+    return lowest(before, "before").join(lowest(after, "after"), ["loan_id", "member_id"], "full_outer").select(
+        "loan_id", "member_id", F.col("before.score").alias("score_before"), F.col("after.score").alias("score_after"),
+        grade("before").alias("grade_before"), grade("after").alias("grade_after"), change.alias("change"))
+
+
 def landed_before(scans: tuple[DataFrame, ...], cutoff: datetime) -> tuple[DataFrame, ...]:
     ts = F.timestamp_micros(F.lit(int(cutoff.timestamp() * 1_000_000)))
     return tuple(s.where(F.col("received_at") < ts) for s in scans)

@@ -932,6 +932,21 @@ SELECT CASE WHEN b.loan_id IS NULL THEN 'none' ELSE b.g END AS grade_before,
 FROM before b FULL OUTER JOIN after a ON b.loan_id = a.loan_id AND b.member_id = a.member_id
 GROUP BY ALL"""
 
+_LOWEST = """SELECT loan_id, member_id, total_loan_score AS score, loan_final_grade AS grade,
+    strpos('ABCDEF', coalesce(loan_final_grade, '-')) AS place
+  FROM ({}) QUALIFY row_number() OVER (PARTITION BY loan_id, member_id ORDER BY total_loan_score NULLS FIRST) = 1"""
+
+LOAN_SCORE_CHANGES_SQL = f"""WITH
+before AS ({_LOWEST.format(_landed_before(LOAN_SCORES_SQL, '2019-04-01 00:00:00'))}),
+after AS ({_LOWEST.format(LOAN_SCORES_SQL)})
+SELECT coalesce(a.loan_id, b.loan_id) AS loan_id, coalesce(a.member_id, b.member_id) AS member_id,
+  b.score AS score_before, a.score AS score_after,
+  CASE WHEN b.loan_id IS NULL THEN 'none' ELSE b.grade END AS grade_before,
+  CASE WHEN a.loan_id IS NULL THEN 'none' ELSE a.grade END AS grade_after,
+  CASE WHEN b.loan_id IS NULL THEN 'new' WHEN a.loan_id IS NULL THEN 'gone' WHEN a.place = b.place THEN 'same'
+    WHEN a.place > 0 AND (a.place < b.place OR b.place = 0) THEN 'better' ELSE 'worse' END AS change
+FROM before b FULL OUTER JOIN after a ON b.loan_id = a.loan_id AND b.member_id = a.member_id"""
+
 # The standard rules with a payment of exactly the installment priced 'good' (500 points).
 SCORE_WITH_RULE_SET_SQL = LOAN_SCORES_SQL.replace(
     "       WHEN last_payment_amount < monthly_installment THEN 250\n",

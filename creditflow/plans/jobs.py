@@ -463,6 +463,16 @@ def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.publish_all(spark, tables_dir, root, L.run_timestamp(), _namespace(root))
 
 
+def loan_score_changes(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
+    """How each loan's published score moved from a run over the rows landed before ``cutoff`` to one over all."""
+    published = []
+    for name, until in (("earlier", cutoff), ("later", None)):
+        root = new_run_dir(spark, f"publish-{name}")
+        P.publish_all(spark, tables_dir, root, L.run_timestamp(), _namespace(root), cutoff=until)
+        published.append(spark.read.parquet(P.Layout(root).dataset("loan_scores")))
+    return E.loan_score_changes(*published)
+
+
 def publish_resume(spark: SparkSession, tables_dir: str, stop_after: int = 9) -> DataFrame:
     """A run stopped after ``stop_after`` steps and started again with the same run timestamp."""
     root = new_run_dir(spark, "publish-resume")

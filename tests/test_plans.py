@@ -10,7 +10,8 @@ from creditflow.plans import jobs
 
 # Jobs that write while they run (publication, exports, streams) are checked elsewhere.
 WRITING = {
-    "publish_all", "publish_resume", "register_catalog_tables", "export_single_file", "export_csv_roundtrip",
+    "publish_all", "publish_resume", "loan_score_changes", "release_quarantine", "default_probability",
+    "register_catalog_tables", "export_single_file", "export_csv_roundtrip",
     "scan_quarantine", "rejected_rows", "stream_clean_repayments", "landing_counts_daily",
     "stream_quarantine_members", "stream_loan_scores",
 }
