@@ -117,7 +117,8 @@ def disguised_spans(text: str) -> list[Span]:
     """Spans that only show after rewriting; empty for a text without any disguise."""
     strange = not text.isascii() and _STRANGE.search(text)
     lower = text.lower()
-    if not (strange or "dot" in lower or _BRACKETED.search(text) or _SPELLED.search(text)):
+    spaced = (" at " in lower or " dot " in lower) and _SPOKEN.search(text)
+    if not (strange or spaced or _BRACKETED.search(text) or _SPELLED.search(text)):
         return []
     new = Rewritten(text)
     if strange:

@@ -36,6 +36,7 @@ def test_plain_spans_match_the_patterns():
 @pytest.mark.parametrize(("text", "kind", "source"), [
     ("write to jane [at] example [dot] org now", "email", "jane [at] example [dot] org"),
     ("write to jane.doe at mail dot example dot com.", "email", "jane.doe at mail dot example dot com"),
+    ("write to jane.doe at example.com today", "email", "jane.doe at example.com"),
     ("write to jаne@exаmple.com, please", "email", "jаne@exаmple.com"),
     ("write to ja​ne@example.org, please", "email", "ja​ne@example.org"),
     ("call plus four nine three zero one two three four five today", "phone", "plus four nine three zero one two three four five"),
