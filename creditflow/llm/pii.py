@@ -38,7 +38,21 @@ _DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "f
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 _STRANGE = re.compile(f"[{_INVISIBLE}Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९！-～]")
 _BRACKETED = re.compile(r"\s*[\[({<]\s*(?:(at)|(dot))\s*[\])}>]\s*", re.IGNORECASE)
-_SPOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:@| at )[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*(?:\.| dot )(?:com|org|net|edu|gov|info|io|de|fr|uk|eu)\b", re.IGNORECASE)
+_ENDINGS = "|".join("""com org net edu gov info
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz
+de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it
+je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz
+om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
+ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+# "look at example.com" and "at the dot on the map" are ordinary sentences.
+_BEFORE_SITE = "look|looks|looked|looking|available|found|seen|hosted|visit|us|it|them|is|are|was|were|and|or|online|here|more"
+_BEFORE_NOUN = "the|a|an|this|that|each|every|any|one|no|some|my|your|his|her|its|our|their"
+_LABEL = "[A-Za-z0-9-]+"
+_SPOKEN = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?:"
+    rf"[A-Za-z0-9._%+-]++(?:@| at )(?!(?:{_BEFORE_NOUN}) dot ){_LABEL}(?:\.{_LABEL})* dot (?:{_LABEL}(?:\.| dot ))*[A-Za-z]{{2,}}\b"
+    rf"|(?!(?:{_BEFORE_SITE}) at )[A-Za-z0-9._%+-]++ at {_LABEL}(?:\.{_LABEL})*\.(?:{_ENDINGS})\b(?!@))", re.IGNORECASE)
+_DOTTED = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.IGNORECASE)
 _SPELLED = re.compile(rf"(?:\bplus[ -]+|\+ ?)?\b{_WORD}(?:[ ,-]+{_WORD}){{6,}}\b", re.IGNORECASE)
 _TOKEN = re.compile(rf"\b(?:({_WORD})|(plus))\b[ ,-]*", re.IGNORECASE)
 _AT_DOT = re.compile(r" (?:(at)|(dot)) ", re.IGNORECASE)
@@ -117,7 +131,7 @@ def disguised_spans(text: str) -> list[Span]:
     """Spans that only show after rewriting; empty for a text without any disguise."""
     strange = not text.isascii() and _STRANGE.search(text)
     lower = text.lower()
-    spaced = (" at " in lower or " dot " in lower) and _SPOKEN.search(text)
+    spaced = (" at " in lower or " dot " in lower) and (_SPOKEN.search(text) or _DOTTED.search(text))
     if not (strange or spaced or _BRACKETED.search(text) or _SPELLED.search(text)):
         return []
     new = Rewritten(text)
@@ -135,6 +149,7 @@ def disguised_spans(text: str) -> list[Span]:
         return _symbol(m) if span and span[0] <= m.start() else m[0]
 
     new.replace(_AT_DOT, spoken)
+    new.replace(_DOTTED, lambda m: ".")
     spelled = [m.span() for m in _SPELLED.finditer(new.text)]
     inside, span = iter(spelled), None
     span = next(inside, None)
