@@ -12,7 +12,10 @@ documents are linked when the sets share at least 75 % of their union.
    region is one block.  A large one is cut along several of the sorted orders,
    and every block also gets the region's hubs: the nodes with most close
    neighbours, such as the original of thousands of edited copies.
-4. Connected components of the confirmed links are the groups.
+4. Texts of a large region that are still in different groups are compared by an
+   exact rule.  Two linked sets share a shingle among the rarest quarter (plus one)
+   of each, whatever the order of rarity, as long as both use the same.
+5. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ ORDERS, DEPTH = 12, 6
 BLOCK = 192
 HUBS = 16
 CUTS = 4
+RARITY_SAMPLE = 256
 ROWS_PER_SORTED_PART = 100_000
 _NEIGHBOURS = 4
 _CODES = lower_ascii(BYTE_CODES)
@@ -150,6 +154,100 @@ def _linked(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": roots})
 
 
+def _common_shingles(table: pa.Table) -> pa.Table:
+    """The shingles that several sampled texts of a region hold, the least common first."""
+    values, count = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]), return_counts=True)
+    values, count = values[count > 1], count[count > 1]
+    return pa.table({"region": table.column("region")[:1], "common": binaries([values[np.argsort(count, kind="stable")]])})
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each of the rarest shingles of a text, enough of them that linked texts of a region have one in common."""
+    for batch in batches:
+        keys, regions = [], batch.column("region").to_numpy().view(np.uint64)
+        for region, x, common in zip(regions, batch.column("shingles"), batch.column("common")):
+            own, common = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(common.as_py() or b"", np.uint64)
+            rank = np.zeros(len(own), np.int64)
+            _, at, place = np.intersect1d(own, common, assume_unique=True, return_indices=True)
+            rank[at] = place + 1
+            first = np.argsort(rank, kind="stable")[: len(own) * (100 - PERCENT) // 100 + 1]
+            keys.append(mixed(own[first] ^ mixed(np.array([region]))))
+        if keys:
+            sizes = [len(x) for x in keys]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), sizes))], ["key", "node"])
+
+
+def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose full sets are alike enough."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("shingles"), batch.column("others")):
+            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the ``group`` that the links give each, in regions that have more than one."""
+    groups = components(links).select("node", F.col("component").alias("group"))
+    nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    several = nodes.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return stored(nodes.join(several.select("region"), "region", "left_semi"), "near-duplicates")
+
+
+def _missing_links(members: DataFrame, links: DataFrame, sets_of) -> DataFrame:
+    """``links`` and all others between texts of one large region that are not yet in one group.
+
+    First each text meets one hub that shares rare shingles with it, which joins the
+    copies of one original.  Then all pairs that share a rare shingle and are still
+    in different groups are compared.  Shingles that very many texts hold would give
+    the same pairs again and again, so their texts are compared once, in blocks of
+    bounded size: those outside the region's main group with all.
+    """
+    nodes = members.where("large").select("node", F.col("component").alias("region"), "votes")
+    open_ = _grouped(nodes, links)
+    if open_.isEmpty():
+        return links
+    sets = stored(sets_of(open_.select("node")).join(open_.select("node", "region"), "node"), "near-duplicates")
+    sampled = Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
+    sample = open_.select("region", "node", F.row_number().over(sampled).alias("rank")).where(F.col("rank") <= RARITY_SAMPLE).select("node")
+    common = sets.join(sample, "node", "left_semi").groupBy("region").applyInArrow(_common_shingles, "region long, common binary")
+    keys = stored(sets.join(common, "region", "left").mapInArrow(_rare_shingles, "key long, node long"), "near-duplicates")
+    sets = sets.select("node", "shingles")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        others = sets.select(F.col("node").alias("b"), F.col("shingles").alias("others"))
+        return pairs.join(sets.withColumnRenamed("node", "a"), "a").join(others, "b").select("a", "b", "shingles", "others").mapInArrow(_linked_pairs, "a long, b long")
+
+    def shared(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        holders = keys.join(nodes, "node")
+        found = holders.groupBy("key").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("holders"), F.max(F.struct("votes", "node", "group")).alias("hub"))
+        return holders, found.where("low < high").select("key", "holders", "hub")
+
+    holders, mixed_keys = shared(open_)
+    hubs = holders.join(mixed_keys, "key").where("group <> hub.group").groupBy("node", "hub.node").count().toDF("a", "b", "count")
+    hubs = hubs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = links.union(stored(compared(hubs), "near-duplicates"))
+
+    open_ = _grouped(nodes, links)
+    holders, mixed_keys = shared(open_)
+    holders = stored(holders.join(mixed_keys.select("key", "holders"), "key").select("key", "node", "region", "group", "holders"), "near-duplicates")
+    few = holders.where(F.col("holders") <= BLOCK).select("key", "node", "group")
+    pairs = few.toDF("key", "a", "group_a").join(few.toDF("key", "b", "group_b"), "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
+    links = links.union(stored(compared(pairs), "near-duplicates"))
+
+    many = holders.where(F.col("holders") > BLOCK).select("node", "region", "group").distinct()
+    sizes = many.groupBy("region", "group").count().groupBy("region").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
+    many = many.join(sizes, "region").withColumn("rows", F.expr(f"(all - most) div {BLOCK} + 1")).withColumn("columns", F.expr(f"all div {BLOCK} + 1")).where("all > most")
+    spread = F.xxhash64("node")
+    outside = many.where("group <> main").select("region", "node", F.pmod(spread, "rows").alias("i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j"))
+    everyone = many.select("region", "node", F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(spread, "columns").alias("j"))
+    blocks_ = outside.union(everyone).distinct().join(sets, "node").groupBy("region", "i", "j")
+    return links.union(blocks_.applyInArrow(_linked, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, set_key, n_shingles, component_id, kept)`` for each row of ``docs``.
 
@@ -182,9 +280,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     placed = placed.select("block", "node").union(cut.join(hubs, "component").select("block", "node")).distinct()
 
     wanted = nodes.join(members.select(F.col("node").alias("set_key")), "set_key", "left_semi").select("doc_id", F.col("set_key").alias("node"))
-    texts = ids.join(wanted, ids["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "node")
-    sets = with_sets(texts, "text", sets=True).where("set_key = node").select("node", "shingles").dropDuplicates(["node"])
-    links = placed.join(sets, "node").groupBy("block").applyInArrow(_linked, "a long, b long")
+
+    def sets_of(some: DataFrame) -> DataFrame:
+        texts = ids.join(some, ids["doc_id"].eqNullSafe(some["doc_id"])).select("text", "node")
+        return with_sets(texts, "text", sets=True).where("set_key = node").select("node", "shingles").dropDuplicates(["node"])
+
+    links = stored(placed.join(sets_of(wanted), "node").groupBy("block").applyInArrow(_linked, "a long, b long"), "near-duplicates")
+    links = _missing_links(members, links, lambda some: sets_of(wanted.join(some, "node", "left_semi")))
 
     groups = components(links).select(F.col("node").alias("set_key"), "component")
     grouped = nodes.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -60,6 +60,26 @@ def test_groups_match_all_pairs(spark):
     assert found == expected(rows)
 
 
+def test_small_groups_on_one_template(spark):
+    """Made-up pages: they share 70 words of 100, far below a link, and come in pairs of near copies or as many edited copies."""
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(70)]
+    rows = []
+    for group in range(1560):
+        page = template + [f"g{group}w{k}" for k in range(30)]
+        for copy in range(2 if group < 1500 else 40):
+            words = list(page)
+            for k in rng.sample(range(0, 100, 6), 2) if copy else []:
+                words[k] = f"g{group}c{copy}k{k}"
+            rows.append((len(rows), " ".join(words), group))
+    first = {}
+    for i, _, group in rows:
+        first.setdefault(group, i)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, page long")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: first[group] for i, _, group in rows}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = "a b c d e f g h"
     rows = [(1, text, 5), (1, text, 5), (2, text, 6), (3, None, 7), (None, "x y", 8), (4, "", 9)]
