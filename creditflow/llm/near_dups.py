@@ -154,6 +154,21 @@ def _linked(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": roots})
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """``(block, node)``: the blocks of bounded size in which the texts of each region are compared.
+
+    A text without a similar neighbour in an order has no place there; such texts
+    are spread evenly over blocks of their own, where they still meet the hubs.
+    """
+    spread = F.xxhash64("component", F.pmod(F.xxhash64("node"), F.expr(f"texts div {BLOCK} + 1")))
+    cuts = F.array_distinct(F.array(*[F.when(F.col(f"place{k}").isNull(), spread).otherwise(F.xxhash64("component", f"place{k}", F.lit(k))) for k in range(CUTS)]))
+    placed = members.select("component", "node", "large", F.explode(F.when(F.col("large"), cuts).otherwise(F.array("component"))).alias("block"))
+    best = Window.partitionBy("component").orderBy(F.desc("votes"), "node")
+    hubs = members.where("large").select("component", "node", F.row_number().over(best).alias("rank")).where(F.col("rank") <= HUBS)
+    cut = placed.where("large").select("component", "block").distinct()
+    return placed.select("block", "node").union(cut.join(hubs, "component").select("block", "node")).distinct()
+
+
 def _common_shingles(table: pa.Table) -> pa.Table:
     """The shingles that several sampled texts of a region hold, the least common first."""
     values, count = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]), return_counts=True)
@@ -270,14 +285,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = [F.min(F.when(F.col("forest_order") == k, F.col("place"))).alias(f"place{k}") for k in range(CUTS)]
     members = near.groupBy(F.col("a").alias("node")).agg(F.sum("votes").alias("votes"), *places).join(regions, "node")
     members = stored(members, "near-duplicates")
-    large = members.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"))
+    large = members.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"), F.col("count").alias("texts"))
     members = members.join(large, "component", "left")
-    cuts = F.array_compact(F.array(*[F.xxhash64("component", f"place{k}", F.lit(k)) for k in range(CUTS)]))
-    placed = members.select("component", "node", F.explode(F.when(F.col("large"), cuts).otherwise(F.array("component"))).alias("block"))
-    best = Window.partitionBy("component").orderBy(F.desc("votes"), "node")
-    hubs = members.where("large").select("component", "node", F.row_number().over(best).alias("rank")).where(F.col("rank") <= HUBS)
-    cut = placed.join(large, "component").select("component", "block").distinct()
-    placed = placed.select("block", "node").union(cut.join(hubs, "component").select("block", "node")).distinct()
+    placed = _placed(members)
 
     wanted = nodes.join(members.select(F.col("node").alias("set_key")), "set_key", "left_semi").select("doc_id", F.col("set_key").alias("node"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from creditflow.llm.near_dups import near_duplicates, without_near_duplicates
+from creditflow.llm.near_dups import BLOCK, CUTS, HUBS, _placed, near_duplicates, without_near_duplicates
 
 
 def made_up_texts():
@@ -80,6 +80,13 @@ def test_small_groups_on_one_template(spark):
     assert found == {i: first[group] for i, _, group in rows}
 
 
+def test_texts_without_a_place_are_spread_over_blocks(spark):
+    places = [f"cast(null as long) as place{k}" for k in range(CUTS)]
+    members = spark.range(20 * BLOCK).selectExpr("id as node", "0L as component", "1L as votes", "true as large", f"{20 * BLOCK}L as texts", *places)
+    sizes = [r["count"] for r in _placed(members).groupBy("block").count().collect()]
+    assert sum(sizes) >= 20 * BLOCK and max(sizes) <= 2 * BLOCK + HUBS
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = "a b c d e f g h"
     rows = [(1, text, 5), (1, text, 5), (2, text, 6), (3, None, 7), (None, "x y", 8), (4, "", 9)]
