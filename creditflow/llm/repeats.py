@@ -8,9 +8,9 @@ other are parsed into the same phrases wherever they agree.
 * The dictionary of distinct phrases keeps the smallest document id of each.  Any
   later document with the same phrase loses all its windows at once.
 * Only triggers with several phrases, such as those at the ends of a repeated
-  passage, need their windows looked at.  These suffixes of dictionary phrases are
-  put in corpus order to the depth of one window, where equal ones are
-  neighbours and the smallest id comes first.
+  passage, need their windows looked at.  The windows are sorted by their hash, so
+  that equal ones are neighbours and the smallest id comes first.  No suffix array
+  is built.
 """
 
 from __future__ import annotations
