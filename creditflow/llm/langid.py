@@ -23,7 +23,6 @@ from creditflow.llm.textblocks import apart, blocks, kind_of, row_of
 
 PROFILE = 300
 TRAINING_ROWS = 2_000
-LANGUAGES = 500
 UNKNOWN = "und"
 _BITS = np.uint64(21)
 _letters: np.ndarray | None = None
@@ -64,16 +63,14 @@ def _top(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """The n-gram profile of each language in ``labelled``; rows without text or language are ignored.
 
-    The most frequent ``LANGUAGES`` languages are learned, each from the first
-    ``TRAINING_ROWS`` rows in the order of a hash of the text.
+    Each language is learned from the first ``TRAINING_ROWS`` of its distinct texts
+    in the order of a hash, so copies of one text count once.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
-    if not sizes:
-        return {}
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 2 * TRAINING_ROWS / n))])
     place = F.xxhash64("text")
-    sample = rows.where(F.pmod(place, F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    sizes = rows.select("lang", place.alias("place")).distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    chosen = F.pmod(place, F.lit(1_000_000)) * F.col("texts") < 1_000_000 * 2 * TRAINING_ROWS
+    sample = rows.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").distinct()
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1)), "text")
     sample = sample.select("lang", "text", F.row_number().over(first).alias("place")).where(F.col("place") <= TRAINING_ROWS)
 
@@ -90,7 +87,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
     counts = sample.repartition(16, F.xxhash64("text")).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE).collect()
-    profiles: dict[str, list] = {language: [] for language in sorted(sizes)}
+    profiles: dict[str, list] = {language: [] for language in sorted({r["lang"] for r in top})}
     for row in sorted(top, key=lambda r: r["place"]):
         profiles[row["lang"]].append(row["gram"])
     return {language: np.array(grams, np.uint64) for language, grams in profiles.items() if grams}

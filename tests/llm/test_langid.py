@@ -24,3 +24,9 @@ def test_odd_texts(spark):
     assert {r.lang_pred for r in predict_language(docs, {}).collect()} == {UNKNOWN}
     assert learn_profiles(docs.limit(0)) == {} and predict_language(docs.limit(0), profiles).count() == 0
     assert in_known_language(docs).columns == docs.columns
+
+
+def test_languages_with_many_copies_of_one_text_are_learned(spark):
+    copies = spark.range(120_000).selectExpr("element_at(array('en', 'de', 'fr'), cast(id % 3 + 1 as int)) as lang")
+    docs = copies.selectExpr("lang", "concat('text in ', lang) as text")
+    assert sorted(learn_profiles(docs)) == ["de", "en", "fr"]
