@@ -12,6 +12,9 @@ Every operator takes a DataFrame and column names and returns a DataFrame:
 * ``html_text``     main text of web pages, by a conditional random field
 * ``decontaminate`` benchmark passages in documents, by FM-indexes
 * ``pii``           personal data, disguised spellings included
+* ``simhash``       near-duplicate groups from 64-bit fingerprints, by multi-index hashing
+* ``phrases``       phrases whose words belong together, counted with double-array tries
+* ``conversations`` cheapest repairs of the turn structure of conversations
 
 ``jobs`` holds the ready-made jobs over a folder of tables.
 """

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import decontaminate, html_text, langid, near_dups, pii, quality, repeated_words, repeats, token_counts
+from creditflow.llm import (
+    decontaminate, html_text, langid, near_dups, phrases, pii, quality, repeated_words, repeats, simhash, token_counts,
+)
 from creditflow.llm.pieces import PieceModel, decode, encode
 
 
@@ -83,3 +85,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality figures of each document and whether it is good enough to keep."""
     columns = ["row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return quality.judge(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(*columns)
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal digits and its group of similar fingerprints."""
+    found = simhash.fingerprint_groups(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))

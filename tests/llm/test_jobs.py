@@ -11,7 +11,7 @@ from creditflow.llm import jobs
 
 JOBS = [
     jobs.near_duplicate_groups, jobs.document_languages, jobs.benchmark_passages, jobs.personal_data, jobs.word_piece_counts,
-    jobs.piece_encoding, jobs.repeated_strings, jobs.repeated_passages, jobs.quality_verdicts,
+    jobs.piece_encoding, jobs.repeated_strings, jobs.repeated_passages, jobs.quality_verdicts, jobs.fingerprint_groups,
 ]
 
 
