@@ -840,6 +840,7 @@ UNION ALL SELECT 'loan_scores', (SELECT count(*) FROM loan_scores)"""
 
 PUBLISH_ALL_SQL = _with(SCORE_CTES, _PUBLISHED_COUNTS)
 PUBLISH_RESUME_SQL = PUBLISH_ALL_SQL
+INCREMENTAL_PUBLISH_SQL = PUBLISH_ALL_SQL
 
 REGISTER_CATALOG_TABLES_SQL = _with(
     SCORE_CTES,

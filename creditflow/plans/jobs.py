@@ -17,6 +17,7 @@ from creditflow.operators.scorecard import STANDARD_RULES, add_component
 from creditflow.plans import analytics as A
 from creditflow.plans import audits as Q
 from creditflow.plans import evaluation as E
+from creditflow.plans import incremental as I
 from creditflow.plans import lending as L
 from creditflow.plans import outlook as O
 from creditflow.plans import publish as P
@@ -28,6 +29,7 @@ from creditflow.sources import sinks
 from creditflow.sources.feeds import read_raw, read_text_csv, scan, scan_feed, typed_column
 from creditflow.sources.schemas import FEEDS
 from creditflow.streaming import jobs as SJ
+from creditflow.streaming import merge as M
 from creditflow.streaming import sources as S
 
 
@@ -228,32 +230,50 @@ def grade_migration_between_cutoffs(spark: SparkSession, tables_dir: str, cutoff
 # --- current tables and history --------------------------------------------------------------
 
 
+def _merged_latest(spark: SparkSession, tables_dir: str, feed: str, key: str, order: list, extra: dict) -> DataFrame:
+    """The raw feed merged into a table with one current row for each key."""
+    root = new_run_dir(spark, f"current-{feed}")
+    raw = read_raw(spark, tables_dir, feed).withColumns(extra)
+    table = M.MergeTable(spark, root, raw.schema, key)
+    M.merge_latest(table, root, raw, order)
+    return table.read([v for v, _ in M.finished(spark, root)])
+
+
 def members_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_raw(spark, tables_dir, "members")
-    return scan(D.latest_by_key(raw, "member_id", ["received_at"]), "members")
+    """The current row of each member, kept by merging deliveries."""
+    return scan(_merged_latest(spark, tables_dir, "members", "member_id", ["received_at"], {}), "members")
 
 
 def loans_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_raw(spark, tables_dir, "loans")
-    return scan(D.latest_by_key(raw, "loan_id", ["received_at"]), "loans")
+    """The current row of each loan, kept by merging deliveries."""
+    return scan(_merged_latest(spark, tables_dir, "loans", "loan_id", ["received_at"], {}), "loans")
 
 
-def latest_repayments(raw: DataFrame) -> DataFrame:
-    """Newest cumulative snapshot per loan: greatest payment month, then landing, then total."""
-    with_month = raw.withColumn("snapshot_month", month_start("last_payment_date"))
-    latest = D.latest_by_key(
-        with_month, "loan_id", ["snapshot_month", "received_at", parse_money("total_payment_received")]
-    )
-    return latest.select(*[typed_column(n, k) for n, k in FEEDS["repayments"]], "snapshot_month")
+def repayments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest repayment snapshot of each loan, kept by merging deliveries."""
+    rows = _merged_latest(spark, tables_dir, "repayments", "loan_id", _snapshot_order(), {"snapshot_month": month_start("last_payment_date")})
+    return rows.select(*[typed_column(n, k) for n, k in FEEDS["repayments"]], "snapshot_month")
 
 
-def repayments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_repayments(read_raw(spark, tables_dir, "repayments"))
+def _snapshot_order() -> list:
+    """Newest cumulative snapshot: greatest payment month, then landing, then total."""
+    return ["snapshot_month", "received_at", parse_money("total_payment_received")]
 
 
-def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned member history; versions change when a typed value changes."""
-    raw = read_raw(spark, tables_dir, "members")
+def current_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``loans_latest`` holds, computed from the feed where another job needs it."""
+    return scan(D.latest_by_key(read_raw(spark, tables_dir, "loans"), "loan_id", ["received_at"]), "loans")
+
+
+def current_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``repayments_latest`` holds, computed from the feed where another job needs it."""
+    with_month = read_raw(spark, tables_dir, "repayments").withColumn("snapshot_month", month_start("last_payment_date"))
+    latest = D.latest_by_key(with_month, "loan_id", _snapshot_order())
+    return latest.select(*[typed_column(n, k) for n, k in FEEDS["repayments"]], "snapshot_month")
+
+
+def member_versions(raw: DataFrame) -> DataFrame:
+    """Versioned history of raw member rows; versions change when a typed value changes."""
     names = [n for n, _ in FEEDS["members"]]
     value_cols = [n for n in names if n not in ("member_id", "received_at")]
     typed = raw.select(*names, *[typed_column(n, k).alias(f"_t_{n}") for n, k in FEEDS["members"] if n in value_cols])
@@ -267,6 +287,16 @@ def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versioned history of each member, kept by merging deliveries."""
+    root = new_run_dir(spark, "member-history")
+    raw = read_raw(spark, tables_dir, "members")
+    rows = M.MergeTable(spark, f"{root}/delivered", raw.schema, "member_id")
+    history = M.MergeTable(spark, f"{root}/history", member_versions(raw).schema, "member_id")
+    M.merge_history(rows, history, root, raw, member_versions)
+    return history.read([v for v, _ in M.finished(spark, root)])
+
+
 def loan_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How loan statuses move between consecutive deliveries of the same loan (from, to, changes)."""
     raw = read_raw(spark, tables_dir, "loans")
@@ -310,7 +340,7 @@ def running_funded_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vintage_repayment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.vintage_repayment(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+    return A.vintage_repayment(current_loans(spark, tables_dir), current_repayments(spark, tables_dir))
 
 
 def interest_rate_by_sub_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +386,7 @@ def members_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = cleaned(spark, tables_dir)
     return A.member_profile(
-        t, loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir), L.loan_scores(t)
+        t, current_loans(spark, tables_dir), current_repayments(spark, tables_dir), L.loan_scores(t)
     )
 
 
@@ -365,12 +395,12 @@ def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_survival_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of loans still free of default at each age, per term."""
-    return O.default_survival_by_term(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+    return O.default_survival_by_term(current_loans(spark, tables_dir), current_repayments(spark, tables_dir))
 
 
 def repayment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What all open loans will pay in each coming month."""
-    return O.repayment_forecast(loans_latest(spark, tables_dir), repayments_latest(spark, tables_dir))
+    return O.repayment_forecast(current_loans(spark, tables_dir), current_repayments(spark, tables_dir))
 
 
 def default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,6 +493,13 @@ def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.publish_all(spark, tables_dir, root, L.run_timestamp(), _namespace(root))
 
 
+def incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all landing days to a publication that follows them; (dataset, rows) after the last one."""
+    publication = I.Publication(spark, new_run_dir(spark, "incremental"))
+    publication.apply_landed(tables_dir, L.run_timestamp())
+    return publication.counts()
+
+
 def loan_score_changes(spark: SparkSession, tables_dir: str, cutoff=E.DEFAULT_CUTOFF) -> DataFrame:
     """How each loan's published score moved from a run over the rows landed before ``cutoff`` to one over all."""
     published = []

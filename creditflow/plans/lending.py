@@ -106,16 +106,20 @@ def members_with_income(members_scan: DataFrame) -> DataFrame:
     )
 
 
-def clean_members(members_scan: DataFrame, run_ts: datetime) -> DataFrame:
-    """Rename, require income, parse and impute employment length, mark overlong states, stamp."""
+def clean_members_rows(members_scan: DataFrame, run_ts: datetime) -> DataFrame:
+    """The per-row part of member cleaning (everything but imputing the employment length)."""
     return (
         members_with_income(members_scan)
-        .transform(C.impute_floor_mean, "emp_length")
         .transform(C.replace_overlong, "address_state", 2, "NA")
         .transform(C.stamp_ingest, run_ts)
     )
 
 
+def clean_members(members_scan: DataFrame, run_ts: datetime) -> DataFrame:
+    """Rename, require income, parse and impute employment length, mark overlong states, stamp."""
+    return clean_members_rows(members_scan, run_ts).transform(C.impute_floor_mean, "emp_length")
+
+
 def floor_mean_emp_length(members_scan: DataFrame) -> DataFrame:
     """One row: the employment length used to impute missing values (NULL when there is none)."""
     return query(
@@ -163,21 +167,21 @@ def clean_repayments(repayments_scan: DataFrame, run_ts: datetime) -> DataFrame:
     return clean_repayments_rows(repayments_scan).transform(C.stamp_ingest, run_ts)
 
 
-def delinquencies(credit_scan: DataFrame) -> DataFrame:
-    """Credit-history rows showing a delinquency, counters truncated to int (expressed in Spark SQL)."""
+def delinquencies(credit_scan: DataFrame, *extra: str) -> DataFrame:
+    """Credit-history rows showing a delinquency, counters truncated to int (expressed in Spark SQL), plus ``extra`` columns."""
     return query(
         credit_scan.sparkSession,
-        """SELECT member_id, try_cast(delinq_2yrs AS INT) AS delinq_2yrs, delinq_amnt,
+        f"""SELECT {", ".join(["member_id", *extra])}, try_cast(delinq_2yrs AS INT) AS delinq_2yrs, delinq_amnt,
                   try_cast(mths_since_last_delinq AS INT) AS mths_since_last_delinq
-           FROM {history}
+           FROM {{history}}
            WHERE try_cast(delinq_2yrs AS INT) > 0 OR mths_since_last_delinq > 0""",
         history=credit_scan,
     )
 
 
-def public_records(credit_scan: DataFrame, fill: int | None = None) -> DataFrame:
-    """Every credit-history row projected to its four counters, truncated (optionally NULL-filled)."""
-    return credit_scan.select("member_id", *COUNTERS).transform(C.truncate_counters, COUNTERS, fill)
+def public_records(credit_scan: DataFrame, fill: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every credit-history row projected to its four counters, truncated (optionally NULL-filled), plus ``extra`` columns."""
+    return credit_scan.select("member_id", *extra, *COUNTERS).transform(C.truncate_counters, COUNTERS, fill)
 
 
 def public_records_as_written(delinq: DataFrame) -> DataFrame:

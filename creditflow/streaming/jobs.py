@@ -5,8 +5,8 @@ processes everything landed so far in micro-batches and stops; the same call
 with a processing-time trigger runs continuously.  Progress lives in the
 checkpoint folder, so a restarted query resumes after its last committed batch.
 
-Quarantine and scores are kept by ``foreachBatch`` merges into versioned state
-(see ``creditflow.streaming.state``): every batch only touches the members it
+Quarantine and scores are kept by ``foreachBatch`` merges (see
+``creditflow.streaming.merge``): every batch computes and writes only the members it
 brings rows for, because a member's quarantine status and scores depend on
 that member's rows alone.
 """
@@ -17,12 +17,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from creditflow.functions.parsing import utc_day
+from creditflow.operators.scorecard import SCORE_COLUMNS
 from creditflow.plans import lending as L
 from creditflow.sources.feeds import scan
 from creditflow.sources.schemas import raw_schema
 from creditflow.streaming import state
+from creditflow.streaming.merge import MergeTable, finish, finished
 from creditflow.streaming.sources import feed_stream, tagged_union, untag
 
 FEED_ORDER = ("members", "loans", "repayments", "credit_history")
@@ -83,7 +86,12 @@ def landing_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # --- quarantine ---------------------------------------------------------------------------------
 
-KEY_STATE = "dataset string, member_id string, n long, t1 timestamp, t2 timestamp"
+KEY_STATE = StructType().add("dataset", "string").add("member_id", "string").add("n", "long").add("t1", "timestamp").add("t2", "timestamp")
+
+
+def _merged(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of a member-keyed merge table after all finished batches, or those before a batch."""
+    return MergeTable(spark, root, schema, "member_id").read([v for v, _ in finished(spark, root, before)])
 
 
 def member_keyed_rows(members_raw: DataFrame, credit_raw: DataFrame) -> DataFrame:
@@ -157,31 +165,28 @@ def quarantine_stream(spark: SparkSession, members_source: str, credit_source: s
         session = batch.sparkSession
         rows = member_keyed_rows(untag(batch, "members"), untag(batch, "credit_history"))
         keys = ["dataset", "member_id"]
-        prev = state.previous(session, state_root, batch_id, KEY_STATE)
-        new = merge_two_earliest(prev, two_earliest(rows, keys, "received_at"), keys)
-        state.write_version(new, state_root, batch_id)
-        before = quarantine_from_state(prev).select("member_id")
-        now = quarantine_from_state(state.previous(session, state_root, batch_id + 1, KEY_STATE))
+        counts = MergeTable(session, state_root, KEY_STATE, "member_id")
+        new = two_earliest(rows, keys, "received_at")
+        known = _merged(session, state_root, KEY_STATE, batch_id).join(new.select("member_id").distinct(), "member_id", "left_semi")
+        counts.write(batch_id, merge_two_earliest(known, new, keys), new)
+        now, before = quarantine_from_state(counts.read([batch_id])), quarantine_from_state(known).select("member_id")
         state.write_version(now.join(before, "member_id", "left_anti"), flagged_root, batch_id)
+        finish(session, state_root, batch_id)
 
     writer = tagged.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, continuous_interval)
 
 
 def quarantine_current(spark: SparkSession, state_root: str) -> DataFrame:
-    return quarantine_from_state(state.current(spark, state_root, KEY_STATE))
+    return quarantine_from_state(_merged(spark, state_root, KEY_STATE))
 
 
 # --- scores -------------------------------------------------------------------------------------
 
-SCORE_OUTPUT = (
-    "loan_id", "member_id", "payment_history_pts", "defaulter_history_pts", "financial_health_pts",
-    "total_loan_score", "loan_final_grade",
-)
-SCORES_SCHEMA = (
-    "loan_id string, member_id string, payment_history_pts double, defaulter_history_pts double, "
-    "financial_health_pts double, total_loan_score double, loan_final_grade string"
-)
+SCORES_SCHEMA = StructType().add("loan_id", "string").add("member_id", "string")
+for _points in SCORE_COLUMNS:
+    SCORES_SCHEMA.add(_points, "double")
+SCORES_SCHEMA.add("loan_final_grade", "string")
 
 
 def _landed(spark: SparkSession, root: str, feed: str, upto: int) -> DataFrame:
@@ -202,8 +207,8 @@ def scores_stream(spark: SparkSession, sources: dict[str, str], landed_root: str
     Each batch appends its raw rows to ``landed_root`` (one version folder per
     batch and feed), finds the members it touches (directly, or through a
     repayment's landed loan), rescores only those members from their landed
-    rows, and merges the result into the previous scores: their old rows are
-    replaced, so members newly quarantined lose their scores.
+    rows, and merges the result into the scores table: their old rows no longer
+    count, so members newly quarantined lose their scores.
     """
     tagged = tagged_union({f: feed_stream(spark, sources[f], f) for f in FEED_ORDER})
 
@@ -230,14 +235,12 @@ def scores_stream(spark: SparkSession, sources: dict[str, str], landed_root: str
             scan(members, "members"), scan(loans, "loans"), scan(repayments, "repayments"),
             scan(credit, "credit_history"),
         )
-        rescored = L.loan_scores(cleaned)
-        prev = state.previous(session, scores_root, batch_id, SCORES_SCHEMA)
-        kept = prev.join(touched, "member_id", "left_anti")
-        state.write_version(kept.unionByName(rescored).select(*SCORE_OUTPUT), scores_root, batch_id)
+        MergeTable(session, scores_root, SCORES_SCHEMA, "member_id").write(batch_id, L.loan_scores(cleaned), touched)
+        finish(session, scores_root, batch_id)
 
     writer = tagged.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, continuous_interval)
 
 
 def scores_current(spark: SparkSession, scores_root: str) -> DataFrame:
-    return state.current(spark, scores_root, SCORES_SCHEMA).select(*SCORE_OUTPUT)
+    return _merged(spark, scores_root, SCORES_SCHEMA)
