@@ -38,15 +38,31 @@ def register_parquet_table(spark: SparkSession, namespace: str, table: str, path
 
 
 def save_managed_table(df: DataFrame, namespace: str, table: str) -> None:
-    """Fill the managed table ``namespace.table`` with ``df``, replacing earlier rows.
+    """Fill the managed table ``namespace.table`` with ``df``, replacing earlier rows and columns.
 
-    The table is created empty first, so a write that was killed can be repeated.
+    The rows are written to a new folder first and the table is pointed to it then, so
+    readers see the old rows or the new ones, and a write that was killed can be
+    repeated.  Columns go by name: ``df`` may have them in another order, or have
+    others.  Only if some are gone or have another type is the table created again.
     """
     name = qualified(namespace, table)
     spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
+    home = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
+    folder = f"{home}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    kinds = {f.name.lower(): f.dataType for f in df.schema}
+    old = spark.table(name).schema if spark.catalog.tableExists(name) else None
+    if old is None or any(kinds.get(f.name.lower()) != f.dataType for f in old):
+        if old is not None:
+            # Dropping a managed table deletes its folder; the one it was created with never held rows.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{home}'")
+            spark.sql(f"DROP TABLE {name}")
         df.limit(0).write.format("parquet").saveAsTable(name)
-    df.write.insertInto(name, overwrite=True)
+    elif added := [f for f in df.schema if f.name.lower() not in {o.name.lower() for o in old}]:
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
 
 
 def table_rows(spark: SparkSession, namespace: str, table: str) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from creditflow.sources import catalog, sinks
 from creditflow.sources.feeds import read_csv_feed, read_text_csv
 
@@ -57,3 +59,29 @@ def test_null_keys_survive_the_publication_reports(spark):
     sinks.write_csv(df, folder, single_file=True)
     back = sinks.read_back(spark, folder, "csv", "dataset string, member_id string, rows long")
     assert sorted((r[1] or "<null>") for r in back.collect()) == ["<null>", "a"]
+
+
+def test_managed_table_follows_its_query(spark):
+    """Columns come in another order, are added, change type and go away; readers of the old rows are not disturbed."""
+    catalog.ensure_namespace(spark, "managed_test")
+    saved = lambda text: catalog.save_managed_table(spark.sql(text), "managed_test", "t")
+    rows = lambda: [r.asDict() for r in spark.table("managed_test.t").collect()]
+    saved("select 1 as a, 2 as b")
+    before = spark.table("managed_test.t")
+    saved("select 4 as b, 3 as a")
+    assert rows() == [{"a": 3, "b": 4}] and before.inputFiles() and before.collect() == [(1, 2)]
+    saved("select 5 as a, 'x' as c, 6 as b")
+    assert rows() == [{"a": 5, "b": 6, "c": "x"}]
+    saved("select 'y' as a, 7 as b")
+    assert rows() == [{"a": "y", "b": 7}]
+    assert spark.catalog.getTable("managed_test.t").tableType == "MANAGED"
+
+
+def test_managed_table_keeps_its_rows_if_a_write_fails(spark):
+    catalog.ensure_namespace(spark, "managed_test")
+    catalog.save_managed_table(spark.range(3), "managed_test", "kept")
+    with pytest.raises(Exception, match="made up"):
+        catalog.save_managed_table(spark.range(5).selectExpr("if(id < 9, raise_error('made up failure'), id) as id").selectExpr("cast(id as long) as id"), "managed_test", "kept")
+    assert spark.table("managed_test.kept").count() == 3
+    catalog.save_managed_table(spark.range(5), "managed_test", "kept")
+    assert spark.table("managed_test.kept").count() == 5
