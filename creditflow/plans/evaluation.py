@@ -76,7 +76,7 @@ def score_custom_card(t: L.Cleaned, card: Scorecard) -> DataFrame:
 def level_signatures(t: L.Cleaned, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Scored rows counted per combination of factor levels (and sub-grade factor)."""
     pairs = L.loans_with_repayments(t.loans, t.repayments)
-    rows = L.join_members(t, pairs, L.member_dimension(t))
+    rows = L.join_members(t, pairs, L.member_dimension(t), with_repayments=True)
     sig = {f"lvl_{n}": r.level() for n, r in rules.factors.items()}
     extra = {f"mul_{n}": r.factor() for n, r in rules.factors.items() if isinstance(r, SubGradeRule)}
     return rows.select(*[v.alias(k) for k, v in {**sig, **extra}.items()]).groupBy(*sig, *extra).agg(

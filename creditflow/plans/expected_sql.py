@@ -347,6 +347,8 @@ SELECT member_id, CAST(ph AS DOUBLE) AS payment_history_pts, CAST(dh AS DOUBLE)
 FROM scored""",
 )
 
+AS_WRITTEN_SCORE_COUNTS_SQL = f"SELECT *, count(*) AS rows FROM ({LOAN_SCORES_AS_WRITTEN_SQL}) GROUP BY ALL"
+
 MEMBER_LOANS_WIDE_SQL = _with(
     CLEAN_CTES,
     """SELECT l.loan_id, m.member_id, m.emp_title, m.emp_length, m.home_ownership, m.annual_income, m.address_state,

@@ -141,6 +141,11 @@ def loan_scores_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.loan_scores_as_written(cleaned(spark, tables_dir, L.AS_WRITTEN))
 
 
+def as_written_score_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``loan_scores_as_written`` counted per member and score, at any size of a member."""
+    return L.as_written_score_counts(cleaned(spark, tables_dir, L.AS_WRITTEN))
+
+
 def loan_scores_with_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.loan_scores(cleaned(spark, tables_dir), include_clean_history=True)
 

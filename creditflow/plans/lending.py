@@ -28,6 +28,7 @@ from creditflow.operators.scorecard import (
     STANDARD_CARD,
     STANDARD_RULES,
     Scorecard,
+    add_component,
     add_factor_points,
     as_double,
     score,
@@ -395,21 +396,24 @@ def member_dimension(t: Cleaned, include_clean_history: bool = False, rules: Rul
     return history.join(members, "member_id")
 
 
-def join_members(t: Cleaned, loan_rows: DataFrame, members: DataFrame) -> DataFrame:
+def join_members(t: Cleaned, loan_rows: DataFrame, members: DataFrame, with_repayments: bool = False) -> DataFrame:
     """Loan-grain rows inner-joined to a member-grain table, hot members spread by salting.
 
+    Hot members are found from the loans, weighed by their repayment rows if ``loan_rows`` has those.
+
     ``members`` holds at most one row per member (the trusted tables do), so
     the rows of members holding a large share of all loans are spread over
     many tasks by repeating those few members' rows once per salt.
     """
-    return salted_join(loan_rows, members, "member_id", hot_members(t.loans, t.repayments))
+    hot = hot_members(t.loans, t.repayments) if with_repayments else hot_keys(t.loans, "member_id")
+    return salted_join(loan_rows, members, "member_id", hot)
 
 
 def scored_rows(t: Cleaned, rules: RuleSet = STANDARD_RULES, card: Scorecard = STANDARD_CARD,
                 include_clean_history: bool = False) -> DataFrame:
     """Every scorable loan-repayment pair of a trusted member with all factors, components and grade."""
     pairs = loans_with_repayments(t.loans, t.repayments, rules)
-    rows = join_members(t, pairs, member_dimension(t, include_clean_history, rules))
+    rows = join_members(t, pairs, member_dimension(t, include_clean_history, rules), with_repayments=True)
     return score(rows, rules, card)
 
 
@@ -450,6 +454,30 @@ def loan_scores_as_written(t: Cleaned, card: Scorecard = STANDARD_CARD) -> DataF
     return as_double(out.select("member_id", *SCORE_COLUMNS, "loan_final_grade"), SCORE_COLUMNS)
 
 
+def as_written_score_counts(t: Cleaned, card: Scorecard = STANDARD_CARD) -> DataFrame:
+    """How many rows of each score the legacy wiring gives a member, without making those rows.
+
+    A member's payment points and the points of the loans joined again combine freely, so
+    both are counted on their own and the counts multiplied.  Points have few
+    levels, so a member has few distinct scores however many loans there are.
+    """
+    payment, history, health = STANDARD_RULES.components
+    pairs = add_component(score_payment_only(loans_with_repayments(t.loans, t.repayments), STANDARD_RULES, card), payment)
+    paid = pairs.groupBy("member_id", payment.name).agg(F.count(F.lit(1)).alias("_pairs"))
+    records = t.trusted_public_records.select("member_id", *COUNTERS[1:])
+    members = t.trusted_delinquencies.select("member_id", "delinq_2yrs").join(records, "member_id")
+    members = members.join(t.trusted_members.select(*MEMBER_INPUTS), "member_id")
+    loans = join_members(t, t.loans.select("member_id", "funded_amnt", "loan_status"), members)
+    loans = add_factor_points(loans, STANDARD_RULES, card, (*history.factors, *health.factors))
+    loans = add_component(add_component(loans, history), health)
+    owed = loans.groupBy("member_id", history.name, health.name).agg(F.count(F.lit(1)).alias("_loans"))
+    total = F.col(payment.name) + F.col(history.name) + F.col(health.name)
+    scores = paid.join(owed, "member_id").select(
+        "member_id", payment.name, history.name, health.name, total.alias("total_loan_score"), card.grade(total).alias("loan_final_grade"),
+        (F.col("_pairs") * F.col("_loans")).alias("rows"))
+    return as_double(scores, SCORE_COLUMNS)
+
+
 def score_payment_only(pairs: DataFrame, rules: RuleSet = STANDARD_RULES, card: Scorecard = STANDARD_CARD) -> DataFrame:
     """Loan-repayment pairs with their last-payment and total-payment points."""
     return add_factor_points(pairs, rules, card, ("last_payment_pts", "total_payments_pts"))

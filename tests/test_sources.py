@@ -85,3 +85,17 @@ def test_managed_table_keeps_its_rows_if_a_write_fails(spark):
     assert spark.table("managed_test.kept").count() == 3
     catalog.save_managed_table(spark.range(5), "managed_test", "kept")
     assert spark.table("managed_test.kept").count() == 5
+
+
+def test_csv_files_of_bounded_size_are_read_in_parallel(spark):
+    folder = tempfile.mkdtemp(prefix="csv-sizes-")
+    df = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line one\n\"line\" ', id) as text")
+    sinks.write_csv(df, folder, rows_per_file=100)
+    back = sinks.read_back(spark, folder, "csv", df.schema)
+    assert sinks.data_files(spark, folder, "csv") == 10 and sorted(back.collect()) == df.collect()
+    old = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))
+        assert len({r[0] for r in sinks.read_back(spark, folder, "csv", df.schema).selectExpr("spark_partition_id()").collect()}) > 1
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", old)
