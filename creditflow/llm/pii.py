@@ -44,14 +44,17 @@ de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl
 je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz
 om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
 ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
-# "look at example.com" and "at the dot on the map" are ordinary sentences.
-_BEFORE_SITE = "look|looks|looked|looking|available|found|seen|hosted|visit|us|it|them|is|are|was|were|and|or|online|here|more"
+# "look at example dot com" and "at the dot on the map" are ordinary sentences.
+_BEFORE_SITE = "me|look|looks|looked|looking|available|found|seen|hosted|visit|us|it|them|him|her|you|is|are|was|were|and|or|online|here|more|up|shop|work|works|read"
+# With a real dot, "word at host.tld" is an address only after one of these, or if the word looks like a mailbox.
+_CUES = "write to|write|mail to|mail|email|e-mail|reply to|send to|contact|reach|address|escribe a|correo|schreib an|mail an|kontakt|écris à|écrire à|adresse"
+_MAILBOX = r"[A-Za-z][A-Za-z0-9%+-]*[._0-9][A-Za-z0-9._%+-]*(?<!\.)"
 _BEFORE_NOUN = "the|a|an|this|that|each|every|any|one|no|some|my|your|his|her|its|our|their"
 _LABEL = "[A-Za-z0-9-]+"
 _SPOKEN = re.compile(
     r"(?<![A-Za-z0-9._%+-])(?:"
-    rf"[A-Za-z0-9._%+-]++(?:@| at )(?!(?:{_BEFORE_NOUN}) dot ){_LABEL}(?:\.{_LABEL})* dot (?:{_LABEL}(?:\.| dot ))*[A-Za-z]{{2,}}\b"
-    rf"|(?!(?:{_BEFORE_SITE}) at )[A-Za-z0-9._%+-]++ at {_LABEL}(?:\.{_LABEL})*\.(?:{_ENDINGS})\b(?!@))", re.IGNORECASE)
+    rf"(?!(?:{_BEFORE_SITE}) at )[A-Za-z0-9._%+-]++(?:@| at )(?!(?:{_BEFORE_NOUN}) dot ){_LABEL}(?:\.{_LABEL})* dot (?:{_LABEL}(?:\.| dot ))*[A-Za-z]{{2,}}\b"
+    rf"|(?:(?:{_CUES}):? (?!(?:{_BEFORE_SITE}) at )[A-Za-z0-9._%+-]++|{_MAILBOX}) at {_LABEL}(?:\.{_LABEL})*\.(?:{_ENDINGS})\b(?!@))", re.IGNORECASE)
 _DOTTED = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.IGNORECASE)
 _SPELLED = re.compile(rf"(?:\bplus[ -]+|\+ ?)?\b{_WORD}(?:[ ,-]+{_WORD}){{6,}}\b", re.IGNORECASE)
 _TOKEN = re.compile(rf"\b(?:({_WORD})|(plus))\b[ ,-]*", re.IGNORECASE)

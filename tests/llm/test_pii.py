@@ -38,6 +38,7 @@ def test_plain_spans_match_the_patterns():
     ("write to jane.doe at mail dot example dot com.", "email", "jane.doe at mail dot example dot com"),
     ("write to jane.doe at example.com today", "email", "jane.doe at example.com"),
     ("write to jane at firma.ch today", "email", "jane at firma.ch"),
+    ("it is jane_d at firma.ch today", "email", "jane_d at firma.ch"),
     ("escribe a juan at correo dot es, gracias", "email", "juan at correo dot es"),
     ("write to jane at startup dot ai", "email", "jane at startup dot ai"),
     ("write to jane@lab dot museum", "email", "jane@lab dot museum"),
@@ -53,7 +54,9 @@ def test_disguised_spans_map_back(text, kind, source):
     assert [(k, text[a:b]) for k, a, b in spans if (k, a, b) not in plain and k == kind] == [(kind, source)]
 
 
-@pytest.mark.parametrize("text", ["", "look at the dot on the map", "one two three", "Привет, мир: около дома", "meet at noon. A dot.", "look at example.com, version 3 dot 5", "x" * 50_000, "1 " * 20_000])
+@pytest.mark.parametrize("text", ["", "look at the dot on the map", "one two three", "Привет, мир: около дома", "meet at noon. A dot.", "look at example.com, version 3 dot 5",
+    "Sign up at example.com", "Shop at amazon.com", "He works at booking.com", "We arrived at home.It was late", "The top 5 at example.com", "Contact us at example.com",
+    "Sales, e.g. at example.com", "Visit us at example dot com", "x" * 50_000, "1 " * 20_000])
 def test_clean_texts_stay(text):
     assert all_spans(text) == ([], [])
 
