@@ -34,14 +34,13 @@ SCALE = 2_000_000
 _PIECE_ENDS = byte_set([*b".,;:!?", *range(0x0A, 0x0E)])
 _LETTERS = ~(_PIECE_ENDS | byte_set(b" \t"))
 _CODES = lower_ascii(BYTE_CODES)
-_WAITING = 3_000_000
-_BLOCK = "lang string, n long, tokens binary, words array<string>, keys array<binary>, counts array<long>"
+_WAITING = 500_000
+_BLOCK = "lang string, n long, tokens binary, words array<string>, hashes array<long>, counts array<long>"
 
 
 def _keys(hashes: np.ndarray) -> pa.Array:
-    """Rows of word hashes as binary values."""
-    width = 8 * (hashes.shape[1] if hashes.ndim == 2 else 1)
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(hashes), [None, pa.py_buffer(np.ascontiguousarray(hashes))]).cast(pa.binary())
+    """Rows of word hashes as binary values, each hash with its highest byte first."""
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * hashes.shape[1]), len(hashes), [None, pa.py_buffer(hashes.astype(">u8"))]).cast(pa.binary())
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +62,10 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found, at, count = np.unique(hashes[mine], return_index=True, return_counts=True)
                 spelled = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[mine[at]].tolist(), ends[mine[at]].tolist())]
                 whole = pa.array([0, len(found)], pa.int32())
-                lists = [pa.ListArray.from_arrays(whole, x) for x in (pa.array(spelled, pa.string()), _keys(found), pa.array(count, pa.int64()))]
+                lists = [pa.ListArray.from_arrays(whole, x) for x in (pa.array(spelled, pa.string()), pa.array(found.view(np.int64)), pa.array(count, pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name]), pa.array([len(mine)]), pa.array([tokens.tobytes()], pa.binary()), *lists],
-                    ["lang", "n", "tokens", "words", "keys", "counts"])
+                    ["lang", "n", "tokens", "words", "hashes", "counts"])
 
 
 class Trie:
@@ -168,7 +167,7 @@ def _longer(text_blocks: DataFrame, shorter: DataFrame, length: int, min_count:
     for part in range(parts):
         mine = shorter.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).select("lang", "phrase").toArrow()
         languages = np.array(mine.column("lang").to_pylist(), object)
-        hashes = np.frombuffer(b"".join(mine.column("phrase").to_pylist()), np.uint64).reshape(-1, length - 1)
+        hashes = np.frombuffer(b"".join(mine.column("phrase").to_pylist()), ">u8").astype(np.uint64).reshape(-1, length - 1)
         tries = {name: Trie(hashes[languages == name]) for name in set(languages)}
         counted = text_blocks.select("lang", "tokens").mapInArrow(
             _counted(shorter.sparkSession.sparkContext.broadcast(tries), length, parts == 1), "lang string, phrase binary, f long")
@@ -216,9 +215,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     """
     rows = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(f"`{text}`").alias("text"))
     text_blocks = stored(rows.mapInArrow(_tokenised, _BLOCK), "phrase-blocks")
-    spelled = text_blocks.select("lang", F.explode(F.arrays_zip("words", "keys", "counts")).alias("w"))
-    spelled = spelled.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"), F.first("w.keys").alias("phrase"))
-    spelled = stored(spelled.where(F.col("f") >= min_count), "phrases")
+    spelled = text_blocks.select("lang", F.explode(F.arrays_zip("words", "hashes", "counts")).alias("w"))
+    spelled = spelled.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"), F.first("w.hashes").alias("hash"))
+    spelled = stored(spelled.where(F.col("f") >= min_count).withColumn("phrase", F.unhex(F.lpad(F.hex("hash"), 16, "0"))), "phrases")
     levels = [spelled.select("lang", "phrase", "f")]
     for length in range(2, LONGEST + 1):
         levels.append(_longer(text_blocks, levels[-1], length, min_count, trie_phrases))
