@@ -35,6 +35,7 @@ _PIECE_ENDS = byte_set([*b".,;:!?", *range(0x0A, 0x0E)])
 _LETTERS = ~(_PIECE_ENDS | byte_set(b" \t"))
 _CODES = lower_ascii(BYTE_CODES)
 _WAITING = 500_000
+_BLOCK_BYTES = 500_000
 _BLOCK = "lang string, n long, tokens binary, words array<string>, hashes array<long>, counts array<long>"
 
 
@@ -46,11 +47,11 @@ def _keys(hashes: np.ndarray) -> pa.Array:
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each language of a block: its words as hashes, and how often each word occurs."""
     for batch in batches:
-        for part, data, offsets in blocks(batch, "text"):
+        for part, data, offsets in blocks(batch, "text", _BLOCK_BYTES):
             starts, ends, first = words(data, offsets, _LETTERS)
             hashes = Hashes(data, _CODES).of(starts, ends)
             hashes[hashes == 0] = 1
-            piece = np.cumsum(_PIECE_ENDS[data])[starts] if len(starts) else starts
+            piece = np.cumsum(_PIECE_ENDS[data], dtype=np.int32)[starts] if len(starts) else starts
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
             languages, language = np.unique(np.array(part.column("lang").to_pylist(), object), return_inverse=True)
             for k, name in enumerate(languages):
