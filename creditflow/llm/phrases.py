@@ -36,6 +36,8 @@ _LETTERS = ~(_PIECE_ENDS | byte_set(b" \t"))
 _CODES = lower_ascii(BYTE_CODES)
 _WAITING = 500_000
 _BLOCK_BYTES = 500_000
+_RADIX = 256
+_LARGE_FAMILY = 16
 _BLOCK = "lang string, n long, tokens binary, words array<string>, hashes array<long>, counts array<long>"
 
 
@@ -70,35 +72,53 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Trie:
-    """A double-array trie over rows of word hashes: from state s, word w leads to base[s] + w if that place is checked for s."""
+    """A double-array trie over rows of word hashes: from state s, code c leads to base[s] + c if that place is checked for s.
+
+    A word is its number in the trie's alphabet, spelled in digits of eight bits, so that
+    a state has few possible children and a word with thousands of followers needs no
+    more room than they do.
+    """
 
     def __init__(self, phrases: np.ndarray):
         self.alphabet, ids = np.unique(phrases, return_inverse=True)
-        ids = ids.reshape(phrases.shape)
-        self.base = np.zeros(len(self.alphabet) + 4 * phrases.size + 2, np.int64)
-        self.check = np.full(len(self.base), -1, np.int64)
+        self.shifts = [8 * k for k in reversed(range(max(1, (len(self.alphabet) - 1).bit_length() + 7 >> 3)))]
+        codes = np.stack([ids.reshape(phrases.shape) >> k & 255 for k in self.shifts], axis=2).reshape(len(phrases), -1)
+        self.base = np.zeros(_RADIX, np.int32)
+        self.check = np.full(_RADIX, -1, np.int32)
         self.check[0] = 0
         state = np.zeros(len(phrases), np.int64)
-        for level in range(phrases.shape[1]):
-            edges, which = np.unique(np.stack([state, ids[:, level]], axis=1), axis=0, return_inverse=True)
-            self._place(edges[:, 0], edges[:, 1])
-            state = (self.base[edges[:, 0]] + edges[:, 1])[which.ravel()]
+        for column in codes.T:
+            edges, which = np.unique(state * _RADIX + column, return_inverse=True)
+            parents, ids = edges // _RADIX, edges % _RADIX
+            self._place(parents, ids)
+            state = (self.base[parents] + ids)[which]
+
+    def _grow(self, more: int) -> int:
+        """Add free places; returns where they begin."""
+        size = len(self.base)
+        self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+        self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
+        return size
 
     def _place(self, parents: np.ndarray, ids: np.ndarray) -> None:
-        """Give each parent a base at which all its children find free places, the largest families first."""
+        """Give each parent a base at which all its children find free places: large families new room, others gaps."""
         random = np.random.default_rng(len(parents))
         nodes, family, size = np.unique(parents, return_inverse=True, return_counts=True)
-        for magnitude in range(int(size.max()).bit_length(), 0, -1):
-            open_ = np.flatnonzero((size >> (magnitude - 1) == 1))
-            tries = 0
+        base = np.zeros(len(nodes), np.int64)
+        large = np.flatnonzero(size >= _LARGE_FAMILY)
+        base[large] = self._grow(_RADIX * len(large)) + _RADIX * np.arange(len(large))
+        child = np.flatnonzero(base[family])
+        self.check[base[family[child]] + ids[child]] = parents[child]
+        self.base[nodes[large]] = base[large]
+        self._grow(max(0, 4 * int(size[size < _LARGE_FAMILY].sum()) - int((self.check < 0).sum())) + _RADIX)
+        for magnitude in reversed(range((_LARGE_FAMILY - 1).bit_length())):
+            open_, tries = np.flatnonzero(size >> magnitude == 1), 0
             while len(open_):
                 tries += 1
                 if tries % 8 == 0:
-                    more = len(self.base)
-                    self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-                    self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
-                base = np.zeros(len(nodes), np.int64)
-                base[open_] = random.integers(1, len(self.base) - len(self.alphabet) + 1, len(open_))
+                    self._grow(len(self.base))
+                base[:] = 0
+                base[open_] = random.integers(1, len(self.base) - _RADIX + 1, len(open_))
                 child = np.flatnonzero(base[family])
                 place = base[family[child]] + ids[child]
                 once = np.zeros(len(place), bool)
@@ -119,9 +139,12 @@ class Trie:
         at = np.flatnonzero(known[:count])
         state = np.zeros(len(at), np.int64)
         for level in range(length):
-            following = self.base[state] + ids[at + level]
-            alive = known[at + level] & (self.check[following] == state)
-            at, state = at[alive], following[alive]
+            alive = known[at + level]
+            at, state = at[alive], state[alive]
+            for shift in self.shifts:
+                following = self.base[state] + (ids[at + level] >> shift & 255)
+                alive = self.check[following] == state
+                at, state = at[alive], following[alive]
         found = np.zeros(count, bool)
         found[at] = True
         return found

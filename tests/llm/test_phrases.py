@@ -65,6 +65,14 @@ def test_trie_accepts_its_phrases_only():
     assert Trie(phrases).accepted(tokens, 3).tolist() == [tuple(t) in wanted for t in np.lib.stride_tricks.sliding_window_view(tokens, 3).tolist()]
 
 
+def test_words_with_many_followers_need_little_room():
+    """Forty words are each followed by two thousand others out of fifty thousand."""
+    rng = np.random.default_rng(5)
+    pairs = np.stack([np.repeat(np.arange(1, 41), 2000), rng.integers(1, 50_000, 80_000)], axis=1).astype(np.uint64)
+    trie = Trie(pairs)
+    assert trie.accepted(pairs.ravel(), 2)[::2].all() and len(trie.base) < 40 * len(pairs)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 4_611_686_018_427_387_904, 4_611_686_018_427_387_907, 4_611_686_018_427_387_905
     row = spark.range(1).selectExpr(f"{a}L as a", f"{l}L as l", f"{r}L as r").select(score_of("a", "l", "r")).first()
