@@ -53,13 +53,16 @@ def lower_ascii(codes: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int) -> np.ndarray:
-    """The first n powers of the hash base and of its inverse."""
+    """The first n powers of the hash base and of its inverse; those for texts longer than a block are not kept."""
     global _powers
-    if _powers.shape[1] < n:
-        steps = np.ones((2, max(n, BLOCK_BYTES + 1)), np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers[:, :n]
+    if _powers.shape[1] >= n:
+        return _powers[:, :n]
+    table = np.ones((2, n if n > BLOCK_BYTES + 1 else min(2 * n, BLOCK_BYTES + 1)), np.uint64)
+    table[0, 1:], table[1, 1:] = _BASE, _INVERSE
+    np.cumprod(table, axis=1, out=table)
+    if n <= BLOCK_BYTES + 1:
+        _powers = table
+    return table[:, :n]
 
 
 class Hashes:
