@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from creditflow.plans import jobs
+from creditflow.sources.feeds import read_raw
 
 # Jobs that write while they run (publication, exports, streams) are checked elsewhere.
 WRITING = {
@@ -50,8 +51,10 @@ def test_building_a_job_runs_no_spark_job(spark, small_dir):
     sc = spark.sparkContext
     sc.setJobGroup("plan-only", "building plans must not run jobs")
     try:
-        for name in ("loan_scores", "member_loans_wide", "quarantine_members", "member_history", "score_auc"):
+        for name in ("loan_scores", "member_loans_wide", "quarantine_members", "current_loans", "current_repayments", "score_auc"):
             getattr(jobs, name)(spark, small_dir)
+        # The job itself merges its deliveries into a stored table; what it computes is planned lazily.
+        jobs.member_versions(read_raw(spark, small_dir, "members"))
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup("plan-only")) == []
