@@ -28,11 +28,32 @@ from pyspark.sql import functions as F
 from creditflow.llm.textblocks import apart, kind_of, row_of
 
 BLANK = "▁"
-_KNOWN_WORDS = 150_000
+_KNOWN_BYTES = 16_000_000
+_ENTRY_BYTES = 200
+_WORDS_AT_ONCE = 50_000
 _ROWS = 250
 _NEVER = np.int64(1) << 40
 
 
+def _joined_letters(texts: list[str]) -> set[str]:
+    """The largest set of letters that no piece puts next to a letter outside it, single letters aside."""
+    root: dict[str, str] = {}
+
+    def find(c: str) -> str:
+        while root.setdefault(c, c) != c:
+            c = root[c]
+        return c
+
+    for text in texts:
+        for a, b in zip(text, text[1:]):
+            if a != BLANK:
+                root[find(a)] = find(b)
+    groups: dict[str, set[str]] = {}
+    for c in root:
+        groups.setdefault(find(c), set()).add(c)
+    return max(groups.values(), key=len, default=set())
+
+
 def _merged(text: str, rank: dict[str, int]) -> list[tuple[int, str, str, str]]:
     """Merges that turn a text into pieces, as (rank, whole, left, right), in order."""
     parts, steps = list(text), []
@@ -99,7 +120,8 @@ class PieceModel:
             "pairs": keys,
             "pair_rank": np.array([pairs[k] for k in keys.tolist()], np.int64),
             "blanks": {len(t): i for i, t in enumerate(self.texts) if self.normal[i] and t.strip(BLANK) == ""},
-            "letters": "".join(sorted({t for t in texts if len(t) == 1 and t != BLANK})),
+            "letters": {t for t in texts if len(t) == 1 and t != BLANK},
+            "joined": _joined_letters(texts),
         }
 
 
@@ -119,13 +141,17 @@ def _suffix_words(data: np.ndarray, left: np.ndarray, levels: int) -> np.ndarray
 
 
 class Encoder:
-    """Encodes words and keeps what it has seen, up to a bounded number of words."""
+    """Encodes words and keeps those seen lately, in a bounded number of bytes.
+
+    No piece crosses a border between the joined letters and the others, so texts
+    are cut there too: words repeat more often without the signs around them.
+    """
 
     def __init__(self, model: PieceModel):
         t = self.tables = model.tables
         self.bytes_at = model.bytes_at
-        letters = re.escape(t["letters"])
-        self.words = re.compile(f"{BLANK}*{BLANK}[{letters}]+|{BLANK}+|[{letters}]+|.", re.DOTALL)
+        kinds = [f"[{re.escape(''.join(sorted(x)))}]+" for x in (t["letters"] & t["joined"], t["letters"] - t["joined"]) if x]
+        self.words = re.compile("|".join([*(f"{BLANK}*{k}" for k in kinds), f"{BLANK}+", "."]), re.DOTALL)
         self.lengths = np.array([len(x) for x in t["texts"]])
         self.levels = -(-(int(self.lengths.max()) + 1) // 8)
         data = np.frombuffer(b"".join(t["texts"]), np.uint8)
@@ -136,6 +162,8 @@ class Encoder:
         self.high = self.low.copy()
         self.high[last // 8, np.arange(len(last))] += np.uint64(1) << (np.uint64(8) * (7 - last % 8).astype(np.uint64))
         self.seen: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.seen_bytes = 0
 
     def _blanks(self, count: int) -> list[int]:
         """The ids of a run of blanks: the longest pieces first."""
@@ -219,31 +247,41 @@ class Encoder:
         ends = 4 * np.cumsum(np.bincount(number, minlength=len(words)))
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def encode(self, texts: list[str | None]) -> list[bytes | None]:
-        """32-bit ids of each text."""
-        split = [self.words.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        if len(self.seen) > _KNOWN_WORDS:
-            self.seen.clear()
-        seen = self.seen
-        new = list({w for words in split for w in words if w not in seen})
-        plain = [w for w in new if w[-1] in self.tables["letters"]]
-        short = sorted({w.lstrip(BLANK) if w[0] != BLANK else BLANK + w.lstrip(BLANK) for w in plain})
-        ids = dict(zip(short, self._encode(short))) if short else {}
+    def _learn(self, new: list[str]) -> None:
+        """Add the ids of new words to those seen."""
+        seen, letters = self.seen, self.tables["letters"]
+        plain = [w for w in new if w[-1] in letters and w[:2] != 2 * BLANK]
+        for k in range(0, len(plain), _WORDS_AT_ONCE):
+            some = plain[k : k + _WORDS_AT_ONCE]
+            seen.update(zip(some, self._encode(some)))
+        rare = [w for w in new if w[-1] not in letters or w[:2] == 2 * BLANK]
+        tails = list({BLANK + w.lstrip(BLANK) for w in rare if w[-1] in letters})
+        ids = dict(zip(tails, self._encode(tails))) if tails else {}
         blank = np.array(self._blanks(1), np.int32).tobytes()
-        for w in new:
+        for w in rare:
             rest = w.lstrip(BLANK)
             blanks = len(w) - len(rest)
             if not rest:
                 seen[w] = np.array(self._blanks(blanks), np.int32).tobytes()
-            elif w[-1] not in self.tables["letters"]:
+            elif w[-1] not in letters:
                 seen[w] = np.array([self.bytes_at + b for b in w.encode("utf-8", "replace")], np.int32).tobytes()
-            elif blanks < 2:
-                seen[w] = ids[w]
             else:
                 tail = ids[BLANK + rest]
                 alone = tail.startswith(blank)
                 seen[w] = np.array(self._blanks(blanks - 1 + alone), np.int32).tobytes() + tail[4 * alone :]
-        return [None if t is None else b"".join([seen[w] for w in words]) for t, words in zip(texts, split)]
+        self.seen_bytes += sum(_ENTRY_BYTES + 5 * len(w) for w in new)
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """32-bit ids of each text."""
+        split = [self.words.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        if self.seen_bytes > _KNOWN_BYTES:
+            self.before, self.seen, self.seen_bytes = self.seen, {}, 0
+        new = set().union(*split) - self.seen.keys()
+        again = new & self.before.keys()
+        self.seen.update((w, self.before[w]) for w in again)
+        self.seen_bytes += sum(_ENTRY_BYTES + 5 * len(w) for w in again)
+        self._learn(list(new - again))
+        return [None if t is None else b"".join(map(self.seen.__getitem__, words)) for t, words in zip(texts, split)]
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
