@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditflow.llm.textblocks import stored
 
 EDGES = "a long, b long"
+SALTS = 16
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,22 +42,26 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: for each node of the edges (a, b), the smallest node connected to it.
 
-    Edges are contracted within each task, then large-star and small-star steps
-    alternate until every node hangs on its smallest one.  Each step is an
-    aggregation and a join on the node; nothing is gathered per component.
+    Edges are contracted within each task.  Then, as long as some node has a smaller
+    neighbour and another one besides, large-star and small-star steps hang nodes on
+    smaller ones.  Only such open nodes are looked up, and the edges of one node
+    are spread over several tasks, so the centre of a large group is no hot key.
     Null nodes are ignored; without edges the result is empty.
     """
     edges = edges.where("a is not null and b is not null and a <> b").select("a", "b")
-    edges, before = stored(edges.mapInArrow(_contracted, EDGES), "components"), None
+    edges = stored(edges.mapInArrow(_contracted, EDGES), "components")
     while True:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        edges = stored(small.where("a <> b").distinct(), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = both.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        open_ = stored(ends.where("low < a and low < high"), "components")
+        if open_.isEmpty():
             break
-        before = now
+        middle = open_.where("high > a").select(F.col("a").alias("b"), "low", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        salted = edges.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS)).cast("int"))
+        large = salted.join(middle, ["b", "salt"], "left").select("a", F.coalesce("low", "b").alias("b"))
+        several = large.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high")
+        other = F.col("b") > F.col("low")
+        small = large.join(several, "a", "left").select(F.when(other, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(other, F.col("low")).otherwise(F.col("b")).alias("b"))
+        edges = stored(small.distinct().mapInArrow(_contracted, EDGES), "components")
+    edges = edges.distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -14,7 +14,9 @@ documents are linked when the sets share at least 75 % of their union.
    neighbours, such as the original of thousands of edited copies.
 4. Texts of a large region that are still in different groups are compared by an
    exact rule.  Two linked sets share a shingle among the rarest quarter (plus one)
-   of each, whatever the order of rarity, as long as both use the same.
+   of the longer and the rarest seventh (plus one) of the shorter, whatever the
+   order of rarity, as long as both use the same.  So pages meet over a common
+   template only if it nearly links them by itself.
 5. Connected components of the confirmed links are the groups.
 """
 
@@ -29,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.components import components, smallest_reachable
+from creditflow.llm.components import EDGES, components, smallest_reachable
 from creditflow.llm.textblocks import BYTE_CODES, Hashes, apart, binaries, blocks, grams, lower_ascii, mixed, row_of, stored, words
 
 SHINGLE = 5
@@ -94,12 +96,13 @@ def with_sets(docs: DataFrame, text: str, signatures: bool = False, sets: bool =
 
 
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each node and order: the leading values as sort key."""
+    """A row for each node and order: the leading values as sort key, and one byte of every value to compare neighbours by."""
     for batch in batches:
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(-1, ORDERS, DEPTH)
+        short = binaries(list(values.reshape(len(values), -1).astype(np.uint8)))
         for order in range(ORDERS):
             keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * DEPTH), len(values), [None, pa.py_buffer(values[:, order].tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), order, np.int32)), keys.cast(pa.binary()), batch.column("set_key"), batch.column("signature")], ["forest_order", "prefix", "node", "signature"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), order, np.int32)), keys.cast(pa.binary()), batch.column("set_key"), short], ["forest_order", "prefix", "node", "signature"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +110,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tail, block = None, TaskContext.get().partitionId() << 40
     for batch in batches:
         order, nodes = batch.column("forest_order").to_numpy(), batch.column("node").to_numpy()
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(-1, ORDERS * DEPTH)
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, ORDERS * DEPTH)
         if tail:
             order, nodes, values = (np.concatenate(x) for x in zip(tail, (order, nodes, values)))
         tail = order[-_NEIGHBOURS:], nodes[-_NEIGHBOURS:], values[-_NEIGHBOURS:]
@@ -177,19 +180,19 @@ def _common_shingles(table: pa.Table) -> pa.Table:
 
 
 def _rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each of the rarest shingles of a text, enough of them that linked texts of a region have one in common."""
+    """For each text the keys of its rarest shingles: ``rarest`` to be found by longer texts, and ``rare`` to find shorter ones."""
     for batch in batches:
-        keys, regions = [], batch.column("region").to_numpy().view(np.uint64)
+        rarest, rare, regions = [], [], batch.column("region").to_numpy().view(np.uint64)
         for region, x, common in zip(regions, batch.column("shingles"), batch.column("common")):
             own, common = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(common.as_py() or b"", np.uint64)
             rank = np.zeros(len(own), np.int64)
             _, at, place = np.intersect1d(own, common, assume_unique=True, return_indices=True)
             rank[at] = place + 1
-            first = np.argsort(rank, kind="stable")[: len(own) * (100 - PERCENT) // 100 + 1]
-            keys.append(mixed(own[first] ^ mixed(np.array([region]))))
-        if keys:
-            sizes = [len(x) for x in keys]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), sizes))], ["key", "node"])
+            keys = mixed(own[np.argsort(rank, kind="stable")] ^ mixed(np.array([region]))).view(np.int64)
+            found = len(own) * (100 - PERCENT) // (100 + PERCENT) + 1
+            rarest.append(keys[:found])
+            rare.append(keys[found : len(own) * (100 - PERCENT) // 100 + 1])
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("size"), pa.array(rarest, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], ["node", "size", "rarest", "rare"])
 
 
 def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,10 +218,10 @@ def _missing_links(members: DataFrame, links: DataFrame, sets_of) -> DataFrame:
     """``links`` and all others between texts of one large region that are not yet in one group.
 
     First each text meets one hub that shares rare shingles with it, which joins the
-    copies of one original.  Then all pairs that share a rare shingle and are still
-    in different groups are compared.  Shingles that very many texts hold would give
-    the same pairs again and again, so their texts are compared once, in blocks of
-    bounded size: those outside the region's main group with all.
+    copies of one original.  Then all pairs that the exact rule leaves and that are still
+    in different groups are compared.  Shingles that very many texts hold among
+    their rarest would give the same pairs again and again, so their texts are compared
+    once, in blocks of bounded size: those outside the region's main group with all.
     """
     nodes = members.where("large").select("node", F.col("component").alias("region"), "votes")
     open_ = _grouped(nodes, links)
@@ -228,39 +231,49 @@ def _missing_links(members: DataFrame, links: DataFrame, sets_of) -> DataFrame:
     sampled = Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
     sample = open_.select("region", "node", F.row_number().over(sampled).alias("rank")).where(F.col("rank") <= RARITY_SAMPLE).select("node")
     common = sets.join(sample, "node", "left_semi").groupBy("region").applyInArrow(_common_shingles, "region long, common binary")
-    keys = stored(sets.join(common, "region", "left").mapInArrow(_rare_shingles, "key long, node long"), "near-duplicates")
+    sized = sets.withColumn("size", F.expr("octet_length(shingles) div 8")).join(stored(common, "near-duplicates"), "region", "left")
+    keys = stored(sized.mapInArrow(_rare_shingles, "node long, size long, rarest array<long>, rare array<long>"), "near-duplicates")
     sets = sets.select("node", "shingles")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        others = sets.select(F.col("node").alias("b"), F.col("shingles").alias("others"))
-        return pairs.join(sets.withColumnRenamed("node", "a"), "a").join(others, "b").select("a", "b", "shingles", "others").mapInArrow(_linked_pairs, "a long, b long")
-
-    def shared(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        holders = keys.join(nodes, "node")
+        first = sets.withColumnRenamed("node", "a").join(pairs, "a")
+        second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("others")).join(pairs, "b")
+        return stored(first.join(second, ["a", "b"]).select("a", "b", "shingles", "others").mapInArrow(_linked_pairs, EDGES), "near-duplicates")
+
+    def shared(nodes: DataFrame) -> DataFrame:
+        """The holders of each key that one text can find another one by, in a different group."""
+        all_ = keys.join(nodes, "node")
+        held = ["node", "region", "group", "votes", "size"]
+        holders = all_.select(*held, F.lit(True).alias("short"), F.explode("rarest").alias("key")).union(all_.select(*held, F.lit(False), F.explode("rare")))
         found = holders.groupBy("key").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("holders"), F.max(F.struct("votes", "node", "group")).alias("hub"))
-        return holders, found.where("low < high").select("key", "holders", "hub")
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count_if("short").alias("shorts"), F.max(F.struct("votes", "node", "group")).alias("hub"))
+        return stored(holders.join(found.where("low < high and shorts > 0").select("key", "shorts", "hub"), "key"), "near-duplicates")
 
-    holders, mixed_keys = shared(open_)
-    hubs = holders.join(mixed_keys, "key").where("group <> hub.group").groupBy("node", "hub.node").count().toDF("a", "b", "count")
-    hubs = hubs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = links.union(stored(compared(hubs), "near-duplicates"))
+    hubs = shared(open_).where("group <> hub.group").groupBy("node", "hub.node").count().toDF("a", "b", "count")
+    hubs = stored(hubs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")), "near-duplicates")
+    if hubs.isEmpty():
+        return links
+    links = links.union(compared(hubs))
 
-    open_ = _grouped(nodes, links)
-    holders, mixed_keys = shared(open_)
-    holders = stored(holders.join(mixed_keys.select("key", "holders"), "key").select("key", "node", "region", "group", "holders"), "near-duplicates")
-    few = holders.where(F.col("holders") <= BLOCK).select("key", "node", "group")
-    pairs = few.toDF("key", "a", "group_a").join(few.toDF("key", "b", "group_b"), "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
-    links = links.union(stored(compared(pairs), "near-duplicates"))
+    holders = shared(_grouped(nodes, links))
+    few = holders.where(F.col("shorts") <= BLOCK)
+    longer = few.select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a"))
+    shorter = few.where("short").select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
+    alike = f"group_a <> group_b and (size_a > size_b or size_a = size_b and a > b) and 100 * size_b >= {PERCENT} * size_a"
+    pairs = stored(longer.join(shorter, "key").where(alike).select("a", "b").distinct(), "near-duplicates")
+    links = links.union(compared(pairs))
 
-    many = holders.where(F.col("holders") > BLOCK).select("node", "region", "group").distinct()
+    many = holders.where(F.col("shorts") > BLOCK).select("node", "region", "group").distinct()
     sizes = many.groupBy("region", "group").count().groupBy("region").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
-    many = many.join(sizes, "region").withColumn("rows", F.expr(f"(all - most) div {BLOCK} + 1")).withColumn("columns", F.expr(f"all div {BLOCK} + 1")).where("all > most")
+    many = stored(many.join(sizes, "region").where("all > most"), "near-duplicates")
+    if many.isEmpty():
+        return links
+    many = many.withColumn("rows", F.expr(f"(all - most) div {BLOCK} + 1")).withColumn("columns", F.expr(f"all div {BLOCK} + 1"))
     spread = F.xxhash64("node")
     outside = many.where("group <> main").select("region", "node", F.pmod(spread, "rows").alias("i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j"))
     everyone = many.select("region", "node", F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(spread, "columns").alias("j"))
     blocks_ = outside.union(everyone).distinct().join(sets, "node").groupBy("region", "i", "j")
-    return links.union(blocks_.applyInArrow(_linked, "a long, b long"))
+    return links.union(blocks_.applyInArrow(_linked, EDGES))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -289,13 +302,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = members.join(large, "component", "left")
     placed = _placed(members)
 
-    wanted = nodes.join(members.select(F.col("node").alias("set_key")), "set_key", "left_semi").select("doc_id", F.col("set_key").alias("node"))
+    wanted = stored(nodes.join(members.select(F.col("node").alias("set_key")), "set_key", "left_semi").select("doc_id", F.col("set_key").alias("node")), "near-duplicates")
 
     def sets_of(some: DataFrame) -> DataFrame:
         texts = ids.join(some, ids["doc_id"].eqNullSafe(some["doc_id"])).select("text", "node")
         return with_sets(texts, "text", sets=True).where("set_key = node").select("node", "shingles").dropDuplicates(["node"])
 
-    links = stored(placed.join(sets_of(wanted), "node").groupBy("block").applyInArrow(_linked, "a long, b long"), "near-duplicates")
+    links = stored(placed.join(sets_of(wanted), "node").groupBy("block").applyInArrow(_linked, EDGES), "near-duplicates")
     links = _missing_links(members, links, lambda some: sets_of(wanted.join(some, "node", "left_semi")))
 
     groups = components(links).select(F.col("node").alias("set_key"), "component")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from creditflow.llm.near_dups import BLOCK, CUTS, HUBS, _placed, near_duplicates, without_near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from creditflow.llm.near_dups import BLOCK, CUTS, HUBS, _placed, _rare_shingles, near_duplicates, without_near_duplicates
 
 
 def made_up_texts():
@@ -80,6 +83,33 @@ def test_small_groups_on_one_template(spark):
     assert found == {i: first[group] for i, _, group in rows}
 
 
+def rare_keys(sets, common):
+    rows = {"node": range(len(sets)), "size": [len(x) for x in sets], "region": [7] * len(sets), "shingles": [np.array(sorted(x), np.uint64).tobytes() for x in sets], "common": [np.array(common, np.uint64).tobytes()] * len(sets)}
+    found = next(_rare_shingles(iter([pa.RecordBatch.from_pydict(rows)]))).to_pylist()
+    return [(set(r["rarest"]), set(r["rarest"]) | set(r["rare"])) for r in found]
+
+
+def test_linked_sets_meet_over_a_rare_shingle():
+    rng = random.Random(3)
+    common = rng.sample(range(1000), 300)
+    linked = 0
+    for _ in range(2000):
+        longer = set(rng.sample(range(1000), rng.randint(1, 90)))
+        shorter = set(rng.sample(sorted(longer), rng.randint(3 * len(longer) // 4, len(longer)))) | set(rng.sample(range(1000), rng.randint(0, 9)))
+        shorter, longer = sorted((shorter, longer), key=len)
+        if shorter and 100 * len(shorter & longer) >= 75 * len(shorter | longer):
+            linked += 1
+            (rarest, _), (_, rare) = rare_keys([shorter, longer], common)
+            assert rarest & rare
+    assert linked > 500
+
+
+def test_pages_of_one_template_do_not_meet():
+    pages = [set(range(400)) | {1000 * k + i for i in range(100)} for k in range(1, 40)]
+    keys = rare_keys(pages, list(range(400)))
+    assert not any(keys[a][0] & keys[b][1] for a in range(39) for b in range(39) if a != b)
+
+
 def test_texts_without_a_place_are_spread_over_blocks(spark):
     places = [f"cast(null as long) as place{k}" for k in range(CUTS)]
     members = spark.range(20 * BLOCK).selectExpr("id as node", "0L as component", "1L as votes", "true as large", f"{20 * BLOCK}L as texts", *places)
