@@ -214,7 +214,7 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(nodes.join(several.select("region"), "region", "left_semi"), "near-duplicates")
 
 
-def _missing_links(members: DataFrame, links: DataFrame, sets_of) -> DataFrame:
+def _missing_links(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     """``links`` and all others between texts of one large region that are not yet in one group.
 
     First each text meets one hub that shares rare shingles with it, which joins the
@@ -227,7 +227,7 @@ def _missing_links(members: DataFrame, links: DataFrame, sets_of) -> DataFrame:
     open_ = _grouped(nodes, links)
     if open_.isEmpty():
         return links
-    sets = stored(sets_of(open_.select("node")).join(open_.select("node", "region"), "node"), "near-duplicates")
+    sets = stored(sets.join(open_.select("node", "region").hint("merge"), "node"), "near-duplicates")
     sampled = Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
     sample = open_.select("region", "node", F.row_number().over(sampled).alias("rank")).where(F.col("rank") <= RARITY_SAMPLE).select("node")
     common = sets.join(sample, "node", "left_semi").groupBy("region").applyInArrow(_common_shingles, "region long, common binary")
@@ -304,12 +304,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     wanted = stored(nodes.join(members.select(F.col("node").alias("set_key")), "set_key", "left_semi").select("doc_id", F.col("set_key").alias("node")), "near-duplicates")
 
-    def sets_of(some: DataFrame) -> DataFrame:
-        texts = ids.join(some, ids["doc_id"].eqNullSafe(some["doc_id"])).select("text", "node")
-        return with_sets(texts, "text", sets=True).where("set_key = node").select("node", "shingles").dropDuplicates(["node"])
+    # The lists of nodes grow with the documents, so they are merged with texts and sets at every size.
+    texts = ids.join(wanted.hint("merge"), ids["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "node")
+    sets = with_sets(texts, "text", sets=True).where("set_key = node").select("node", "shingles").dropDuplicates(["node"])
+    sets = stored(sets, "near-duplicates")
 
-    links = stored(placed.join(sets_of(wanted), "node").groupBy("block").applyInArrow(_linked, EDGES), "near-duplicates")
-    links = _missing_links(members, links, lambda some: sets_of(wanted.join(some, "node", "left_semi")))
+    links = stored(placed.join(sets.hint("merge"), "node").groupBy("block").applyInArrow(_linked, EDGES), "near-duplicates")
+    links = _missing_links(members, links, sets)
 
     groups = components(links).select(F.col("node").alias("set_key"), "component")
     grouped = nodes.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

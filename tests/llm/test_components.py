@@ -37,7 +37,7 @@ def shapes():
     yield "empty", []
 
 
-@pytest.mark.parametrize("name,edges", shapes(), ids=lambda x: x if isinstance(x, str) else "")
+@pytest.mark.parametrize("name,edges", list(shapes()), ids=lambda x: x if isinstance(x, str) else "")
 def test_components(spark, name, edges):
     rows = components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()
     assert len(rows) == len({r.node for r in rows})
