@@ -16,10 +16,11 @@ several tries, and the blocks are read once for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm.textblocks import BYTE_CODES, Hashes, blocks, byte_set, grams, lower_ascii, stored, words
@@ -36,6 +37,7 @@ _LETTERS = ~(_PIECE_ENDS | byte_set(b" \t"))
 _CODES = lower_ascii(BYTE_CODES)
 _WAITING = 500_000
 _BLOCK_BYTES = 500_000
+_BLOCKS_AT_ONCE = 16
 _RADIX = 256
 _LARGE_FAMILY = 16
 _BLOCK = "lang string, n long, tokens binary, words array<string>, hashes array<long>, counts array<long>"
@@ -184,6 +186,18 @@ def _counted(tries, length: int, whole: bool):
     return count
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run within it pass at most ``rows`` rows at once to Python: one row is a whole block of text."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _longer(text_blocks: DataFrame, shorter: DataFrame, length: int, min_count: int, trie_phrases: int) -> DataFrame:
     """Frequent phrases of ``length`` words, given those of one word less."""
     parts = 1 + shorter.count() // trie_phrases
@@ -196,7 +210,8 @@ def _longer(text_blocks: DataFrame, shorter: DataFrame, length: int, min_count:
         counted = text_blocks.select("lang", "tokens").mapInArrow(
             _counted(shorter.sparkSession.sparkContext.broadcast(tries), length, parts == 1), "lang string, phrase binary, f long")
         found = counted if found is None else found.union(counted)
-    return stored(found.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count), "phrases")
+    with _few_rows_at_once(shorter.sparkSession, _BLOCKS_AT_ONCE):
+        return stored(found.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count), "phrases")
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
