@@ -1026,3 +1026,43 @@ SELECT CAST(DATE '2019-07-01' + to_months(k) AS DATE) AS month, count(*) AS loan
   sum(least(installment, balance + balance * rate) - balance * rate) AS principal,
   sum(least(installment, balance + balance * rate)) AS payment
 FROM paying WHERE balance > 0.005 GROUP BY k"""
+
+_REPAIRED = """CASE WHEN total_payment_received = 0 AND total_principle_received <> 0
+    THEN total_principle_received + total_interest_received + total_late_fee_received ELSE total_payment_received END"""
+
+LEDGER_BREAKS_SQL = f"""WITH ll AS ({LOANS_LATEST_SQL}),
+rl AS ({REPAYMENTS_LATEST_SQL}),
+every AS (SELECT loan_id, total_principle_received AS principal, {_month('last_payment_date')} AS month FROM ({SCAN_REPAYMENTS_SQL})),
+b AS (
+  SELECT rl.loan_id, total_principle_received AS principal, {_REPAIRED} AS total, funded_amnt, lower(loan_status) AS status,
+    total_principle_received + total_interest_received + total_late_fee_received AS parts,
+    (SELECT max(e.principal) FROM every e WHERE e.loan_id = rl.loan_id AND e.month < rl.snapshot_month) AS before
+  FROM rl LEFT JOIN ll ON rl.loan_id = ll.loan_id),
+found AS (
+  SELECT loan_id, 'parts' AS fault, parts AS expected, total AS found FROM b WHERE abs(total - parts) > 0.01
+  UNION ALL SELECT loan_id, 'over_repaid', funded_amnt, principal FROM b WHERE principal > funded_amnt
+  UNION ALL SELECT loan_id, 'under_repaid', funded_amnt, principal FROM b WHERE status LIKE '%fully paid%' AND principal < funded_amnt
+  UNION ALL SELECT loan_id, 'fell', before, principal FROM b WHERE principal < before)
+SELECT loan_id, fault, CAST(expected AS DECIMAL(18,2)) AS expected, CAST(found AS DECIMAL(18,2)) AS found FROM found"""
+
+VINTAGE_LOSS_FORECAST_SQL = f"""WITH ll AS ({LOANS_LATEST_SQL}),
+rl AS ({REPAYMENTS_LATEST_SQL}),
+b AS (
+  SELECT year({_month('ll.issue_date')}) AS v, year(rl.snapshot_month) AS seen, funded_amnt,
+    CASE WHEN lower(loan_status) LIKE '%charged off%' OR lower(loan_status) LIKE '%default%'
+      THEN greatest(funded_amnt - coalesce(total_principle_received, 0), 0) ELSE 0 END AS lost
+  FROM ll JOIN rl ON ll.loan_id = rl.loan_id
+  WHERE funded_amnt IS NOT NULL AND rl.snapshot_month >= {_month('ll.issue_date')} AND year({_month('ll.issue_date')}) <= 2018),
+c AS (
+  SELECT y.v, k.k, coalesce((SELECT sum(lost) FROM b WHERE b.v = y.v AND b.seen <= y.v + k.k), 0) AS loss
+  FROM (SELECT DISTINCT v FROM b) y JOIN (SELECT unnest(range(0, 200)) AS k) k ON y.v + k.k <= 2018),
+g AS (
+  SELECT a.k, CASE WHEN sum(a.loss) = 0 THEN 1 ELSE CAST(sum(n.loss) AS DOUBLE) / CAST(sum(a.loss) AS DOUBLE) END AS g
+  FROM c a JOIN c n ON a.v = n.v AND n.k = a.k + 1 GROUP BY a.k),
+f AS (
+  SELECT c.v, c.loss, CAST(c.loss AS DOUBLE) * coalesce((SELECT product(g) FROM g WHERE g.k >= 2018 - c.v), 1) AS forecast,
+    (SELECT sum(funded_amnt) FROM b WHERE b.v = c.v) AS funded
+  FROM c WHERE c.k = 2018 - c.v)
+SELECT CAST(v AS INTEGER) AS issue_year, CAST(funded AS DECIMAL(38,2)) AS funded_amount, CAST(loss AS DECIMAL(38,2)) AS loss_so_far,
+  forecast AS forecast_loss, CASE WHEN funded <> 0 THEN forecast / CAST(funded AS DOUBLE) END AS loss_share
+FROM f"""

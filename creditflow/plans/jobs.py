@@ -18,6 +18,7 @@ from creditflow.plans import analytics as A
 from creditflow.plans import audits as Q
 from creditflow.plans import evaluation as E
 from creditflow.plans import incremental as I
+from creditflow.plans import ledger as B
 from creditflow.plans import lending as L
 from creditflow.plans import outlook as O
 from creditflow.plans import publish as P
@@ -408,6 +409,22 @@ def repayment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.repayment_forecast(current_loans(spark, tables_dir), current_repayments(spark, tables_dir))
 
 
+def ledger_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans whose repayment totals contradict their parts, the amount lent, the status or earlier totals."""
+    return B.ledger_breaks(current_loans(spark, tables_dir), current_repayments(spark, tables_dir), scan_feed(spark, tables_dir, "repayments"))
+
+
+def vintage_loss_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the principal lent in each issue year will finally be lost."""
+    return B.vintage_loss_forecast(current_loans(spark, tables_dir), current_repayments(spark, tables_dir))
+
+
+def realised_return_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What finished loans earned a year, per assigned member grade."""
+    members = D.latest_by_key(read_raw(spark, tables_dir, "members"), "member_id", ["received_at"])
+    return B.realised_return_by_grade(B.finished_payments(current_loans(spark, tables_dir), current_repayments(spark, tables_dir)), members)
+
+
 def default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each scored loan is to default, learned from finished loans."""
     scored = O.with_outcome(cleaned(spark, tables_dir))

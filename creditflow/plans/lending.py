@@ -144,16 +144,21 @@ def clean_loans(loans_scan: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-def repaired_repayments(repayments_scan: DataFrame) -> DataFrame:
-    """Complete repayment rows with missing totals rebuilt from principal, interest and late fee."""
-    return repayments_scan.transform(C.drop_incomplete, REPAYMENT_MONEY).transform(
-        C.repair_total,
+def with_rebuilt_totals(repayments_scan: DataFrame) -> DataFrame:
+    """Repayment rows with missing totals rebuilt from principal, interest and late fee."""
+    return C.repair_total(
+        repayments_scan,
         "total_payment_received",
         "total_principle_received",
         ("total_principle_received", "total_interest_received", "total_late_fee_received"),
     )
 
 
+def repaired_repayments(repayments_scan: DataFrame) -> DataFrame:
+    """Complete repayment rows with missing totals rebuilt."""
+    return with_rebuilt_totals(C.drop_incomplete(repayments_scan, REPAYMENT_MONEY))
+
+
 def clean_repayments_rows(repayments_scan: DataFrame) -> DataFrame:
     """The per-row part of repayment cleaning (everything but the stamp)."""
     return (
