@@ -232,6 +232,15 @@ def test_rejoined_loans_multiply_as_written(spark):
     assert L.loan_scores_as_written(w).count() == 6
 
 
+def test_rejoined_loans_of_one_member_are_made_by_many_tasks(spark):
+    """300 loans with a repayment each, joined again, give 90,000 rows."""
+    ids = [f"l{i}" for i in range(2, 301)]
+    t = _best_case(spark, L.AS_WRITTEN, [loan(i, "m") for i in ids], [repayment(i) for i in ids])
+    tasks = L.loan_scores_as_written(t).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 90_000
+    assert max(r["count"] for r in tasks) < 45_000
+
+
 def test_two_repayment_rows_give_two_scores(spark):
     extra = [repayment("l1", total_payment_received="100")]
     assert L.loan_scores(_best_case(spark, extra_repayments=extra)).count() == 2
