@@ -9,6 +9,7 @@ import pytest
 
 from creditflow.sources import catalog, sinks
 from creditflow.sources.feeds import read_csv_feed, read_text_csv
+from creditflow.sources.roundtrip import differing_rows
 
 
 def test_format_names_are_case_insensitive_and_single_file_writes_one_file(spark):
@@ -99,3 +100,14 @@ def test_csv_files_of_bounded_size_are_read_in_parallel(spark):
         assert len({r[0] for r in sinks.read_back(spark, folder, "csv", df.schema).selectExpr("spark_partition_id()").collect()}) > 1
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", old)
+
+
+def test_differing_rows_are_counted_as_bags_without_shuffling_their_text(spark):
+    kind = "a string, b string, n int"
+    left = spark.createDataFrame([("x", None, 1), ("x", None, 1), ("", "y", 2), ("z", "z", None)], kind)
+    right = spark.createDataFrame([("x", None, 1), (None, "x", 1), (None, "y", 2), ("z", "z", None)], kind)
+    diff = differing_rows(left, right)
+    assert diff.collect()[0]["differing_rows"] == 2
+    assert differing_rows(left, left).collect()[0]["differing_rows"] == 0
+    dealt = [line for line in diff._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert dealt and all("hashpartitioning(_digest0" in line for line in dealt)
