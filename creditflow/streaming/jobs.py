@@ -13,6 +13,8 @@ that member's rows alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,6 +202,24 @@ def _landed(spark: SparkSession, root: str, feed: str, upto: int) -> DataFrame:
     return df.where(F.col(state.VERSION) <= upto).drop(state.VERSION)
 
 
+def touched_rows(landed: dict[str, DataFrame], new_rows: dict[str, DataFrame], first: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The members that a batch brings rows for, and all their landed rows by feed.
+
+    A repayment touches the member of its loan.  The first batch touches every member that
+    has landed, so its rows are taken as they are.
+    """
+    touched = [new_rows[f].select("member_id") for f in ("members", "credit_history", "loans")]
+    if not first:
+        paid = new_rows["repayments"].select("loan_id").distinct()
+        touched.append(landed["loans"].join(paid, "loan_id", "left_semi").select("member_id"))
+    members = reduce(DataFrame.union, touched).where(F.col("member_id").isNotNull()).distinct()
+    if first:
+        return members, landed
+    rows = {f: landed[f].join(members, "member_id", "left_semi") for f in ("members", "loans", "credit_history")}
+    loans = rows["loans"].select("loan_id").distinct()
+    return members, rows | {"repayments": landed["repayments"].join(loans, "loan_id", "left_semi")}
+
+
 def scores_stream(spark: SparkSession, sources: dict[str, str], landed_root: str, scores_root: str,
                   checkpoint: str, continuous_interval: str | None = None) -> StreamingQuery:
     """Keep the scores table equal to ``loan_scores`` over every row landed so far.
@@ -218,23 +238,8 @@ def scores_stream(spark: SparkSession, sources: dict[str, str], landed_root: str
         for f, df in new_rows.items():
             df.write.mode("overwrite").parquet(f"{landed_root}/{f}/{state.VERSION}={batch_id}")
         landed = {f: _landed(session, landed_root, f, batch_id) for f in FEED_ORDER}
-        touched_loans = landed["loans"].join(new_rows["repayments"].select("loan_id").distinct(), "loan_id", "left_semi")
-        touched = (
-            new_rows["members"].select("member_id")
-            .unionByName(new_rows["credit_history"].select("member_id"))
-            .unionByName(new_rows["loans"].select("member_id"))
-            .unionByName(touched_loans.select("member_id"))
-            .where(F.col("member_id").isNotNull())
-            .distinct()
-        )
-        members = landed["members"].join(touched, "member_id", "left_semi")
-        loans = landed["loans"].join(touched, "member_id", "left_semi")
-        repayments = landed["repayments"].join(loans.select("loan_id").distinct(), "loan_id", "left_semi")
-        credit = landed["credit_history"].join(touched, "member_id", "left_semi")
-        cleaned = L.Cleaned.from_scans(
-            scan(members, "members"), scan(loans, "loans"), scan(repayments, "repayments"),
-            scan(credit, "credit_history"),
-        )
+        touched, rows = touched_rows(landed, new_rows, first=not finished(session, scores_root, batch_id))
+        cleaned = L.Cleaned.from_scans(*[scan(rows[f], f) for f in ("members", "loans", "repayments", "credit_history")])
         MergeTable(session, scores_root, SCORES_SCHEMA, "member_id").write(batch_id, L.loan_scores(cleaned), touched)
         finish(session, scores_root, batch_id)
 

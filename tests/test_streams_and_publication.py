@@ -12,7 +12,7 @@ from creditflow.functions.parsing import utc_day
 from creditflow.plans import jobs
 from creditflow.plans import publish as P
 from creditflow.plans.lending import run_timestamp
-from creditflow.sources.feeds import read_raw
+from creditflow.sources.feeds import read_raw, scan
 from creditflow.streaming import jobs as SJ
 from tests.compare import rows_of_spark, same_bags
 
@@ -62,6 +62,18 @@ def _run_in_two_sessions(spark, folder, staged, start_query):
     start_query(landing).awaitTermination()
 
 
+def test_first_batch_of_scores_takes_the_landed_rows_without_joins(spark, small_dir):
+    feeds = {f: read_raw(spark, small_dir, f) for f in FEEDS}
+    members, rows = SJ.touched_rows(feeds, feeds, first=True)
+    later_members, later_rows = SJ.touched_rows(feeds, feeds, first=False)
+    assert sorted(members.collect()) == sorted(later_members.collect())
+    for df in (members, *rows.values()):
+        assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
+    scores = [jobs.L.loan_scores(jobs.L.Cleaned.from_scans(*[scan(r[f], f) for f in FEEDS])) for r in (rows, later_rows)]
+    ok, why = same_bags(*map(_bag, scores))
+    assert ok, why
+
+
 def test_clean_repayments_stream_survives_restart(spark, small_dir, landed):
     folder, staged = landed
     run = tempfile.mkdtemp(prefix="stream-rep-")
