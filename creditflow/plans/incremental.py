@@ -129,7 +129,9 @@ class Publication:
         """A table of the publication; its schema is that of its files unless given."""
         path = f"{self.root}/{name}"
         kind = schema or self.spark.read.parquet(f"{path}/rows/version=1").schema
-        return MergeTable(self.spark, path, kind, None if name in (*CLEANED, MEANS) else "member_id")
+        if name in (*CLEANED, MEANS):
+            return MergeTable(self.spark, path, kind)
+        return MergeTable(self.spark, path, kind, "member_id", keys_of=f"{self.root}/touched")
 
     def apply_landed(self, tables_dir: str, run_ts: datetime, until: date | None = None) -> None:
         """Apply all landing days after the last applied one, up to ``until``.
@@ -160,7 +162,8 @@ class Publication:
 
         t = {n: table.read([*versions, version]) for n, table in logs.items()}
         touched = [new[n].select("member_id") for n in CLEANED if n != "repayments"]
-        touched.append(t["loans"].join(new["repayments"].select("loan_id").distinct(), "loan_id", "left_semi").select("member_id"))
+        if versions:  # else all loans are new themselves
+            touched.append(t["loans"].join(new["repayments"].select("loan_id").distinct(), "loan_id", "left_semi").select("member_id"))
         keys = MergeTable(self.spark, f"{self.root}/touched", touched[0].schema)
         keys.write(version, reduce(DataFrame.union, touched).where("member_id is not null").distinct())
         members = keys.read([version])
@@ -169,7 +172,7 @@ class Publication:
 
         def derive(name: str, rows: DataFrame) -> DataFrame:
             table = self._table(name, rows.schema)
-            table.write(version, rows, members)
+            table.write(version, rows)
             return table.read([version])
 
         reports = derive("duplicates", duplicate_spans(*[t[n] for n in REPORTS.values()]))

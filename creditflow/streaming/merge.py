@@ -44,21 +44,25 @@ def finished(spark: SparkSession, root: str, before: int | None = None) -> list[
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table of ``schema`` at ``path``; with a ``key``, its rows are replaced key by key, else only added."""
+    """A table of ``schema`` at ``path``; with a ``key``, its rows are replaced key by key, else only added.
+
+    Tables that are always written for the same keys can share one list of them: the rows
+    of the table at ``keys_of``, which has the same versions.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str | None = None
+    keys_of: str | None = None
 
     def write(self, version: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Add a version: the rows that the keys in ``touched`` have from now on."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/rows/{VERSION}={version}")
-        if self.key:
+        if self.key and not self.keys_of:
             touched.select(self.key).distinct().write.mode("overwrite").parquet(f"{self.path}/keys/{VERSION}={version}")
 
-    def _written(self, part: str, schema: StructType, versions: list[int]) -> DataFrame:
-        folder = f"{self.path}/{part}"
+    def _written(self, folder: str, schema: StructType, versions: list[int]) -> DataFrame:
         read = self.spark.read.schema(schema).option("basePath", folder)
         return read.parquet(*[f"{folder}/{VERSION}={v}" for v in versions])
 
@@ -67,9 +71,10 @@ class MergeTable:
         if not versions:
             return empty(self.spark, self.schema)
         with_version = StructType([*self.schema.fields]).add(VERSION, "long")
-        rows = self._written("rows", with_version, versions)
+        rows = self._written(f"{self.path}/rows", with_version, versions)
         if self.key and len(versions) > 1:
-            keys = self._written("keys", StructType([self.schema[self.key]]).add(VERSION, "long"), versions)
+            listed = f"{self.keys_of}/rows" if self.keys_of else f"{self.path}/keys"
+            keys = self._written(listed, StructType([self.schema[self.key]]).add(VERSION, "long"), versions)
             newest = keys.groupBy(self.key).agg(F.max(VERSION).alias("newest"))
             rows = salted_join(rows, newest, self.key, hot_keys(rows, self.key)).where(f"{VERSION} = newest")
         return rows.select(*self.schema.names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -65,6 +66,12 @@ def test_each_finished_run_is_recorded_once(spark, followed):
     assert [v for v, _ in finished(spark, followed.root)] == [1, 2, 3]
 
 
+def test_datasets_share_one_list_of_touched_members(spark, followed):
+    members = spark.read.parquet(f"{followed.root}/touched/rows")
+    assert members.groupBy("member_id", "version").count().where("count > 1").isEmpty()
+    assert not [name for name in os.listdir(followed.root) if os.path.exists(f"{followed.root}/{name}/keys")]
+
+
 def test_current_members_by_merging_deliveries(spark, small_dir, scratch):
     """Deliveries come out of order, and one comes twice."""
     raw = read_raw(spark, small_dir, "members")
