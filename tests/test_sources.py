@@ -111,3 +111,15 @@ def test_differing_rows_are_counted_as_bags_without_shuffling_their_text(spark):
     assert differing_rows(left, left).collect()[0]["differing_rows"] == 0
     dealt = [line for line in diff._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert dealt and all("hashpartitioning(_digest0" in line for line in dealt)
+
+
+def test_equal_rows_are_compared_without_shuffling_their_digests(spark):
+    left = spark.range(0, 100_000, 1, 4).selectExpr("id", "cast(id % 10 as string) as s")
+    diff = differing_rows(left, left)
+    assert diff.collect()[0]["differing_rows"] == 0
+    final = diff._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "hashpartitioning(_digest0#" not in final
+    changed = left.selectExpr("id", "if(id in (7, 70000), 'x', s) as s")
+    assert differing_rows(left, changed).collect()[0]["differing_rows"] == 4
+    twice = spark.createDataFrame([("x",), ("x",), ("y",)], "s string")
+    assert differing_rows(twice, spark.createDataFrame([("x",), ("y",), ("y",)], "s string")).collect()[0]["differing_rows"] == 2
