@@ -123,3 +123,32 @@ def test_equal_rows_are_compared_without_shuffling_their_digests(spark):
     assert differing_rows(left, changed).collect()[0]["differing_rows"] == 4
     twice = spark.createDataFrame([("x",), ("x",), ("y",)], "s string")
     assert differing_rows(twice, spark.createDataFrame([("x",), ("y",), ("y",)], "s string")).collect()[0]["differing_rows"] == 2
+
+
+def test_single_files_are_counted_in_stretches(spark):
+    """Fields hold line breaks and quotes, and the file is cut inside some of them."""
+    folder = tempfile.mkdtemp(prefix="single-")
+    df = spark.range(0, 3000, 1, 3).selectExpr("id", "if(id % 3 = 0, concat('one\n\n\"two\"\n,', id), 'plain') as s", "cast(null as string) as t")
+    sinks.write_single_files(df, folder)
+    sinks.write_single_files(df, folder)
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(f"{folder}/csv").rdd.getNumPartitions() > 10
+        assert sinks.csv_rows(spark, f"{folder}/csv") == 3000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for fmt in ("parquet", "csv"):
+        assert sinks.data_files(spark, f"{folder}/{fmt}", fmt) == 1
+        assert sorted(sinks.read_back(spark, f"{folder}/{fmt}", fmt, df.schema).collect()) == df.collect()
+
+
+def test_single_files_are_made_from_compact_columns(spark, monkeypatch):
+    """The task that makes a file reads stored columns, not shuffled rows."""
+    plans = []
+    monkeypatch.setattr(sinks, "write_csv", lambda rows, *_, **__: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    sinks.write_single_files(spark.range(0, 100, 1, 4), tempfile.mkdtemp(prefix="single-"))
+    assert "Coalesce 1" in plans[0] and "Exchange" not in plans[0]
