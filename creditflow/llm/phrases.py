@@ -38,6 +38,7 @@ _CODES = lower_ascii(BYTE_CODES)
 _WAITING = 500_000
 _BLOCK_BYTES = 500_000
 _BLOCKS_AT_ONCE = 16
+_COUNTS_AT_ONCE = 50_000
 _RADIX = 256
 _LARGE_FAMILY = 16
 _BLOCK = "lang string, n long, tokens binary, words array<string>, hashes array<long>, counts array<long>"
@@ -159,9 +160,13 @@ def _counted(tries, length: int, whole: bool):
         _, at, number = np.unique(codes, return_index=True, return_inverse=True)
         return codes[at], phrases[at], np.bincount(number, counts, len(at)).astype(np.int64)
 
-    def rows(language: str, parts: list) -> pa.RecordBatch:
+    def rows(language: str, parts: list) -> Iterator[pa.RecordBatch]:
+        """In small batches: Spark holds each one whole."""
         _, phrases, counts = merged(parts)
-        return pa.RecordBatch.from_arrays([pa.array([language] * len(counts), pa.string()), _keys(phrases), pa.array(counts)], ["lang", "phrase", "f"])
+        for k in range(0, len(counts), _COUNTS_AT_ONCE):
+            some = counts[k : k + _COUNTS_AT_ONCE]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(some), pa.string()), _keys(phrases[k : k + len(some)]), pa.array(some)], ["lang", "phrase", "f"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list] = {}
@@ -177,11 +182,11 @@ def _counted(tries, length: int, whole: bool):
                 parts = waiting.setdefault(language, [])
                 parts.append(merged([(grams(tokens, length)[at], phrases, np.ones(len(at), np.int64))]))
                 if sum(len(p[0]) for p in parts) > _WAITING // len(waiting):
-                    yield rows(language, parts)
+                    yield from rows(language, parts)
                     parts.clear()
         for language, parts in waiting.items():
             if parts:
-                yield rows(language, parts)
+                yield from rows(language, parts)
 
     return count
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.textblocks import apart, kind_of, row_of
+from creditflow.llm.textblocks import apart, free_memory, kind_of, row_of
 
 BLANK = "▁"
 _KNOWN_BYTES = 16_000_000
@@ -296,6 +296,7 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "p
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != ids.lower()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         encoder = Encoder(model)
         for part in _parts(batches):
             found = encoder.encode(part.column("text").to_pylist())

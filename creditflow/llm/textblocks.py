@@ -65,6 +65,13 @@ def powers(n: int) -> np.ndarray:
     return table[:, :n]
 
 
+def free_memory() -> None:
+    """Give back what earlier tasks of the same Python process keep for later ones."""
+    global _powers
+    _powers = np.ones((2, 1), np.uint64)
+    pa.default_memory_pool().release_unused()
+
+
 class Hashes:
     """Hashes of any slices of a byte array, each in constant time."""
 
