@@ -58,3 +58,18 @@ def test_building_a_job_runs_no_spark_job(spark, small_dir):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup("plan-only")) == []
+
+
+def test_wide_table_deals_out_members_and_loans_once(spark, small_dir):
+    """Members with and without loans come from one shuffle of the member table, and loan keys need none of their own."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = plan_text(jobs.member_loans_wide(spark, small_dir)).splitlines()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert [x for x in plan if "ReusedExchange" in x and "emp_title" in x]
+    assert len([x for x in plan if "FileScan" in x and "loan_amount" in x]) == 2

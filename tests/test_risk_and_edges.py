@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from creditflow.functions import parsing
 from creditflow.plans import analytics, audits, jobs, lending, publish
 from creditflow.sources import catalog
+from creditflow.sources.feeds import scan
 from creditflow.streaming import state
+from tests import feeds
 
 
 def test_every_loan_is_scored_or_explained(spark, tables_dir):
@@ -86,3 +88,16 @@ def test_publication_restarts_with_an_empty_catalog(spark, small_dir, scratch, s
     assert found["loan_scores"] == jobs.loan_scores(spark, small_dir).count()
     assert found["member_loans"] == jobs.member_loans_wide(spark, small_dir).count() == catalog.table_rows(spark, namespace, "member_loans")
     assert not publish.Run(spark, publish.Layout(root), when).completed
+
+
+def test_wide_table_keeps_members_without_loans_or_id(spark):
+    t = lending.Cleaned.from_scans(*[scan(feeds.raw(spark, name, rows), name) for name, rows in {
+        "members": [feeds.member(None), feeds.member(None), feeds.member("a"), feeds.member("b"), feeds.member("b")],
+        "loans": [feeds.loan("1", "a"), feeds.loan("2", None), feeds.loan("3", "gone")],
+        "repayments": [feeds.repayment("1"), feeds.repayment("1")],
+        "credit_history": [feeds.history(None), feeds.history("b")],
+    }.items()])
+    wide = lending.member_loans_wide(t.members, t.loans, t.repayments, t.delinquencies, t.public_records)
+    found = sorted((r.member_id or "", r.loan_id or "", r.pub_rec is None) for r in wide.collect())
+    assert found == [("", "", True)] * 2 + [("a", "1", True)] * 2 + [("b", "", False)] * 2
+    assert wide.columns == list(lending.WIDE_COLUMNS)
