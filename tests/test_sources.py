@@ -152,3 +152,13 @@ def test_single_files_are_made_from_compact_columns(spark, monkeypatch):
     monkeypatch.setattr(sinks, "write_csv", lambda rows, *_, **__: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
     sinks.write_single_files(spark.range(0, 100, 1, 4), tempfile.mkdtemp(prefix="single-"))
     assert "Coalesce 1" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_single_files_keep_timestamps_that_were_packed_as_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="single-")
+    df = spark.range(0, 50, 1, 4).selectExpr("id", "if(id = 7, null, timestamp_micros(1550000000123457 + id * 1000001)) as landed", "timestamp_micros(-id) as early")
+    sinks.write_single_files(df, folder)
+    assert [t for _, t in spark.read.parquet(f"{folder}/_parts").dtypes] == ["bigint"] * 3
+    for fmt in ("parquet", "csv"):
+        assert sorted(sinks.read_back(spark, f"{folder}/{fmt}", fmt, df.schema).collect()) == df.collect()
+    assert spark.read.parquet(f"{folder}/parquet").dtypes == df.dtypes
