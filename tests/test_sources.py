@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -162,3 +163,14 @@ def test_single_files_keep_timestamps_that_were_packed_as_numbers(spark):
     for fmt in ("parquet", "csv"):
         assert sorted(sinks.read_back(spark, f"{folder}/{fmt}", fmt, df.schema).collect()) == df.collect()
     assert spark.read.parquet(f"{folder}/parquet").dtypes == df.dtypes
+
+
+def test_single_files_are_made_from_rows_in_order_of_time(spark):
+    """Times in order take less room, so the task that makes a file reads less."""
+    df = spark.range(0, 50_000, 1, 2).selectExpr("timestamp_micros(pmod(xxhash64(id), 10000000000000)) as landed")
+    folder = tempfile.mkdtemp(prefix="single-")
+    sinks.write_single_files(df, folder)
+    df.selectExpr("unix_micros(landed) as landed").write.options(**sinks.COMPACT).parquet(f"{folder}/as_given")
+    stored = {name: sum(f.stat().st_size for f in Path(folder, name).glob("*.parquet")) for name in ("_parts", "as_given")}
+    assert stored["_parts"] < 0.8 * stored["as_given"]
+    assert spark.read.parquet(f"{folder}/parquet").exceptAll(df).isEmpty() and sinks.csv_rows(spark, f"{folder}/csv") == 50_000
